@@ -67,12 +67,3 @@ def mean_at_least(sum_tenths: str | Column, count: str | Column, threshold: floa
     s, n = col(sum_tenths), col(count)
     limit = int(round(threshold * 10))
     return F.coalesce((n > 0) & (s >= n * limit), F.lit(False))
-
-
-def band(value: Column, cuts: list[tuple[float, str]], otherwise: str) -> Column:
-    """First label whose lower cut the value reaches; NULL falls to ``otherwise``."""
-    expr = None
-    for cut, label in cuts:
-        cond = value >= cut
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(otherwise)

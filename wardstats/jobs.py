@@ -10,8 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstats import schema as S
 from wardstats.operators import analyses as A
-from wardstats.plans.load import open_warehouse
+from wardstats.operators import approx as AP
+from wardstats.operators import dashboard as D
+from wardstats.operators import explore as E
+from wardstats.operators import quality as Q
+from wardstats.operators import quantiles as QT
+from wardstats.operators import views as V
+from wardstats.plans import layout as L
+from wardstats.plans.load import open_warehouse, run_load, warehouse_dir
+from wardstats.sources.extracts import read_extracts
+from wardstats.streaming.submissions import SubmissionLoader, SubmissionMonitor, run_to_end, submission_stream
 
 
 def province_capacity(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -132,3 +142,254 @@ def recent_long_waits_raw(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def recent_long_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
     return A.recent_long_waits(open_warehouse(spark, extract_dir))
+
+
+# ---------------------------------------------------------------------------
+# Loading, checks and profiles
+# ---------------------------------------------------------------------------
+
+
+def load_warehouse(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Loads the extracts (replacing any earlier load) and reports rows read, quarantined, skipped and loaded."""
+    _, report = run_load(spark, extract_dir)
+    return report
+
+
+def quarantine_wait_rows(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.quarantine_wait_rows(spark, warehouse_dir(spark, extract_dir))
+
+
+def check_row_rules(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.check_row_rules(read_extracts(spark, extract_dir))
+
+
+def check_keys(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.check_keys(read_extracts(spark, extract_dir))
+
+
+def check_foreign_keys(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.check_foreign_keys(read_extracts(spark, extract_dir))
+
+
+def table_shapes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.table_shapes(read_extracts(spark, extract_dir))
+
+
+def column_info(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.column_info(read_extracts(spark, extract_dir))
+
+
+def describe_numeric(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.describe_numeric(read_extracts(spark, extract_dir))
+
+
+def null_counts(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.null_counts(read_extracts(spark, extract_dir))
+
+
+def duplicate_key_counts(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.duplicate_key_counts(read_extracts(spark, extract_dir))
+
+
+def record_revisions(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.record_revisions(read_extracts(spark, extract_dir))
+
+
+def late_submissions(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.late_submissions(read_extracts(spark, extract_dir))
+
+
+def duplicate_cell_submissions(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return Q.duplicate_cell_submissions(open_warehouse(spark, extract_dir))
+
+
+# ---------------------------------------------------------------------------
+# Views and dashboard datasets
+# ---------------------------------------------------------------------------
+
+
+def vw_province_year_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return V.vw_province_year_summary(open_warehouse(spark, extract_dir))
+
+
+def vw_hospital_performance_card(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return V.vw_hospital_performance_card(open_warehouse(spark, extract_dir))
+
+
+def vw_procedure_year_detail(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return V.vw_procedure_year_detail(open_warehouse(spark, extract_dir))
+
+
+def vw_urban_rural_equity(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return V.vw_urban_rural_equity(open_warehouse(spark, extract_dir))
+
+
+def register_bi_views(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return V.register_bi_views(open_warehouse(spark, extract_dir))
+
+
+def national_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.national_kpis(open_warehouse(spark, extract_dir))
+
+
+def compliance_trend(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.compliance_trend(open_warehouse(spark, extract_dir))
+
+
+def province_ranking(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.province_ranking(open_warehouse(spark, extract_dir))
+
+
+def province_category(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.province_category(open_warehouse(spark, extract_dir))
+
+
+def procedure_vs_target(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.procedure_vs_target(open_warehouse(spark, extract_dir))
+
+
+def urban_rural_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.urban_rural_waits(open_warehouse(spark, extract_dir))
+
+
+def hospital_table(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.hospital_table(open_warehouse(spark, extract_dir))
+
+
+def top_bottom_provinces(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.top_bottom_provinces(open_warehouse(spark, extract_dir))
+
+
+def province_slice(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.province_slice(open_warehouse(spark, extract_dir))
+
+
+def province_rank_yoy(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.province_rank_yoy(open_warehouse(spark, extract_dir))
+
+
+def procedure_volume_vs_compliance(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.procedure_volume_vs_compliance(open_warehouse(spark, extract_dir))
+
+
+def equity_heatmap(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.equity_heatmap(open_warehouse(spark, extract_dir))
+
+
+def hospital_search(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.hospital_search(open_warehouse(spark, extract_dir))
+
+
+def beds_vs_wait(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.beds_vs_wait(open_warehouse(spark, extract_dir))
+
+
+def filter_options(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return D.filter_options(open_warehouse(spark, extract_dir))
+
+
+def refresh_dashboard_extracts(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return D.refresh_dashboard_extracts(wh, f"{warehouse_dir(spark, extract_dir)}/dashboard")
+
+
+# ---------------------------------------------------------------------------
+# Exploration, distributions and approximations
+# ---------------------------------------------------------------------------
+
+
+def national_trend(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return E.national_trend(open_warehouse(spark, extract_dir))
+
+
+def national_equity_gap(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return E.national_equity_gap(open_warehouse(spark, extract_dir))
+
+
+def volume_vs_performance(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return E.volume_vs_performance(open_warehouse(spark, extract_dir))
+
+
+def wait_distribution(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return QT.wait_distribution(open_warehouse(spark, extract_dir))
+
+
+def procedure_box_stats(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return QT.procedure_box_stats(open_warehouse(spark, extract_dir))
+
+
+def wait_outlier_rows(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return QT.wait_outlier_rows(open_warehouse(spark, extract_dir))
+
+
+def approx_wait_quantiles(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return QT.approx_wait_quantiles(open_warehouse(spark, extract_dir))
+
+
+def approx_reporting_hospitals(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return AP.approx_reporting_hospitals(open_warehouse(spark, extract_dir))
+
+
+# ---------------------------------------------------------------------------
+# Layout, subsets, export and statistics
+# ---------------------------------------------------------------------------
+
+
+def write_clustered_wait_times(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return L.write_clustered(wh.wait_times, f"{warehouse_dir(spark, extract_dir)}/clustered/{S.WAIT_TIMES}")
+
+
+def subset_covid_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return L.subset_covid_waits(wh, f"{warehouse_dir(spark, extract_dir)}/subsets/covid_waits")
+
+
+def subset_rural_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return L.subset_rural_waits(wh, f"{warehouse_dir(spark, extract_dir)}/subsets/rural_waits")
+
+
+def export_tables_csv(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return L.export_tables_csv(wh, f"{warehouse_dir(spark, extract_dir)}/export_csv")
+
+
+def table_statistics(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return L.table_statistics(wh, f"{warehouse_dir(spark, extract_dir)}/statistics")
+
+
+def table_sizes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return L.table_sizes(spark, warehouse_dir(spark, extract_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+
+def _submission_loader(spark: SparkSession, extract_dir: str) -> SubmissionLoader:
+    wh = open_warehouse(spark, extract_dir)
+    loader = SubmissionLoader(wh, f"{warehouse_dir(spark, extract_dir)}/stream/submissions")
+    run_to_end(loader, submission_stream(spark, extract_dir, f"{S.WAIT_TIMES}.parquet"))
+    return loader
+
+
+def load_wait_submissions_incremental(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Streams the wait extract through the incremental loader and returns the loaded rows."""
+    return _submission_loader(spark, extract_dir).loaded()
+
+
+def streaming_province_year_compliance(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Streams the wait extract and returns the continuously maintained province-year figures."""
+    return _submission_loader(spark, extract_dir).province_year()
+
+
+def submission_monitor_monthly(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Streams the raw wait extract through the monthly submission monitor."""
+    raw = read_extracts(spark, extract_dir)
+    monitor = SubmissionMonitor(raw.periods, f"{warehouse_dir(spark, extract_dir)}/stream/monitor")
+    for query in monitor.start(submission_stream(spark, extract_dir, f"{S.WAIT_TIMES}.parquet")):
+        query.awaitTermination()
+    return monitor.result(spark)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wardstats import schema as S
 from wardstats.functions.exact import (
-    band,
     exact_mean,
     mean_1dp,
     round_ratio,
@@ -20,12 +19,11 @@ from wardstats.functions.exact import (
     tenths,
     tenths_to_double,
 )
+from wardstats.functions.labels import band, benchmark_status, grade
 from wardstats.operators import rollup as R
 from wardstats.operators.ranking import ranked, tiled
 from wardstats.plans.load import Warehouse
 
-GRADE_CUTS = [(900, "A"), (800, "B"), (700, "C"), (600, "D")]
-
 
 def _pct_bands() -> list[Column]:
     pct = F.col("pct_within_benchmark")
@@ -36,17 +34,6 @@ def _pct_bands() -> list[Column]:
     ]
 
 
-def grade(sum_tenths: str, count: str, labels: dict[str, str] | None = None) -> Column:
-    """Letter grade from the exact unrounded mean (cuts in tenths); a NULL mean is F."""
-    labels = labels or {}
-    s, n = F.col(sum_tenths), F.col(count)
-    expr = None
-    for cut, letter in GRADE_CUTS:
-        cond = (n > 0) & (s >= n * cut)
-        expr = F.when(cond, labels.get(letter, letter)) if expr is None else expr.when(cond, labels.get(letter, letter))
-    return expr.otherwise(labels.get("F", "F"))
-
-
 def _hospital_bound(wh: Warehouse) -> int | None:
     return wh.row_counts.get(S.HOSPITALS)
 
@@ -175,10 +162,6 @@ def era_comparison(wh: Warehouse) -> DataFrame:
     )
 
 
-def benchmark_status(pct: Column) -> Column:
-    return F.when(pct >= 90, "Met").when(pct >= 70, "Near-Miss").otherwise("Missed")
-
-
 def wait_detail(wh: Warehouse, limit: int = 100) -> DataFrame:
     """The first ``limit`` wait records by id with hospital, procedure and year attributes.
 
