@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -18,6 +19,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package too (streaming state functions run there).
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="wardstats-test-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -73,8 +77,9 @@ def _close(a, b):
             return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        as_dt = [v if isinstance(v, datetime.datetime) else datetime.datetime.combine(v, datetime.time()) for v in (a, b)]
+        return as_dt[0].replace(tzinfo=None) == as_dt[1].replace(tzinfo=None)
     return a == b
 
 
