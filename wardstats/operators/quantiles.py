@@ -193,56 +193,60 @@ def approx_wait_quantiles(wh: Warehouse, accuracy: int = 10_000) -> DataFrame:
 # Exact quantiles of whole columns by histogram refinement
 # ---------------------------------------------------------------------------
 
-REFINE_BUCKETS = 1024
+REFINE_BUCKETS = 4096
 
 
 def _rank_values(df: DataFrame, columns: dict[str, Column], targets: dict[str, list[int]],
                  bounds: dict[str, tuple[int, int]]) -> dict[tuple[str, int], int]:
     """The integer value at each 1-based ascending rank of each column.
 
-    Each round counts, in one distributed job, how many rows of every unresolved
-    (column, rank) fall into each of ``REFINE_BUCKETS`` equal slices of its
-    current value range, then narrows the range to the slice holding the rank.
-    Only the small histograms reach the driver; no column is ever sorted or
-    gathered, so the cost is a few scans whatever the number of distinct values.
+    Each round counts, in one distributed job, how many rows fall into each of
+    ``REFINE_BUCKETS`` equal slices of every value range still being searched
+    (ranks of one column searching the same range share one histogram), then
+    narrows each rank's range to the slice holding it. Only the small
+    histograms reach the driver; no column is sorted or gathered, so the cost
+    is a few scans whatever the number of distinct values.
     """
     state = {}
     for name, ranks in targets.items():
         lo, hi = bounds[name]
         for r in ranks:
-            state[(name, r)] = [lo, hi, r]
+            state[(name, r)] = (lo, hi, r)
     resolved: dict[tuple[str, int], int] = {}
     while True:
-        active = [(k, v) for k, v in state.items() if k not in resolved]
-        for k, (lo, hi, _) in active:
+        for key, (lo, hi, _) in state.items():
             if lo == hi:
-                resolved[k] = lo
-        active = [(k, v) for k, v in active if k not in resolved]
+                resolved[key] = lo
+        active = {k: v for k, v in state.items() if k not in resolved}
         if not active:
             return resolved
+        ranges = sorted({(name, lo, hi) for (name, _), (lo, hi, _) in active.items()})
         entries = []
-        for i, ((name, _), (lo, hi, _)) in enumerate(active):
+        for i, (name, lo, hi) in enumerate(ranges):
             width = -(-(hi - lo + 1) // REFINE_BUCKETS)
             x = columns[name]
-            bucket = F.when(x.between(lo, hi), F.struct(F.lit(i).alias("t"), idiv(x - F.lit(lo), F.lit(width)).alias("b")))
-            entries.append(bucket)
+            entries.append(F.when(
+                x.between(lo, hi), F.struct(F.lit(i).alias("t"), idiv(x - F.lit(lo), F.lit(width)).alias("b"))
+            ))
         hist = (
-            df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+            df.select(F.explode(F.array(*entries)).alias("e"))
+            .where(F.col("e").isNotNull())
             .groupBy(F.col("e.t").alias("t"), F.col("e.b").alias("b"))
             .agg(F.count(F.lit(1)).alias("c"))
             .collect()
         )
-        by_target: dict[int, dict[int, int]] = {}
+        counts: dict[int, dict[int, int]] = {}
         for row in hist:
-            by_target.setdefault(row["t"], {})[row["b"]] = row["c"]
-        for i, (key, (lo, hi, r)) in enumerate(active):
+            counts.setdefault(row["t"], {})[row["b"]] = row["c"]
+        for key, (lo, hi, r) in active.items():
+            i = ranges.index((key[0], lo, hi))
             width = -(-(hi - lo + 1) // REFINE_BUCKETS)
             seen = 0
-            for b in sorted(by_target.get(i, {})):
-                c = by_target[i][b]
+            for b in sorted(counts.get(i, {})):
+                c = counts[i][b]
                 if seen + c >= r:
                     new_lo = lo + b * width
-                    state[key] = [new_lo, min(hi, new_lo + width - 1), r - seen]
+                    state[key] = (new_lo, min(hi, new_lo + width - 1), r - seen)
                     break
                 seen += c
 
