@@ -78,9 +78,16 @@ def export_tables_csv(wh: Warehouse, out_dir: str) -> DataFrame:
     frames = []
     for name in S.TABLE_NAMES:
         path = f"{out_dir.rstrip('/')}/{name}"
-        csv_text(wh.table(name)).write.mode("overwrite").option("header", True).option("nullValue", "").option(
-            "emptyValue", '""'
-        ).csv(path)
+        (
+            csv_text(wh.table(name)).write.mode("overwrite")
+            .option("header", True)
+            .option("nullValue", "")
+            .option("emptyValue", '""')
+            # Text is stored untrimmed; the CSV writer would otherwise strip blanks.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
         written = spark.read.option("header", True).csv(path)
         frames.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written"))
