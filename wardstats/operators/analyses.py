@@ -117,8 +117,8 @@ def annual_summary(wh: Warehouse) -> DataFrame:
 
 def provinces_missing_benchmark(wh: Warehouse, mean_below: float = 85, row_below: float = 70) -> DataFrame:
     """Provinces whose exact mean compliance is below ``mean_below``, with rows below ``row_below``."""
-    below = F.count_if(F.col("pct_within_benchmark") < row_below).alias("below")
-    per_hosp = R.with_hospitals(R.partial(wh, "hospital_id", extra=[below]), wh, "province_code", "province_name")
+    below = {"below": F.coalesce(F.col("pct_within_benchmark") < row_below, F.lit(False))}
+    per_hosp = R.with_hospitals(R.contributions(wh, "hospital_id", extra=below), wh, "province_code", "province_name")
     g = per_hosp.groupBy("province_code", "province_name").agg(*R.merged_sums("below"))
     limit_tenths = int(round(mean_below * 10))
     return (
@@ -146,7 +146,7 @@ def era_comparison(wh: Warehouse) -> DataFrame:
         .when(F.col("is_post_covid"), ERA_POST)
         .otherwise(ERA_PRE)
     )
-    per_hosp_period = R.partial(wh, "period_id", "hospital_id")
+    per_hosp_period = R.contributions(wh, "period_id", "hospital_id")
     with_era = R.with_periods(per_hosp_period, wh, era.alias("era"))
     return (
         with_era.groupBy("era")
@@ -214,7 +214,7 @@ def hospital_scorecard(wh: Warehouse) -> DataFrame:
 
 def worst_province_procedures(wh: Warehouse, limit: int = 30) -> DataFrame:
     """Province and procedure pairs whose mean p90 wait most exceeds the target."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id"), wh, "province_code")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id"), wh, "province_code")
     per = R.with_procedures(per, wh, F.col("name").alias("procedure_name"), "benchmark_90_days")
     g = per.groupBy("province_code", "procedure_name").agg(
         *R.merged_sums(), F.max("benchmark_90_days").cast("long").alias("target")
@@ -295,9 +295,9 @@ def spend_per_patient(wh: Warehouse, limit: int = 50) -> DataFrame:
 
 def province_tiers(wh: Warehouse) -> DataFrame:
     """Province means against the national mean of province means, with a tier."""
-    per_hosp = R.with_hospitals(R.partial(wh, "hospital_id"), wh, "province_code", "province_name")
+    per_hosp = R.with_hospitals(R.contributions(wh, "hospital_id"), wh, "province_code", "province_name")
     g = per_hosp.groupBy("province_code", "province_name").agg(
-        *R.merged_sums(), F.count(F.lit(1)).alias("hospital_count")
+        *R.merged_sums(), F.count_distinct("hospital_id").alias("hospital_count")
     )
     g = g.select(
         "province_code", "province_name", "patients", "hospital_count",
@@ -470,7 +470,7 @@ def hospital_ranks(wh: Warehouse, code: str = "ORT-101") -> DataFrame:
 
 def _province_year(wh: Warehouse) -> DataFrame:
     """Sums per stored province code and period, from hospital-year partial sums."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "period_id"), wh, "province_code")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "period_id"), wh, "province_code")
     g = per.groupBy("province_code", "period_id").agg(*R.merged_sums())
     return R.with_periods(g, wh, "fiscal_year", "fiscal_year_label")
 
@@ -625,7 +625,7 @@ CATEGORIES = ("Orthopaedic", "Oncology", "Cardiac", "Ophthalmology", "Diagnostic
 
 def category_pivot(wh: Warehouse, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
     """Compliance per province with one column per procedure category and an overall figure."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id"), wh, "province_code")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id"), wh, "province_code")
     per = R.with_procedures(per, wh, "category")
     sums = []
     for c in categories:
@@ -653,7 +653,7 @@ def _location_sums(df: DataFrame) -> list[Column]:
 
 def equity_gap(wh: Warehouse, limit: int = 25) -> DataFrame:
     """Province and procedure pairs where rural hospitals wait longest compared with urban ones."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id"), wh, "province_code", "urban_rural")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id"), wh, "province_code", "urban_rural")
     per = R.with_procedures(per, wh, F.col("name").alias("procedure_name"))
     g = per.groupBy("province_code", "procedure_name").agg(*_location_sums(per))
     g = g.select(
@@ -681,7 +681,7 @@ def equity_gap(wh: Warehouse, limit: int = 25) -> DataFrame:
 def province_average_wait(wh: Warehouse, code: str = "ON") -> DataFrame:
     """Mean p90 wait for one stored province code; no row when it has no wait rows."""
     hosp = wh.side(S.HOSPITALS, "hospital_id", "province_code").where(F.col("province_code") == code)
-    per_hosp = R.partial(wh, "hospital_id").join(hosp, "hospital_id")
+    per_hosp = R.contributions(wh, "hospital_id").join(hosp, "hospital_id")
     return per_hosp.groupBy("province_code").agg(F.sum("p90_s").alias("s"), F.sum("p90_n").alias("n")).select(
         "province_code", mean_1dp("s", "n").alias("avg_p90")
     )

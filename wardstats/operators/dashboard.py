@@ -38,7 +38,7 @@ def compliance_trend(wh: Warehouse) -> DataFrame:
 
 
 def _province_compliance(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    per_hosp = rows.groupBy("hospital_id").agg(*R.wait_sums())
+    per_hosp = R.contributions(wh, "hospital_id", rows=rows)
     per_hosp = R.with_hospitals(per_hosp, wh, "province_name")
     g = per_hosp.groupBy("province_name").agg(*R.merged_sums())
     return g.select(F.col("province_name").alias("province"), mean_1dp("pct_s", "pct_n").alias("benchmark_pct"))
@@ -54,7 +54,7 @@ def province_category(wh: Warehouse, category: str | None = None) -> DataFrame:
     procs = wh.side(S.PROCEDURES, "procedure_id", "category")
     if category is not None:
         procs = procs.where(F.col("category") == category)
-    per = R.partial(wh, "hospital_id", "procedure_id").join(procs, "procedure_id")
+    per = R.contributions(wh, "hospital_id", "procedure_id").join(procs, "procedure_id")
     per = R.with_hospitals(per, wh, "province_name")
     g = per.groupBy("province_name", "category").agg(*R.merged_sums())
     return g.select(
@@ -80,7 +80,7 @@ def procedure_vs_target(wh: Warehouse) -> DataFrame:
 
 def urban_rural_waits(wh: Warehouse) -> DataFrame:
     """Mean p90 wait per stored location and procedure."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id"), wh, "urban_rural")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id"), wh, "urban_rural")
     per = R.with_procedures(per, wh, F.col("name").alias("procedure_name"))
     g = per.groupBy("urban_rural", "procedure_name").agg(*R.merged_sums())
     return g.select("urban_rural", "procedure_name", mean_1dp("p90_s", "p90_n").alias("avg_p90")).orderBy(
@@ -147,7 +147,7 @@ def province_slice(wh: Warehouse, year: int | None = None, category: str | None
 
 def province_rank_yoy(wh: Warehouse) -> DataFrame:
     """Each province's compliance rank per year, its change on the prior year and the direction."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "period_id"), wh, "province_code")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "period_id"), wh, "province_code")
     per = R.with_periods(per, wh, "fiscal_year")
     g = per.groupBy("fiscal_year", "province_code").agg(*R.merged_sums())
     g = g.select(
@@ -182,7 +182,7 @@ def procedure_volume_vs_compliance(wh: Warehouse) -> DataFrame:
 
 def equity_heatmap(wh: Warehouse) -> DataFrame:
     """Urban and rural mean p90 per province and their gap (which may be negative)."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id"), wh, "province_code", "urban_rural")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id"), wh, "province_code", "urban_rural")
     sums = []
     for loc in ("Urban", "Rural"):
         is_loc = F.col("urban_rural") == loc

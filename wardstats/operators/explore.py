@@ -24,7 +24,7 @@ def national_trend(wh: Warehouse) -> DataFrame:
 
 def national_equity_gap(wh: Warehouse) -> DataFrame:
     """Rural minus urban exact mean p90 per procedure with rows on both sides; negative gaps kept."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id"), wh, "urban_rural")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id"), wh, "urban_rural")
     per = R.with_procedures(per, wh, F.col("name").alias("procedure_name"))
     sums = []
     for loc in ("Urban", "Rural"):

@@ -45,6 +45,38 @@ def partial(wh: Warehouse, *keys: str, where: Column | None = None, extra: list[
     return w.groupBy(*keys).agg(*wait_sums(), *extra)
 
 
+def _row_sums(extra: dict[str, Column]) -> list[Column]:
+    """The additive sums of a single wait row, named as in :func:`wait_sums`."""
+    p90, pct = F.col("p90_wait_days"), F.col("pct_within_benchmark")
+    return [
+        F.lit(1).cast("long").alias("rows"),
+        F.col("patient_count").cast("long").alias("patients"),
+        tenths(p90).alias("p90_s"),
+        p90.isNotNull().cast("long").alias("p90_n"),
+        tenths(pct).alias("pct_s"),
+        pct.isNotNull().cast("long").alias("pct_n"),
+        *[e.cast("long").alias(name) for name, e in extra.items()],
+    ]
+
+
+def contributions(wh: Warehouse, *keys: str, rows: DataFrame | None = None,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
+    """Additive sums of wait rows at ``keys``, to be joined to hospitals and then re-aggregated.
+
+    When the hospital table is known to be small it is broadcast, so each wait
+    row contributes its own sums: the join happens map-side and a single
+    aggregation follows. Otherwise the rows are first summed by ``keys``, so
+    only the reduced rows are shuffled to meet the hospital table. Either way
+    :func:`merged_sums` over the result gives the same totals; ``extra`` adds
+    per-row 0/1 or count columns that are summed alike.
+    """
+    w = wh.wait_times if rows is None else rows
+    extra = extra or {}
+    if wh.is_small(S.HOSPITALS):
+        return w.select(*keys, *_row_sums(extra))
+    return w.groupBy(*keys).agg(*wait_sums(), *[F.sum(e.cast("long")).alias(n) for n, e in extra.items()])
+
+
 def with_hospitals(df: DataFrame, wh: Warehouse, *columns: str) -> DataFrame:
     return df.join(wh.side(S.HOSPITALS, "hospital_id", *columns), "hospital_id")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstats import schema as S
 from wardstats.functions.exact import mean_1dp, round_ratio, tenths
 from wardstats.functions.labels import grade
 from wardstats.operators import rollup as R
@@ -33,8 +34,11 @@ def vw_province_year_summary(wh: Warehouse, dedupe_financials: bool = False) ->
     hospital-year's budget and staffing count once per wait row. With
     ``dedupe_financials`` they count once per hospital-year instead.
     """
-    per = R.partial(wh, "hospital_id", "period_id")
-    fin = wh.financials.select("hospital_id", "period_id", "total_budget_cad", "nursing_fte", "physician_fte")
+    if dedupe_financials:
+        per = R.partial(wh, "hospital_id", "period_id")
+    else:
+        per = R.contributions(wh, "hospital_id", "period_id")
+    fin = wh.side(S.FINANCIALS, "hospital_id", "period_id", "total_budget_cad", "nursing_fte", "physician_fte")
     per = per.join(fin, ["hospital_id", "period_id"], "left")
     weight = F.lit(1) if dedupe_financials else F.col("rows")
     budget = F.col("total_budget_cad")
@@ -43,7 +47,7 @@ def vw_province_year_summary(wh: Warehouse, dedupe_financials: bool = False) ->
     keys = ["province_code", "province_name", "fiscal_year", "fiscal_year_label", "is_covid_period", "is_post_covid"]
     g = per.groupBy(*keys).agg(
         *R.merged_sums(),
-        F.count(F.lit(1)).alias("reporting_hospitals"),
+        F.count_distinct("hospital_id").alias("reporting_hospitals"),
         F.sum(budget * weight).alias("budget_s"),
         F.sum(F.when(budget.isNotNull(), weight)).alias("budget_n"),
         F.sum(F.col("nursing_fte") * weight).alias("total_nursing_fte"),
@@ -93,7 +97,7 @@ def vw_hospital_performance_card(wh: Warehouse) -> DataFrame:
 
 def vw_procedure_year_detail(wh: Warehouse) -> DataFrame:
     """Per procedure, province and year: patients, wait, compliance and wait as a share of target."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id", "period_id"), wh, "province_code")
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id", "period_id"), wh, "province_code")
     per = R.with_procedures(
         per, wh, F.col("name").alias("procedure_name"), F.col("category").alias("procedure_category"),
         "benchmark_90_days",
@@ -116,7 +120,7 @@ def vw_procedure_year_detail(wh: Warehouse) -> DataFrame:
 
 def vw_urban_rural_equity(wh: Warehouse) -> DataFrame:
     """Wait, compliance, patients and hospitals by province, location, procedure and year."""
-    per = R.with_hospitals(R.partial(wh, "hospital_id", "procedure_id", "period_id"), wh,
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "procedure_id", "period_id"), wh,
                            "province_code", "urban_rural")
     per = R.with_procedures(per, wh, F.col("name").alias("procedure_name"), "category")
     per = R.with_periods(per, wh, "fiscal_year_label")
