@@ -24,6 +24,9 @@ def approx_reporting_hospitals(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     broadcast only when the hospital table is known to be small.
     """
     pairs = wh.wait_times.select("hospital_id", "period_id")
+    if not wh.is_small(S.HOSPITALS):
+        # A large hospital table is joined by shuffling; shuffle distinct pairs, not wait rows.
+        pairs = pairs.distinct()
     rows = R.with_periods(R.with_hospitals(pairs, wh, "province_code"), wh, "fiscal_year")
     keys = ["province_code", "fiscal_year"]
     estimates = rows.groupBy(*keys).agg(F.approx_count_distinct("hospital_id", rsd).alias("estimate"))

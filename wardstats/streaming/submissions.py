@@ -19,10 +19,12 @@ stops and restarts the tables hold each batch once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,7 +143,12 @@ class SubmissionLoader:
             events.unpersist()
 
     def start(self, submissions: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Starts (or resumes) the stream; progress lives in ``state_dir/checkpoint``."""
+        """Starts (or resumes) the stream; progress lives in ``state_dir/checkpoint``.
+
+        The state function is shipped to executors by value, so they need
+        pandas and PySpark but not this package on their import path.
+        """
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
         checked = with_reason(submissions, S.WAIT_TIMES, self.dims)
         events = checked.groupBy("record_id").applyInPandasWithState(
             _best_version, EVENT_SCHEMA, T.StructType(list(WAIT_SCHEMA.fields)), "append",
