@@ -75,6 +75,11 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.wait_times.sparkSession
 
+    def register(self) -> None:
+        """Publishes the loaded tables as temporary views under their table names, for SQL clients."""
+        for name in S.TABLE_NAMES:
+            self.table(name).createOrReplaceTempView(name)
+
 
 # ---------------------------------------------------------------------------
 # Validation and deduplication as DataFrame transforms
@@ -119,6 +124,35 @@ def keep_first(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def insert_ignoring_conflicts(target: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """The rows of ``batch`` that an insert-or-ignore would add to ``target``.
+
+    A batch row is skipped when its primary key or any unique key already
+    exists in ``target``; within the batch the first row per primary key wins
+    (the table's keep order), and then the first per unique key, so a row
+    dropped for one key never blocks a later row on another. Appending the
+    result keeps every key unique.
+    """
+    keys = [S.PRIMARY_KEYS[table]] + ([S.UNIQUE_KEYS[table]] if table in S.UNIQUE_KEYS else [])
+    fresh = batch
+    for key in keys:
+        fresh = fresh.join(target.select(*key).where(_all_not_null(key)), list(key), "left_anti")
+    fresh = keep_first(fresh, table)
+    for key in keys[1:]:
+        order = [F.col(c).asc_nulls_last() for c in (*S.KEEP_ORDER.get(table, ()), *S.PRIMARY_KEYS[table])]
+        w = Window.partitionBy(*key).orderBy(*order)
+        fresh = fresh.withColumn("_rn", F.row_number().over(w)).where(
+            (F.col("_rn") == 1) | ~_all_not_null(key)).drop("_rn")
+    return fresh.select(*S.SCHEMAS[table].fieldNames())
+
+
+def _all_not_null(cols: tuple[str, ...]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def passing(checked: DataFrame) -> DataFrame:
     return checked.where(F.col(REASON).isNull()).drop(REASON)
 

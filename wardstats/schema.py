@@ -107,6 +107,13 @@ KEEP_ORDER: dict[str, tuple[str, ...]] = {
     WAIT_TIMES: ("submitted_at",),
 }
 
+# Values for columns an extract omits entirely (an explicit NULL stays NULL).
+DEFAULTS: dict[str, dict[str, object]] = {
+    PERIODS: {"is_covid_period": False, "is_post_covid": False},
+    PROCEDURES: {"requires_specialist": True},
+    WAIT_TIMES: {"data_completeness": "Complete"},
+}
+
 # Enumerations of the schema (exact case).
 HOSPITAL_TYPES = ("Teaching", "Community", "Rural", "Specialty")
 LOCATIONS = ("Urban", "Rural")

@@ -54,10 +54,29 @@ def read_table(spark: SparkSession, extract_dir: str, name: str, fmt: str = "par
     return df.select(*schema.fieldNames())
 
 
+def with_defaults(df: DataFrame, name: str) -> DataFrame:
+    """Adds the table's columns that ``df`` lacks: schema defaults where declared, else NULL."""
+    schema = S.SCHEMAS[name]
+    defaults = S.DEFAULTS.get(name, {})
+    present = set(df.columns)
+    missing = [
+        F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in present
+    ]
+    return df.select(*df.columns, *missing) if missing else df
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A header CSV with the table's schema. Whole-number money written as ``12345.0`` still reads."""
+    """A header CSV with the table's schema. Whole-number money written as ``12345.0`` still reads.
+
+    Text is read as written (blanks kept); columns the file omits take their defaults.
+    """
     schema = S.SCHEMAS[name]
-    as_text = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+    as_text = with_defaults(
+        spark.read.option("header", True).option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path),
+        name,
+    )
     casts = []
     for field in schema.fields:
         c = F.col(field.name)
