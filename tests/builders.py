@@ -60,7 +60,15 @@ def extracts(spark: SparkSession, hospitals: list[tuple], waits: list[tuple], fi
     )
 
 
+# How hand-made warehouses are joined: "broadcast" gives them exact row counts, so small tables
+# are broadcast; "shuffle" gives none, so reports take the path used for large hospital tables.
+JOIN_MODE = {"mode": "shuffle"}
+
+
 def warehouse(spark: SparkSession, hospitals: list[tuple], waits: list[tuple], financials: list[tuple] = (),
               **kwargs) -> Warehouse:
     wh, _ = clean(extracts(spark, hospitals, waits, financials, **kwargs))
+    if JOIN_MODE["mode"] == "broadcast":
+        counts = {name: wh.table(name).count() for name in S.TABLE_NAMES}
+        wh = Warehouse(*(wh.table(n) for n in S.TABLE_NAMES), counts)
     return wh

@@ -6,7 +6,9 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from tests.builders import extracts, financial, hospital, wait, warehouse
+import pytest
+
+from tests.builders import JOIN_MODE, extracts, financial, hospital, wait, warehouse
 from wardstats.functions.exact import mean_1dp, round_ratio
 from wardstats.operators import analyses as A
 from wardstats.operators import dashboard as D
@@ -15,6 +17,13 @@ from wardstats.operators import views as V
 from wardstats.plans.load import clean
 
 
+@pytest.fixture(autouse=True, params=["shuffle", "broadcast"])
+def join_mode(request):
+    JOIN_MODE["mode"] = request.param
+    yield request.param
+    JOIN_MODE["mode"] = "shuffle"
+
+
 def test_rounded_mean_is_exact_at_halves(spark):
     # 5,000 rows of 1.1 and 5,001 of 1.0: the true mean 1.04999... rounds to 1.0.
     df = spark.range(10_001).select(F.when(F.col("id") < 5000, 11).otherwise(10).alias("t"))
@@ -179,3 +188,17 @@ def test_dashboard_filters_and_search(spark):
     assert D.hospital_search(wh, "").count() == 2
     sliced = D.province_slice(wh, year=2020, category="Orthopaedic").collect()
     assert [(r["province"], r["benchmark_pct"]) for r in sliced] == [("Quebec", 50.0)]
+
+
+def test_quartile_direction_can_be_fixed(spark):
+    waits, rid = [], 0
+    for h, pct in zip(range(1, 5), ("95.0", "85.0", "75.0", "65.0")):
+        for k in range(20):
+            rid += 1
+            waits.append(wait(rid, h, 1 + k % 2, 1 + k % 10, pct=pct))
+    wh = warehouse(spark, [hospital(h) for h in range(1, 5)], waits)
+    default = {r["avg_benchmark_pct"]: r["performance_quartile"] for r in A.quartile_segments(wh).collect()}
+    fixed = {r["avg_benchmark_pct"]: r["performance_quartile"]
+             for r in A.quartile_segments(wh, fix_direction=True).collect()}
+    assert default == {95.0: 1, 85.0: 2, 75.0: 3, 65.0: 4}
+    assert fixed == {95.0: 4, 85.0: 3, 75.0: 2, 65.0: 1}

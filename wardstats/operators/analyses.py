@@ -517,8 +517,14 @@ HIGH_PRIORITY = "High Priority — High Volume, Low Performance"
 MODEL_HOSPITAL = "Model Hospital — High Volume, High Performance"
 
 
-def quartile_segments(wh: Warehouse, min_rows: int = 20) -> DataFrame:
-    """Volume, wait and performance quartiles of well-reporting hospitals, with strategic segments."""
+def quartile_segments(wh: Warehouse, min_rows: int = 20, fix_direction: bool = False) -> DataFrame:
+    """Volume, wait and performance quartiles of well-reporting hospitals, with strategic segments.
+
+    By default performance quartile 1 holds the best compliance, so the
+    "High Priority" label (volume 4, performance 1) marks busy hospitals that
+    perform best. With ``fix_direction`` quartile 1 holds the worst compliance
+    instead, which is what the segment labels describe.
+    """
     per_hosp = R.partial(wh, "hospital_id").where(F.col("rows") >= min_rows)
     per_hosp = R.with_hospitals(per_hosp, wh, "hospital_name", "province_code", "hospital_type").select(
         "hospital_id", "hospital_name", "province_code", "hospital_type",
@@ -530,7 +536,8 @@ def quartile_segments(wh: Warehouse, min_rows: int = 20) -> DataFrame:
     tie = F.col("hospital_id").asc()
     q = tiled(per_hosp, [F.col("total_patients").asc_nulls_last(), tie], "volume_quartile", 4, bound)
     q = tiled(q, [F.col("a").asc_nulls_last(), tie], "wait_quartile", 4, bound)
-    q = tiled(q, [F.col("b").desc_nulls_first(), tie], "performance_quartile", 4, bound)
+    perf = F.col("b").asc_nulls_first() if fix_direction else F.col("b").desc_nulls_first()
+    q = tiled(q, [perf, tie], "performance_quartile", 4, bound)
     v, p = F.col("volume_quartile"), F.col("performance_quartile")
     label = (
         F.when((v == 4) & (p == 1), HIGH_PRIORITY).when((v == 4) & (p == 4), MODEL_HOSPITAL).otherwise("Standard")
