@@ -144,6 +144,10 @@ def recent_long_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
     return A.recent_long_waits(open_warehouse(spark, extract_dir))
 
 
+def financial_trend(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return A.financial_trend(open_warehouse(spark, extract_dir))
+
+
 # ---------------------------------------------------------------------------
 # Loading, checks and profiles
 # ---------------------------------------------------------------------------

@@ -743,3 +743,33 @@ def recent_long_waits(
         .select("hospital_name", mean_1dp("s", "n").alias("avg_p90"))
         .orderBy(F.col("avg_p90").desc(), "hospital_name")
     )
+
+
+def financial_trend(wh: Warehouse) -> DataFrame:
+    """Budget, spend, variance, over-budget hospitals and staffing per province and fiscal year.
+
+    Read from the loaded financial rows (one per hospital-year), with the year
+    taken from the period. The variance uses hospital-years reporting both
+    budget and spend; sums skip NULLs.
+    """
+    fin = R.with_hospitals(wh.financials.drop("fiscal_year"), wh, "province_code")
+    fin = R.with_periods(fin, wh, "fiscal_year")
+    budget, spend = F.col("total_budget_cad"), F.col("actual_spend_cad")
+    both = budget.isNotNull() & spend.isNotNull()
+    g = fin.groupBy("province_code", "fiscal_year").agg(
+        F.count_distinct("hospital_id").alias("hospitals"),
+        F.sum(budget).alias("total_budget_cad"),
+        F.sum(spend).alias("total_spend_cad"),
+        F.sum(F.when(both, budget)).alias("_b"),
+        F.sum(F.when(both, spend)).alias("_s"),
+        F.count_if(spend > budget).alias("over_budget_hospitals"),
+        F.sum("nursing_fte").alias("nursing_fte"),
+        F.sum("physician_fte").alias("physician_fte"),
+        F.sum("admin_fte").alias("admin_fte"),
+    )
+    return g.select(
+        "province_code", F.col("fiscal_year").cast("int").alias("fiscal_year"), "hospitals",
+        "total_budget_cad", "total_spend_cad",
+        round_ratio((F.col("_s") - F.col("_b")) * 100, "_b", 2).alias("budget_variance_pct"),
+        "over_budget_hospitals", "nursing_fte", "physician_fte", "admin_fte",
+    ).orderBy("province_code", "fiscal_year")
