@@ -15,6 +15,7 @@ result for every later query on the same extracts.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -51,6 +52,7 @@ class Warehouse:
     financials: DataFrame
     row_counts: dict[str, int] = field(default_factory=dict)
     broadcast_rows: int = 2_000_000
+    location: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -245,7 +247,7 @@ def load_warehouse(spark: SparkSession, extracts: Extracts, location: str) -> Da
 
 def read_warehouse(spark: SparkSession, location: str, row_counts: dict[str, int] | None = None) -> Warehouse:
     tables = [read_loaded_table(spark, location, name) for name in S.TABLE_NAMES]
-    return Warehouse(*tables, dict(row_counts or {}), broadcast_max_rows(spark))
+    return Warehouse(*tables, dict(row_counts or {}), broadcast_max_rows(spark), location)
 
 
 def _loader_version() -> str:
@@ -261,13 +263,16 @@ def warehouse_location(spark: SparkSession, extract_dir: str, fmt: str = "parque
 
 
 _OPEN: dict[tuple[str, str, str], Warehouse] = {}
+# One load at a time per process, so concurrent jobs on one session never write the same location twice.
+_LOADING = threading.Lock()
 
 
 def run_load(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> tuple[str, DataFrame]:
     """Loads an extract folder into its warehouse location, replacing any earlier load."""
-    location = warehouse_location(spark, extract_dir, fmt)
-    report = load_warehouse(spark, read_extracts(spark, extract_dir, fmt), location)
-    _OPEN.pop((spark.sparkContext.applicationId, extract_dir, fmt), None)
+    with _LOADING:
+        location = warehouse_location(spark, extract_dir, fmt)
+        report = load_warehouse(spark, read_extracts(spark, extract_dir, fmt), location)
+        _OPEN.pop((spark.sparkContext.applicationId, extract_dir, fmt), None)
     return location, report
 
 
@@ -276,6 +281,13 @@ def open_warehouse(spark: SparkSession, extract_dir: str, fmt: str = "parquet")
     key = (spark.sparkContext.applicationId, extract_dir, fmt)
     if key in _OPEN:
         return _OPEN[key]
+    with _LOADING:
+        if key not in _OPEN:
+            _OPEN[key] = _open_or_load(spark, extract_dir, fmt)
+    return _OPEN[key]
+
+
+def _open_or_load(spark: SparkSession, extract_dir: str, fmt: str) -> Warehouse:
     location = warehouse_location(spark, extract_dir, fmt)
     try:
         report = spark.read.parquet(f"{location}/load_report")
@@ -283,12 +295,9 @@ def open_warehouse(spark: SparkSession, extract_dir: str, fmt: str = "parquet")
     except AnalysisException:
         report = load_warehouse(spark, read_extracts(spark, extract_dir, fmt), location)
         rows = {r["table_name"]: r["rows_loaded"] for r in report.collect()}
-    wh = read_warehouse(spark, location, rows)
-    _OPEN[key] = wh
-    return wh
+    return read_warehouse(spark, location, rows)
 
 
 def warehouse_dir(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> str:
     """The folder holding the loaded tables of an extract folder (loading it if needed)."""
-    open_warehouse(spark, extract_dir, fmt)
-    return warehouse_location(spark, extract_dir, fmt)
+    return open_warehouse(spark, extract_dir, fmt).location
