@@ -34,3 +34,18 @@ def test_loading_twice_changes_nothing_and_csv_round_trips(spark):
 
     clustered = write_clustered(wh.wait_times, os.path.join(scratch, "clustered"))
     assert_same_rows(clustered.toPandas(), wh.wait_times.toPandas())
+
+
+def test_load_without_broadcasts_gives_the_same_tables(spark):
+    extract_dir = os.path.join(data_root(), "odd")
+    scratch = tempfile.mkdtemp(prefix="wardstats-load-")
+    broadcast_loc, shuffle_loc = os.path.join(scratch, "b"), os.path.join(scratch, "s")
+    load_warehouse(spark, read_extracts(spark, extract_dir), broadcast_loc)
+    spark.conf.set("spark.wardstats.broadcastMaxRows", "0")
+    try:
+        load_warehouse(spark, read_extracts(spark, extract_dir), shuffle_loc)
+    finally:
+        spark.conf.unset("spark.wardstats.broadcastMaxRows")
+    b, s = read_warehouse(spark, broadcast_loc), read_warehouse(spark, shuffle_loc)
+    for name in S.TABLE_NAMES:
+        assert_same_rows(s.table(name).toPandas(), b.table(name).toPandas())

@@ -19,6 +19,7 @@ import threading
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -229,8 +230,16 @@ def load_warehouse(spark: SparkSession, extracts: Extracts, location: str) -> Da
             dims = Warehouse(loaded[S.PERIODS], loaded[S.PROCEDURES], loaded[S.HOSPITALS],
                              raw, raw, {n: counts[n][2] for n in S.DIMENSIONS}, limit)
         checked = with_reason(raw, name, dims)
+        # With hospitals broadcast, checking is a scan and is simply repeated for the
+        # second output; when the check had to shuffle, the checked rows are kept on
+        # executor disks instead (recomputed from the extract if an executor is lost).
+        reuse = dims is not None and not dims.is_small(S.HOSPITALS)
+        if reuse:
+            checked = checked.persist(StorageLevel.DISK_ONLY)
         _write(failing(checked), f"{location}/quarantine/{name}", "quarantine")
         _write(keep_first(passing(checked), name), f"{location}/{name}", name)
+        if reuse:
+            checked.unpersist()
         loaded[name] = read_loaded_table(spark, location, name)
         counts[name] = (
             raw.count(),
