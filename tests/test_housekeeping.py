@@ -40,3 +40,16 @@ def test_dashboard_extracts_equal_their_datasets(spark):
         expected = build(wh).toPandas()
         assert written[name] == len(expected)
         assert_same_rows(spark.read.parquet(os.path.join(out, name)).toPandas(), expected)
+
+
+def test_published_tables_carry_statistics(spark):
+    from wardstats.plans.catalog import publish_tables
+
+    location, wh = _loaded(spark)
+    counts = {r["table"]: r["rows"] for r in publish_tables(spark, location, database="wardstats_test").collect()}
+    assert counts == {f"wardstats_test.{n}": wh.table(n).count() for n in S.TABLE_NAMES}
+    described = {r["info_name"]: r["info_value"] for r in
+                 spark.sql("DESCRIBE EXTENDED wardstats_test.fact_wait_times hospital_id").collect()}
+    assert described["num_nulls"] == "0" and described["distinct_count"] not in (None, "NULL")
+    pruned = spark.sql("SELECT count(*) AS n FROM wardstats_test.fact_wait_times WHERE period_id = 3").first()["n"]
+    assert pruned == wh.wait_times.where("period_id = 3").count()

@@ -19,6 +19,7 @@ from wardstats.operators import quality as Q
 from wardstats.operators import quantiles as QT
 from wardstats.operators import views as V
 from wardstats.plans import layout as L
+from wardstats.plans.catalog import publish_tables
 from wardstats.plans.load import open_warehouse, run_load, warehouse_dir
 from wardstats.sources.extracts import read_extracts
 from wardstats.streaming.submissions import SubmissionLoader, SubmissionMonitor, run_to_end, submission_stream
@@ -360,8 +361,10 @@ def export_tables_csv(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Publishes the loaded tables with optimizer statistics and returns their column statistics."""
     wh = open_warehouse(spark, extract_dir)
-    return L.table_statistics(wh, f"{warehouse_dir(spark, extract_dir)}/statistics")
+    publish_tables(spark, wh.location)
+    return L.table_statistics(wh, f"{wh.location}/statistics")
 
 
 def table_sizes(spark: SparkSession, extract_dir: str) -> DataFrame:
