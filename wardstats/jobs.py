@@ -315,6 +315,10 @@ def volume_vs_performance(spark: SparkSession, extract_dir: str) -> DataFrame:
     return E.volume_vs_performance(open_warehouse(spark, extract_dir))
 
 
+def province_year_heatmap(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return E.province_year_heatmap(open_warehouse(spark, extract_dir))
+
+
 def wait_distribution(spark: SparkSession, extract_dir: str) -> DataFrame:
     return QT.wait_distribution(open_warehouse(spark, extract_dir))
 

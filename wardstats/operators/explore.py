@@ -52,3 +52,21 @@ def volume_vs_performance(wh: Warehouse) -> DataFrame:
         F.col("patients").alias("total_patients"),
         exact_mean("pct_s", "pct_n").alias("avg_benchmark"),
     )
+
+
+def province_year_heatmap(wh: Warehouse) -> DataFrame:
+    """Unrounded mean compliance with one row per province code and one column per fiscal year label.
+
+    The pivot's columns are the labels of the period dimension (ten fixed
+    rows), passed explicitly so Spark needs no extra pass to find them.
+    Cells without values are NULL.
+    """
+    labels = sorted(r["fiscal_year_label"] for r in wh.periods.select("fiscal_year_label").distinct().collect())
+    per = R.with_hospitals(R.contributions(wh, "hospital_id", "period_id"), wh, "province_code")
+    per = R.with_periods(per, wh, "fiscal_year_label")
+    g = per.groupBy("province_code").pivot("fiscal_year_label", labels).agg(
+        F.sum("pct_s").alias("s"), F.sum("pct_n").alias("n")
+    )
+    return g.select(
+        "province_code", *[exact_mean(f"{label}_s", f"{label}_n").alias(label) for label in labels]
+    ).orderBy("province_code")
