@@ -34,11 +34,10 @@ def source_rates(
         for source, given in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(source)), F.lit(float(given))).otherwise(weight)
     weighed = sizes.withColumn("_weight", F.when(F.col("bytes") > 0, weight).otherwise(0.0))
-    total = weighed.agg(F.sum("bytes").alias("_bytes"), F.sum("_weight").alias("_weights"))
-    share = F.when(F.col("_weights") > 0, F.col("_weight") / F.col("_weights")).otherwise(0.0)
-    rate = F.when(F.col("bytes") > 0, share * F.col("_bytes") * epochs / F.col("bytes")).otherwise(1.0)
-    # The totals are one row.
-    return weighed.join(F.broadcast(total)).select("source", "bytes", share.alias("share"), rate.alias("rate"))
+    every, weights_sum = weighed.agg(F.sum("bytes"), F.sum("_weight")).first()
+    share = F.col("_weight") / F.lit(weights_sum) if weights_sum else F.lit(0.0)
+    rate = F.when(F.col("bytes") > 0, share * F.lit(every or 0.0) * epochs / F.col("bytes")).otherwise(1.0)
+    return weighed.select("source", "bytes", share.alias("share"), rate.alias("rate"))
 
 
 def poisson_table(mean: Column) -> Column:
