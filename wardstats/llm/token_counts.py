@@ -1,9 +1,8 @@
 """Token counts under a unigram model, with one forward pass per shared prefix.
 
 Texts are split into pre-tokens (words with their leading space, numbers, signs, white space). Distinct
-pre-tokens are inserted in a trie of bytes. The best segmentation of a prefix into vocabulary pieces doesn't
-depend on what follows, so each trie node holds its best score and number of pieces, and a new pre-token only
-costs the nodes it adds.
+pre-tokens form a trie of bytes. The best segmentation of a prefix into vocabulary pieces doesn't depend on
+what follows, so it is computed once per trie node, and each pre-token's number of pieces is stored.
 """
 
 from __future__ import annotations
@@ -11,17 +10,20 @@ from __future__ import annotations
 import base64
 import math
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Contractions, words, numbers and signs take one leading space; white space before a word stays apart.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
-NODES = 3_000_000  # a fuller trie is started anew
+REMEMBERED = 1_000_000  # pre-tokens whose counts are kept between texts
+CHARS_AT_ONCE = 4_000_000
 
 
 def read_pieces(path: str | None = None) -> dict[bytes, float]:
@@ -36,44 +38,62 @@ def read_pieces(path: str | None = None) -> dict[bytes, float]:
     return {piece: -math.log(rank + 1) - total for piece, rank in ranks.items()}
 
 
-class TokenTrie(dict):
-    """The number of tokens of each pre-token asked for."""
+class TokenCounts(dict):
+    """The number of tokens of each pre-token learnt so far."""
 
-    def __init__(self, pieces: dict[bytes, float], nodes: int = NODES):
+    def __init__(self, pieces: dict[bytes, float]):
         super().__init__()
-        self.pieces, self.limit, self.longest = pieces, nodes, max(map(len, pieces), default=1)
+        # Every ending of a piece, with the piece's score where it is one: reading back from a byte stops at the
+        # first string that ends no piece.
+        self.endings = {piece[at:]: -math.inf for piece in pieces for at in range(len(piece))} | pieces
         # A byte outside the vocabulary is a token of its own, less likely than any piece.
         self.unknown = min(pieces.values(), default=0.0) - 10
-        self._clear()
-
-    def _clear(self) -> None:
-        self.clear()
-        self.children: dict[int, int] = {}  # node * 256 + byte: node
-        self.scores, self.tokens = [0.0], [0]
-
-    def __missing__(self, word: str) -> int:
-        if len(self.scores) >= self.limit:
-            self._clear()
-        self[word] = count = self._insert(word.encode("utf-8", "surrogatepass"))
-        return count
-
-    def _insert(self, word: bytes) -> int:
-        children, scores, tokens, pieces = self.children, self.scores, self.tokens, self.pieces
-        node, path = 0, [0]
-        for end, byte in enumerate(word, 1):
-            edge = node << 8 | byte
-            node = children.get(edge, -1)
-            if node < 0:
-                best, count = scores[path[-1]] + self.unknown, tokens[path[-1]] + 1
-                for start in range(max(0, end - self.longest), end):
-                    score = pieces.get(word[start:end])
-                    if score is not None and score + scores[path[start]] > best:
-                        best, count = score + scores[path[start]], tokens[path[start]] + 1
-                node = children[edge] = len(scores)
+
+    def learn(self, words: set[str]) -> None:
+        """Count new pre-tokens by walking their trie depth first, which is their order when sorted.
+
+        The nodes from the root to the present word are kept; a following word only adds those after the
+        prefix that it shares with it.
+        """
+        endings, unknown = self.endings, self.unknown
+        scores, tokens, before = [0.0], [0], b""
+        for word, text in sorted((text.encode("utf-8", "surrogatepass"), text) for text in words):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del scores[shared + 1 :], tokens[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                best, count = scores[-1] + unknown, tokens[-1] + 1
+                for start in range(end - 1, -1, -1):
+                    score = endings.get(word[start:end])
+                    if score is None:
+                        break
+                    if score + scores[start] > best:
+                        best, count = score + scores[start], tokens[start] + 1
                 scores.append(best)
                 tokens.append(count)
-            path.append(node)
-        return tokens[node]
+            self[text] = tokens[-1]
+            before = word
+
+    def count(self, texts: list[list[str]]) -> list[int]:
+        """The number of tokens of each text, given as its pre-tokens."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self.learn(set().union(*texts).difference(self))
+        return [sum(map(self.__getitem__, words)) for words in texts]
+
+
+_known: dict[str, TokenCounts] = {}
+
+
+def _remembered(name: str, pieces: Broadcast) -> TokenCounts:
+    """One worker's counts, which outlive its tasks; those of an earlier vocabulary are dropped."""
+    if name not in _known:
+        _known.clear()
+        _known[name] = TokenCounts(pieces.value)
+    return _known[name]
 
 
 def add_token_counts(docs: DataFrame, pieces: dict[bytes, float], text: str = "text") -> DataFrame:
@@ -81,17 +101,20 @@ def add_token_counts(docs: DataFrame, pieces: dict[bytes, float], text: str = "t
 
     Texts are counted where they lie, without a shuffle. Existing columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared, name = docs.sparkSession.sparkContext.broadcast(pieces), uuid.uuid4().hex
 
     @F.pandas_udf("n_tokens long, n_pretokens long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        trie = TokenTrie(shared.value)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                words = PRE_TOKEN.findall(text or "")
-                rows.append((sum(map(trie.__getitem__, words)), len(words)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_pretokens"])
+        known = _remembered(name, shared)
+        for batch in batches:
+            rows, texts, chars = [], [], 0
+            for text in [*batch, None]:
+                texts.append(PRE_TOKEN.findall(text or ""))
+                chars += len(text or "")
+                if chars >= CHARS_AT_ONCE or len(rows) + len(texts) > len(batch):
+                    rows += zip(known.count(texts), map(len, texts))
+                    texts, chars = [], 0
+            yield pd.DataFrame(rows[: len(batch)], columns=["n_tokens", "n_pretokens"])
 
     found = docs.drop("n_tokens", "n_pretokens").withColumn("_counts", counted(F.col(text)))
     return found.select("*", "_counts.*").drop("_counts")

@@ -117,8 +117,9 @@ def _form_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"]):
             seen[toxic].update({form for word in set(WORD.findall((text or "").lower())) for form in forms(word)})
-        for toxic, counts in seen.items():
-            yield pd.DataFrame({"form": counts.keys(), "toxic": counts.values() if toxic else 0, "clean": 0 if toxic else counts.values()})
+        forms_of = {toxic: pd.Series(counts, dtype=float) for toxic, counts in seen.items() if counts}
+        for toxic, counts in forms_of.items():
+            yield pd.DataFrame({"form": counts.index, "toxic": counts.values * toxic, "clean": counts.values * (1 - toxic)})
 
 
 def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:

@@ -209,15 +209,15 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                             break
                         rows.append({"archive": path} | parse_record(record))
                     except zstandard.ZstdError as error:
-                        rows.append({"archive": path, "problem": str(error)})
+                        rows.append(dict.fromkeys(columns) | {"archive": path, "problem": str(error)})
                         break
                     if not payloads:
                         rows[-1]["payload"] = None
                     size += len(rows[-1]["payload"] or b"") + 500
                     if size >= BATCH_BYTES:
-                        yield pd.DataFrame(rows, columns=columns)
+                        yield pd.DataFrame(rows, columns=columns, dtype=object)
                         rows, size = [], 0
-        yield pd.DataFrame(rows, columns=columns)
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     columns = [column.split()[0] for column in RECORD.split(", ")]
     # An archive is one task's work: spread them evenly.
