@@ -202,3 +202,15 @@ def test_quartile_direction_can_be_fixed(spark):
              for r in A.quartile_segments(wh, fix_direction=True).collect()}
     assert default == {95.0: 1, 85.0: 2, 75.0: 3, 65.0: 4}
     assert fixed == {95.0: 4, 85.0: 3, 75.0: 2, 65.0: 1}
+
+
+def test_recovery_status_follows_the_rounded_means(spark):
+    # Hospital 1: 90.13 before and 90.10 after both show as 90.1, a full recovery. Hospital 2 is five points short.
+    waits = [wait(i, 1, 1, period, pct=pct) for i, (period, pct) in enumerate(
+        [(4, "90.1"), (5, "90.1"), (6, "90.2"), (7, "80.0"), (9, "90.1")])]
+    waits += [wait(10 + i, 2, 1, period, pct=pct) for i, (period, pct) in enumerate(
+        [(5, "90.0"), (6, "90.1"), (8, "70.0"), (9, "85.1")])]
+    waits += [wait(20 + i, 3, 1, period, pct=None) for i, period in enumerate((5, 7, 9))]
+    got = {r["recovery_status"]: r["hospital_count"] for r in A.recovery_cohorts(
+        warehouse(spark, [hospital(1), hospital(2), hospital(3)], waits)).collect()}
+    assert got == {"Full Recovery": 1, "Near Recovery": 1, "Still Lagging": 1}

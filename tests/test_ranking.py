@@ -1,48 +1,36 @@
-"""The distributed ranking path agrees with plain windows, including a hot partition and ties."""
+"""Ranks and tiles agree with plain windows, including a hot partition, ties, NULLs and negative values."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wardstats.operators.ranking import ranked, tiled
+from wardstats.operators.ranking import order_by, ranked, tiled
 
 
-def _data(spark):
+def _data(spark, rows=3000):
     # A third of the rows in one group, many ties, and some NULL values.
-    return spark.range(3000).select(
+    return spark.range(rows).select(
         F.col("id"),
         F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("grp"),
-        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") * 7919) % 50).alias("v"),
+        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") * 7919) % 150 - 40).alias("v"),
     ).repartition(5)
 
 
-def test_distributed_ranks_match_windows(spark):
+@pytest.mark.parametrize("partition", [["grp"], []])
+@pytest.mark.parametrize("descending", [True, False])
+def test_ranks_match_windows(spark, partition, descending):
     df = _data(spark)
-    small = ranked(df, "v", partition=["grp"], tiebreak=["id"], bound_rows=3000)
-    big = ranked(df, "v", partition=["grp"], tiebreak=["id"], bound_rows=None)
-    cols = ["id", "_rank", "_dense_rank"]
-    assert sorted(small.select(*cols).collect()) == sorted(big.select(*cols).collect())
-    # Row numbers: a permutation of 1..n inside each group that respects the order.
-    w = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_first(), "id")
-    expected = df.withColumn("rn", F.row_number().over(w)).select("id", "rn")
-    got = big.select("id", F.col("_row_number").alias("rn"))
-    assert sorted(expected.collect()) == sorted(got.collect())
-
-
-def test_distributed_global_rank(spark):
-    df = _data(spark)
-    small = ranked(df, "v", descending=False, nulls_first=False, bound_rows=10)
-    big = ranked(df, "v", descending=False, nulls_first=False)
-    assert sorted(small.select("id", "_rank", "_dense_rank").collect()) == sorted(
-        big.select("id", "_rank", "_dense_rank").collect())
-
-
-def test_distributed_tiles_match_ntile(spark):
-    df = _data(spark).where(F.col("id") < 1001)
-    order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-    small = tiled(df, order, "tile", 4, bound_rows=1001).select("id", "tile")
-    big = tiled(df, order, "tile", 4, bound_rows=None).select("id", "tile")
-    assert sorted(small.collect()) == sorted(big.collect())
-    sizes = sorted(r["count"] for r in big.groupBy("tile").count().collect())
-    assert sizes == [250, 250, 250, 251]
+    order = order_by("v", descending, descending)
+    w, rows = Window.partitionBy(*partition).orderBy(order), Window.partitionBy(*partition).orderBy(order, "id")
+    expected = df.select("id", F.rank().over(w), F.dense_rank().over(w), F.row_number().over(rows))
+    got = ranked(df, "v", partition=partition, descending=descending, nulls_first=descending, tiebreak=["id"])
+    assert sorted(got.select("id", "_rank", "_dense_rank", "_row_number").collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("rows", [0, 3, 1001])
+def test_tiles_match_ntile(spark, rows):
+    df = _data(spark, rows)
+    expected = df.select("id", F.ntile(4).over(Window.orderBy(F.col("v").asc_nulls_last(), "id")))
+    assert sorted(tiled(df, "v", "tile", 4, tiebreak=["id"]).select("id", "tile").collect()) == sorted(expected.collect())

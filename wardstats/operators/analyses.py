@@ -34,10 +34,6 @@ def _pct_bands() -> list[Column]:
     ]
 
 
-def _hospital_bound(wh: Warehouse) -> int | None:
-    return wh.row_counts.get(S.HOSPITALS)
-
-
 # ---------------------------------------------------------------------------
 # Capacity and summaries
 # ---------------------------------------------------------------------------
@@ -452,15 +448,14 @@ def hospital_ranks(wh: Warehouse, code: str = "ORT-101") -> DataFrame:
     per_hosp = R.with_hospitals(per_hosp, wh, "hospital_name", "province_code").select(
         "hospital_id", "hospital_name", "province_code", rounded_tenths("s", "n").alias("t")
     )
-    bound = _hospital_bound(wh)
-    in_prov = ranked(per_hosp, "t", partition=["province_code"], tiebreak=["hospital_id"], bound_rows=bound)
+    in_prov = ranked(per_hosp, "t", partition=["province_code"], tiebreak=["hospital_id"])
     in_prov = in_prov.select(
         "hospital_id", "hospital_name", "province_code", "t",
         F.col("_rank").alias("rank_in_province"),
         F.col("_dense_rank").alias("dense_rank_in_province"),
         F.col("_row_number").alias("row_num_in_province"),
     )
-    national = ranked(in_prov, "t", bound_rows=bound).withColumnRenamed("_rank", "national_rank")
+    national = ranked(in_prov, "t").withColumnRenamed("_rank", "national_rank")
     return national.select(
         "hospital_name", "province_code",
         tenths_to_double("t").alias("avg_p90_wait"),
@@ -532,12 +527,10 @@ def quartile_segments(wh: Warehouse, min_rows: int = 20, fix_direction: bool = F
         rounded_tenths("p90_s", "p90_n").alias("a"),
         rounded_tenths("pct_s", "pct_n").alias("b"),
     )
-    bound = _hospital_bound(wh)
-    tie = F.col("hospital_id").asc()
-    q = tiled(per_hosp, [F.col("total_patients").asc_nulls_last(), tie], "volume_quartile", 4, bound)
-    q = tiled(q, [F.col("a").asc_nulls_last(), tie], "wait_quartile", 4, bound)
-    perf = F.col("b").asc_nulls_first() if fix_direction else F.col("b").desc_nulls_first()
-    q = tiled(q, [perf, tie], "performance_quartile", 4, bound)
+    tie = ["hospital_id"]
+    q = tiled(per_hosp, "total_patients", "volume_quartile", 4, tiebreak=tie)
+    q = tiled(q, "a", "wait_quartile", 4, tiebreak=tie)
+    q = tiled(q, "b", "performance_quartile", 4, descending=not fix_direction, nulls_first=True, tiebreak=tie)
     v, p = F.col("volume_quartile"), F.col("performance_quartile")
     label = (
         F.when((v == 4) & (p == 1), HIGH_PRIORITY).when((v == 4) & (p == 4), MODEL_HOSPITAL).otherwise("Standard")
@@ -592,18 +585,15 @@ def recovery_cohorts(wh: Warehouse, pre: tuple[int, int] = (2017, 2019)) -> Data
     per_hosp = per_hosp.where((F.col("pre_rows") > 0) & (F.col("dur_rows") > 0) & (F.col("post_rows") > 0))
     per_hosp = per_hosp.select(
         "hospital_id",
-        "pre_pct_s", "pre_pct_n", "post_pct_s", "post_pct_n",
         rounded_tenths("pre_pct_s", "pre_pct_n").alias("before"),
         rounded_tenths("dur_pct_s", "dur_pct_n").alias("during"),
         rounded_tenths("post_pct_s", "post_pct_n").alias("after"),
     )
-    # Exact after - before from sums: s2/(10 n2) - s1/(10 n1), compared by cross-multiplying.
-    s1, n1, s2, n2 = (F.col(c) for c in ("pre_pct_s", "pre_pct_n", "post_pct_s", "post_pct_n"))
-    diff_num = s2 * n1 - s1 * n2  # (after - before) * 10 * n1 * n2
-    scale = n1 * n2
+    # The figures that the report shows decide the status, in tenths of a point.
+    gained = F.col("after") - F.col("before")
     status = (
-        F.when((scale > 0) & (diff_num >= 0), "Full Recovery")
-        .when((scale > 0) & (diff_num >= scale * -50), "Near Recovery")
+        F.when(gained >= 0, "Full Recovery")
+        .when(gained >= -50, "Near Recovery")
         .otherwise(STILL_LAGGING)
     )
     per_hosp = R.with_hospitals(per_hosp.withColumn("recovery_status", status), wh, "province_code")

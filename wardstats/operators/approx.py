@@ -5,39 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstats import schema as S
 from wardstats.operators import rollup as R
 from wardstats.plans.load import Warehouse
 
-# Groups whose sketch estimate is below this are recounted exactly; with a 1%
-# relative standard deviation no group of fewer than 100 hospitals estimates this high.
-EXACT_BELOW_ESTIMATE = 200
+SKETCH_LOG_SIZE = 14
 
 
-def approx_reporting_hospitals(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
+def approx_reporting_hospitals(wh: Warehouse) -> DataFrame:
     """Estimated distinct reporting hospitals per province and fiscal year.
 
-    A HyperLogLog++ sketch per group gives the estimate in one pass; small
-    groups, where a relative error would show as a wrong whole number, are
-    recounted exactly from their (hospital, period) pairs. There are no more
-    groups than hospitals times periods, so the list of small groups is
-    broadcast only when the hospital table is known to be small.
+    One pass fills a theta sketch per group. A sketch keeps 2^14 hashes, so groups of up to that many
+    hospitals are counted exactly and larger ones within about one percent.
     """
-    pairs = wh.wait_times.select("hospital_id", "period_id")
-    if not wh.is_small(S.HOSPITALS):
-        # A large hospital table is joined by shuffling; shuffle distinct pairs, not wait rows.
-        pairs = pairs.distinct()
-    rows = R.with_periods(R.with_hospitals(pairs, wh, "province_code"), wh, "fiscal_year")
+    rows = R.with_periods(R.with_hospitals(wh.wait_times.select("hospital_id", "period_id"), wh, "province_code"), wh, "fiscal_year")
     keys = ["province_code", "fiscal_year"]
-    estimates = rows.groupBy(*keys).agg(F.approx_count_distinct("hospital_id", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < EXACT_BELOW_ESTIMATE).select(*keys)
-    exact = (
-        rows.join(F.broadcast(small) if wh.is_small(S.HOSPITALS) else small, keys, "left_semi")
-        .select(*keys, "hospital_id").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
+    sketches = rows.groupBy(*keys).agg(F.theta_sketch_agg("hospital_id", SKETCH_LOG_SIZE).alias("sketch"))
+    return sketches.select(
         "province_code",
         F.col("fiscal_year").cast("int").alias("fiscal_year"),
-        F.coalesce("exact", "estimate").cast("long").alias("hospitals"),
+        F.theta_sketch_estimate("sketch").cast("long").alias("hospitals"),
     ).orderBy(*keys)

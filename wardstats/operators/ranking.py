@@ -1,14 +1,9 @@
 """Ranks, row numbers and tiles that stay distributed when a group is huge.
 
-A window partitioned by a hot key (one province may hold a third of all
-hospitals), or an unpartitioned window such as a national rank, runs in a
-single task. When the caller can prove the input is small (its row count is
-bounded by a known table size) the plain window is used. Beyond that bound the
-same numbers come from a distributed range sort: each sorted partition counts
-its rows, the small table of counts gives every partition its offset, and a
-row's position is its offset plus its place in the partition. Ranks are the
-first position of a row's tie block; dense ranks are positions of the distinct
-blocks.
+A window partitioned by a hot key (one province may hold a third of all hospitals), or a national rank,
+would sort everything in a single task. Here a value's magnitude puts it in one of a few thousand bins.
+Ranks are computed within each bin, and a small table of the bins' row counts tells how many rows come
+before it. Equal values share a bin, so ties are ranked as in a plain window.
 """
 
 from __future__ import annotations
@@ -16,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstats.session import shared_dir
-
-# Inputs proven to have at most this many rows are ranked with plain windows.
-SINGLE_TASK_ROWS = 5_000_000
-
-_MII_SHIFT = 33
+BINS_PER_DOUBLING = 64
 
 
 def order_by(column: str, descending: bool, nulls_first: bool) -> Column:
@@ -45,40 +35,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def positions(df: DataFrame, order: list[Column], partition: list[str] = (), name: str = "_pos") -> DataFrame:
-    """Adds ``name``: the 1-based position of each row by ``order`` within its ``partition`` group.
-
-    Rows that tie on ``order`` take consecutive positions in an arbitrary order.
-    The sorted rows are checkpointed once so the partition counts and the
-    positions come from the same sort.
-    """
-    shared_dir(df.sparkSession)
-    keys = [F.col(p).asc_nulls_first() for p in partition] + list(order)
-    sorted_rows = (
-        df.orderBy(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mii", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mii") - F.shiftleft(F.col("_pid").cast("long"), _MII_SHIFT)
-    placed = (
-        sorted_rows.join(F.broadcast(offsets), "_pid")
-        .withColumn("_global", F.col("_offset") + local + 1)
-        .drop("_pid", "_mii", "_offset")
-    )
-    if not partition:
-        return placed.withColumnRenamed("_global", name)
-    first = placed.groupBy(*partition).agg(F.min("_global").alias("_first"))
-    return (
-        join_null_safe(placed, first, list(partition))
-        .withColumn(name, F.col("_global") - F.col("_first") + 1)
-        .drop("_global", "_first")
-    )
-
-
 def ranked(
     df: DataFrame,
     value: str,
@@ -87,33 +43,39 @@ def ranked(
     descending: bool = True,
     nulls_first: bool = True,
     tiebreak: list[str] = (),
-    bound_rows: int | None = None,
 ) -> DataFrame:
-    """Adds ``_rank``, ``_dense_rank`` and ``_row_number`` of ``value`` within ``partition``.
+    """Adds ``_rank``, ``_dense_rank``, ``_row_number`` and ``_count`` of the numeric ``value`` within ``partition``.
 
-    ``_rank`` leaves gaps after ties, ``_dense_rank`` does not, and
-    ``_row_number`` orders ties by ``tiebreak`` (any order when empty).
-    ``bound_rows`` is a proven upper bound on the rows of ``df``; without one the
-    distributed path is taken.
+    ``_rank`` leaves gaps after ties, ``_dense_rank`` does not, ``_row_number`` orders ties by ``tiebreak``
+    (any order when empty), and ``_count`` is the group's number of rows.
     """
-    order = order_by(value, descending, nulls_first)
     parts = list(partition)
-    if bound_rows is not None and bound_rows <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*parts).orderBy(order)
-        wn = Window.partitionBy(*parts).orderBy(order, *[F.col(c).asc_nulls_last() for c in tiebreak])
-        return (
-            df.withColumn("_rank", F.rank().over(w))
-            .withColumn("_dense_rank", F.dense_rank().over(w))
-            .withColumn("_row_number", F.row_number().over(wn))
-        )
-    numbered = positions(df, [order, *[F.col(c).asc_nulls_last() for c in tiebreak]], parts, "_row_number")
-    blocks = numbered.groupBy(*parts, value).agg(F.min("_row_number").alias("_rank"))
-    blocks = positions(blocks, [order], parts, "_dense_rank")
-    return join_null_safe(numbered, blocks, [*parts, value]).select(
+    size = F.floor(F.log2(F.abs(F.col(value)) + 1) * BINS_PER_DOUBLING)
+    binned = df.withColumn("_bin", (F.signum(value) * size).cast("int"))
+    along = order_by("_bin", descending, nulls_first)
+    before = Window.partitionBy(*parts).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+    bins = binned.groupBy(*parts, "_bin").agg(
+        F.count(F.lit(1)).alias("_n"), F.greatest(F.count_distinct(value), F.lit(1)).alias("_values")
+    )
+    bins = bins.select(
+        *parts, "_bin",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_values").over(before), F.lit(0)).alias("_values_before"),
+        F.sum("_n").over(Window.partitionBy(*parts)).alias("_count"),
+    )
+    within = Window.partitionBy(*parts, "_bin").orderBy(order_by(value, descending, nulls_first))
+    rows = Window.partitionBy(*parts, "_bin").orderBy(
+        order_by(value, descending, nulls_first), *[F.col(c).asc_nulls_last() for c in tiebreak]
+    )
+    placed = binned.withColumns({
+        "_in_rank": F.rank().over(within), "_in_dense": F.dense_rank().over(within), "_in_row": F.row_number().over(rows)
+    })
+    return join_null_safe(placed, bins, [*parts, "_bin"]).select(
         *df.columns,
-        F.col("_rank").cast("int").alias("_rank"),
-        F.col("_dense_rank").cast("int").alias("_dense_rank"),
-        F.col("_row_number").cast("int").alias("_row_number"),
+        (F.col("_rows_before") + F.col("_in_rank")).cast("int").alias("_rank"),
+        (F.col("_values_before") + F.col("_in_dense")).cast("int").alias("_dense_rank"),
+        (F.col("_rows_before") + F.col("_in_row")).cast("int").alias("_row_number"),
+        "_count",
     )
 
 
@@ -124,20 +86,19 @@ def tile_of(position: Column, count: Column, tiles: int) -> Column:
     big = rem * (base + 1)
     return F.when(
         position <= big, F.call_function("div", position - 1, base + 1) + 1
-    ).otherwise(rem + F.call_function("div", position - big - 1, base) + 1).cast("int")
+    ).otherwise(rem + F.call_function("div", position - big - 1, F.greatest(base, F.lit(1))) + 1).cast("int")
 
 
 def tiled(
     df: DataFrame,
-    order: list[Column],
+    value: str,
     name: str,
     tiles: int,
-    bound_rows: int | None = None,
+    *,
+    descending: bool = False,
+    nulls_first: bool = False,
+    tiebreak: list[str] = (),
 ) -> DataFrame:
-    """Adds ``name``: the tile (1..tiles) of each row along ``order`` over the whole input."""
-    if bound_rows is not None and bound_rows <= SINGLE_TASK_ROWS:
-        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)))
-    n = df.count()
-    return positions(df, order, [], "_tile_pos").withColumn(
-        name, tile_of(F.col("_tile_pos"), F.lit(n), tiles)
-    ).drop("_tile_pos")
+    """Adds ``name``: the tile (1..tiles) of each row along ``value``, then ``tiebreak``, over the whole input."""
+    numbered = ranked(df, value, descending=descending, nulls_first=nulls_first, tiebreak=tiebreak)
+    return numbered.select(*df.columns, tile_of(F.col("_row_number"), F.col("_count"), tiles).alias(name))

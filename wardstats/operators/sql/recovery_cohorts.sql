@@ -14,8 +14,8 @@ WITH per AS (
 ), st AS (
     SELECT per.*, H.province_code,
            rtenths(s1, n1) AS before, rtenths(sd, nd) AS during, rtenths(s2, n2) AS after,
-           CASE WHEN n1 > 0 AND n2 > 0 AND s2 * n1 - s1 * n2 >= 0 THEN 'Full Recovery'
-                WHEN n1 > 0 AND n2 > 0 AND s2 * n1 - s1 * n2 >= -50 * n1 * n2 THEN 'Near Recovery'
+           CASE WHEN after - before >= 0 THEN 'Full Recovery'
+                WHEN after - before >= -50 THEN 'Near Recovery'
                 ELSE 'Still Lagging' END AS recovery_status
     FROM per JOIN H USING (hospital_id)
     WHERE pre_rows > 0 AND dur_rows > 0 AND post_rows > 0
