@@ -54,11 +54,11 @@ def test_incremental_load_matches_batch_load(spark):
 
     _release(pending[:3])
     first = SubmissionLoader(dims, os.path.join(scratch, "state"))
-    run_to_end(first, submission_stream(spark, incoming, "*.parquet", max_files_per_trigger=1))
+    run_to_end(first, submission_stream(spark, incoming, max_files_per_trigger=1))
 
     _release(pending[3:])
     resumed = SubmissionLoader(dims, os.path.join(scratch, "state"))
-    run_to_end(resumed, submission_stream(spark, incoming, "*.parquet", max_files_per_trigger=1))
+    run_to_end(resumed, submission_stream(spark, incoming, max_files_per_trigger=1))
 
     batch, quarantine = clean(read_extracts(spark, extract_dir))
     assert_same_rows(resumed.loaded().toPandas(), batch.wait_times.toPandas())
@@ -71,11 +71,11 @@ def test_incremental_load_matches_batch_load(spark):
     assert_same_rows(resumed.province_year().toPandas(), expected)
 
     # Running again with nothing new changes nothing.
-    run_to_end(resumed, submission_stream(spark, incoming, "*.parquet"))
+    run_to_end(resumed, submission_stream(spark, incoming))
     assert_same_rows(resumed.province_year().toPandas(), expected)
 
     monitor = SubmissionMonitor(read_extracts(spark, extract_dir).periods, os.path.join(scratch, "monitor"))
-    for query in monitor.start(submission_stream(spark, incoming, "*.parquet", max_files_per_trigger=2)):
+    for query in monitor.start(submission_stream(spark, incoming, max_files_per_trigger=2)):
         query.awaitTermination()
     expected = con.execute(reference_sql("submission_monitor_monthly")).fetchdf()
     assert_same_rows(monitor.result(spark).toPandas(), expected)

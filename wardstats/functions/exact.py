@@ -33,7 +33,8 @@ def round_ratio(num: str | Column, den: str | Column, digits: int = 0) -> Column
 
     ``num`` and ``den`` are integer-valued. NULL when either is NULL or ``den`` is 0.
     """
-    n, d = col(num), col(den)
+    # Sums near a long's limit are still exact after scaling.
+    n, d = col(num).cast("decimal(20,0)"), col(den).cast("decimal(20,0)")
     scaled = F.abs(n) * (10 ** digits)
     q = idiv(scaled * 2 + F.abs(d), F.abs(d) * 2)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)

@@ -21,7 +21,7 @@ from wardstats.operators import views as V
 from wardstats.plans import layout as L
 from wardstats.plans.catalog import publish_tables
 from wardstats.plans.load import open_warehouse, run_load, warehouse_dir
-from wardstats.sources.extracts import read_extracts
+from wardstats.sources.extracts import read_extracts, table_path
 from wardstats.streaming.submissions import SubmissionLoader, SubmissionMonitor, run_to_end, submission_stream
 
 
@@ -214,19 +214,19 @@ def duplicate_cell_submissions(spark: SparkSession, extract_dir: str) -> DataFra
 
 
 def vw_province_year_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return V.vw_province_year_summary(open_warehouse(spark, extract_dir))
+    return V.register_view(open_warehouse(spark, extract_dir), "vw_province_year_summary")
 
 
 def vw_hospital_performance_card(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return V.vw_hospital_performance_card(open_warehouse(spark, extract_dir))
+    return V.register_view(open_warehouse(spark, extract_dir), "vw_hospital_performance_card")
 
 
 def vw_procedure_year_detail(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return V.vw_procedure_year_detail(open_warehouse(spark, extract_dir))
+    return V.register_view(open_warehouse(spark, extract_dir), "vw_procedure_year_detail")
 
 
 def vw_urban_rural_equity(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return V.vw_urban_rural_equity(open_warehouse(spark, extract_dir))
+    return V.register_view(open_warehouse(spark, extract_dir), "vw_urban_rural_equity")
 
 
 def register_bi_views(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def table_sizes(spark: SparkSession, extract_dir: str) -> DataFrame:
 def _submission_loader(spark: SparkSession, extract_dir: str) -> SubmissionLoader:
     wh = open_warehouse(spark, extract_dir)
     loader = SubmissionLoader(wh, f"{warehouse_dir(spark, extract_dir)}/stream/submissions")
-    run_to_end(loader, submission_stream(spark, extract_dir, f"{S.WAIT_TIMES}.parquet"))
+    run_to_end(loader, submission_stream(spark, table_path(extract_dir, S.WAIT_TIMES)))
     return loader
 
 
@@ -401,6 +401,6 @@ def submission_monitor_monthly(spark: SparkSession, extract_dir: str) -> DataFra
     """Streams the raw wait extract through the monthly submission monitor."""
     raw = read_extracts(spark, extract_dir)
     monitor = SubmissionMonitor(raw.periods, f"{warehouse_dir(spark, extract_dir)}/stream/monitor")
-    for query in monitor.start(submission_stream(spark, extract_dir, f"{S.WAIT_TIMES}.parquet")):
+    for query in monitor.start(submission_stream(spark, table_path(extract_dir, S.WAIT_TIMES))):
         query.awaitTermination()
     return monitor.result(spark)

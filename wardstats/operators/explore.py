@@ -35,9 +35,10 @@ def national_equity_gap(wh: Warehouse) -> DataFrame:
             F.sum(F.when(is_loc, F.col("p90_n"))).alias(f"{loc}_n"),
         ]
     g = per.groupBy("procedure_name").agg(*sums).where((F.col("Urban_rows") > 0) & (F.col("Rural_rows") > 0))
-    us, un, rs, rn = (F.col(c) for c in ("Urban_s", "Urban_n", "Rural_s", "Rural_n"))
+    # Products of two sums outgrow a long on large warehouses.
+    us, un, rs, rn = (F.col(c).cast("decimal(19,0)") for c in ("Urban_s", "Urban_n", "Rural_s", "Rural_n"))
     # rs / (10 rn) - us / (10 un) as one fraction of integers, converted once.
-    gap = F.when((un > 0) & (rn > 0), (rs * un - us * rn).cast("double") / (rn * un * 10).cast("double"))
+    gap = F.when((un > 0) & (rn > 0), (rs * un - us * rn).cast("double") / ((rn * un).cast("double") * 10))
     return g.select("procedure_name", gap.alias("gap_days")).orderBy(F.col("gap_days").asc_nulls_last())
 
 

@@ -143,11 +143,17 @@ VIEWS = {
 }
 
 
+def register_view(wh: Warehouse, name: str) -> DataFrame:
+    """Creates or replaces one BI view under its name and returns it."""
+    VIEWS[name](wh).createOrReplaceTempView(name)
+    return wh.spark.table(name)
+
+
 def register_bi_views(wh: Warehouse) -> DataFrame:
     """Creates or replaces the four views by name; returns each view's row count (lazily)."""
     spark = wh.spark
     for name in VIEW_NAMES:
-        VIEWS[name](wh).createOrReplaceTempView(name)
+        register_view(wh, name)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         for name in VIEW_NAMES

@@ -14,10 +14,10 @@ result for every later query on the same extracts.
 
 from __future__ import annotations
 
-import hashlib
 import threading
+import time
+import uuid
 from dataclasses import dataclass, field
-from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -259,52 +259,56 @@ def read_warehouse(spark: SparkSession, location: str, row_counts: dict[str, int
     return Warehouse(*tables, dict(row_counts or {}), broadcast_max_rows(spark), location)
 
 
-def _loader_version() -> str:
-    """Changes whenever the schema or the loader changes, so stale loads are never reused."""
-    here = Path(__file__)
-    text = b"".join(p.read_bytes() for p in (here, here.parent.parent / "schema.py"))
-    return hashlib.sha1(text).hexdigest()[:12]
+# Raise this whenever the schema or the loader changes what a load writes, so that older loads aren't reused.
+LOADER_VERSION = 3
 
 
 def warehouse_location(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> str:
+    """The folder that holds all loads of the extract files as they are now."""
     fingerprint = extract_fingerprint(spark, extract_dir, fmt)
-    return f"{shared_dir(spark)}/wardstats/warehouse/{_loader_version()}-{fingerprint}"
+    return f"{shared_dir(spark)}/wardstats/warehouse/{LOADER_VERSION}-{fingerprint}"
 
 
-_OPEN: dict[tuple[str, str, str], Warehouse] = {}
-# One load at a time per process, so concurrent jobs on one session never write the same location twice.
+_OPEN: dict[tuple[str, str], Warehouse] = {}
+# One load at a time per process, so that concurrent jobs on one session don't load the same extract twice.
 _LOADING = threading.Lock()
 
 
+def _load(spark: SparkSession, extract_dir: str, fmt: str, base: str) -> tuple[str, DataFrame]:
+    """Load into a new folder and publish it when it is complete; until then, earlier loads stay current."""
+    location = f"{base}/{uuid.uuid4().hex}"
+    report = load_warehouse(spark, read_extracts(spark, extract_dir, fmt), location)
+    published = spark.createDataFrame([(location, time.time())], "location string, published double")
+    published.coalesce(1).write.mode("append").parquet(f"{base}/published")
+    return location, report
+
+
 def run_load(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> tuple[str, DataFrame]:
     """Loads an extract folder into its warehouse location, replacing any earlier load."""
     with _LOADING:
-        location = warehouse_location(spark, extract_dir, fmt)
-        report = load_warehouse(spark, read_extracts(spark, extract_dir, fmt), location)
-        _OPEN.pop((spark.sparkContext.applicationId, extract_dir, fmt), None)
+        base = warehouse_location(spark, extract_dir, fmt)
+        location, report = _load(spark, extract_dir, fmt, base)
+        _OPEN.pop((spark.sparkContext.applicationId, base), None)
     return location, report
 
 
 def open_warehouse(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> Warehouse:
-    """The loaded warehouse of an extract folder, loading it first if no complete load exists."""
-    key = (spark.sparkContext.applicationId, extract_dir, fmt)
-    if key in _OPEN:
-        return _OPEN[key]
+    """The loaded warehouse of an extract folder, loading it first if no complete load of its present files exists."""
+    base = warehouse_location(spark, extract_dir, fmt)
+    key = (spark.sparkContext.applicationId, base)
     with _LOADING:
         if key not in _OPEN:
-            _OPEN[key] = _open_or_load(spark, extract_dir, fmt)
-    return _OPEN[key]
+            _OPEN[key] = _open_or_load(spark, extract_dir, fmt, base)
+        return _OPEN[key]
 
 
-def _open_or_load(spark: SparkSession, extract_dir: str, fmt: str) -> Warehouse:
-    location = warehouse_location(spark, extract_dir, fmt)
+def _open_or_load(spark: SparkSession, extract_dir: str, fmt: str, base: str) -> Warehouse:
     try:
+        location = spark.read.parquet(f"{base}/published").orderBy(F.col("published").desc()).first()["location"]
         report = spark.read.parquet(f"{location}/load_report")
-        rows = {r["table_name"]: r["rows_loaded"] for r in report.collect()}
     except AnalysisException:
-        report = load_warehouse(spark, read_extracts(spark, extract_dir, fmt), location)
-        rows = {r["table_name"]: r["rows_loaded"] for r in report.collect()}
-    return read_warehouse(spark, location, rows)
+        location, report = _load(spark, extract_dir, fmt, base)
+    return read_warehouse(spark, location, {r["table_name"]: r["rows_loaded"] for r in report.collect()})
 
 
 def warehouse_dir(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> str:

@@ -49,13 +49,16 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
-def submission_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Wait-time submission files under ``folder`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(WAIT_SCHEMA).option("pathGlobFilter", pattern)
+def submission_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Wait-time submissions as a stream; ``path`` is a Parquet file or a folder of them that may grow.
+
+    Only names that end in ``.parquet`` are read, so files can arrive under another name first.
+    """
+    reader = spark.readStream.schema(WAIT_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*WAIT_COLUMNS)
+    # A stream reads single files only through a pattern.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]").select(*WAIT_COLUMNS)
 
 
 def _native(v):
