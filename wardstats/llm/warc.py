@@ -220,5 +220,5 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
         yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     columns = [column.split()[0] for column in RECORD.split(", ")]
-    # An archive is one task's work: spread them evenly.
-    return archives.select("path").repartition("path").mapInPandas(read, RECORD)
+    # Each archive is one task's work; a fixed number of partitions isn't merged, however short the list of paths.
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, RECORD)
