@@ -15,7 +15,7 @@ from wardstats.llm.mixing import mix_sources
 from wardstats.llm.near_duplicates import near_duplicate_groups
 from wardstats.llm.sharding import shard_rows
 from wardstats.llm.token_counts import add_token_counts, read_pieces
-from wardstats.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from wardstats.llm.toxicity import MAX_LABELLED, ToxicityModel, fit_toxicity, score_toxicity
 
 TOXIC_FROM = 0.7
 SHARDS = 24
@@ -28,8 +28,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    """A model from the labels that aren't held out; of very many, about ``MAX_LABELLED`` are chosen by hash.
+
+    The chosen labels are few enough to be sent to the documents, whose texts are then never shuffled.
+    """
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    share = MAX_LABELLED / max(MAX_LABELLED, known.count())
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def text_bytes(text: str = "text") -> Column:
