@@ -8,18 +8,24 @@ points for schedulers and notebooks; the analyses themselves live in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats import schema as S
+from wardstats.operators import access
 from wardstats.operators import analyses as A
 from wardstats.operators import approx as AP
 from wardstats.operators import dashboard as D
 from wardstats.operators import explore as E
+from wardstats.operators import hospitals as H
 from wardstats.operators import quality as Q
 from wardstats.operators import quantiles as QT
+from wardstats.operators import reporting as R
 from wardstats.operators import views as V
+from wardstats.plans import deliveries, repair
 from wardstats.plans import layout as L
-from wardstats.plans.catalog import publish_tables
+from wardstats.plans.catalog import data_dictionary, publish_tables
 from wardstats.plans.load import open_warehouse, run_load, warehouse_dir
 from wardstats.sources.extracts import read_extracts, table_path
 from wardstats.streaming.submissions import SubmissionLoader, SubmissionMonitor, run_to_end, submission_stream
@@ -339,6 +345,58 @@ def approx_reporting_hospitals(spark: SparkSession, extract_dir: str) -> DataFra
     return AP.approx_reporting_hospitals(open_warehouse(spark, extract_dir))
 
 
+# ---------------------------------------------------------------------------
+# Fair comparisons, forecasts, access and completeness
+# ---------------------------------------------------------------------------
+
+
+def case_mix_adjusted_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return H.case_mix_adjusted_waits(open_warehouse(spark, extract_dir))
+
+
+def forecast_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return H.forecast_waits(open_warehouse(spark, extract_dir))
+
+
+def hospital_year_mart(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return H.write_hospital_year_mart(wh, f"{wh.location}/marts/hospital_year")
+
+
+def regional_access_report(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return access.regional_access_report(open_warehouse(spark, extract_dir))
+
+
+def reporting_gaps(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return R.reporting_gaps(open_warehouse(spark, extract_dir))
+
+
+def revision_impact(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return R.revision_impact(open_warehouse(spark, extract_dir), read_extracts(spark, extract_dir))
+
+
+# ---------------------------------------------------------------------------
+# Repairs, deliveries and the data dictionary
+# ---------------------------------------------------------------------------
+
+
+def repair_hospitals(spark: SparkSession, extract_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, extract_dir)
+    return repair.repair_hospitals(wh, read_extracts(spark, extract_dir), f"{wh.location}/repaired")
+
+
+def append_yearly_submissions(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Appends the extract's submissions to an empty wait table, one delivery for each year of receipt."""
+    wh = open_warehouse(spark, extract_dir)
+    waits = read_extracts(spark, extract_dir).wait_times
+    return deliveries.append_yearly_submissions(wh, waits, f"{wh.location}/appended/{uuid.uuid4().hex}")
+
+
+def publish_data_dictionary(spark: SparkSession, extract_dir: str) -> DataFrame:
+    publish_tables(spark, open_warehouse(spark, extract_dir).location, analyze=False)
+    return data_dictionary(spark)
+
+
 # ---------------------------------------------------------------------------
 # Layout, subsets, export and statistics
 # ---------------------------------------------------------------------------

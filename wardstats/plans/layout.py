@@ -83,12 +83,13 @@ def export_tables_csv(wh: Warehouse, out_dir: str) -> DataFrame:
             .option("header", True)
             .option("nullValue", "")
             .option("emptyValue", '""')
+            .option("escape", '"')
             # Text is stored untrimmed; the CSV writer would otherwise strip blanks.
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-        written = spark.read.option("header", True).csv(path)
+        written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
         frames.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written"))
     return _union(frames)

@@ -114,6 +114,16 @@ DEFAULTS: dict[str, dict[str, object]] = {
     WAIT_TIMES: {"data_completeness": "Complete"},
 }
 
+# Comments that published tables carry: on the table itself (None) and on its columns.
+COMMENTS: dict[str, dict[str | None, str]] = {
+    WAIT_TIMES: {
+        None: "Primary fact table. One row per hospital-procedure-year combination. "
+              "Modelled after CIHI Wait Times for Priority Procedures dataset.",
+        "p90_wait_days": "90th percentile wait time in days. CIHI benchmark is measured at this percentile.",
+        "pct_within_benchmark": "Percentage of patients who received care within the CIHI benchmark target.",
+    },
+}
+
 # Enumerations of the schema (exact case).
 HOSPITAL_TYPES = ("Teaching", "Community", "Rural", "Specialty")
 LOCATIONS = ("Urban", "Rural")

@@ -65,15 +65,22 @@ def with_defaults(df: DataFrame, name: str) -> DataFrame:
     return df.select(*df.columns, *missing) if missing else df
 
 
+# Stands for an unquoted empty field while reading, so that quoted empty text isn't taken for NULL.
+NO_VALUE = "\x00"
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A header CSV with the table's schema. Whole-number money written as ``12345.0`` still reads.
 
-    Text is read as written (blanks kept); columns the file omits take their defaults.
+    Text is read as written (blanks, doubled quotes and line breaks within quotes kept); an unquoted empty field is
+    NULL. Columns the file omits take their defaults. As text may hold line breaks, a file is read by one task: large
+    extracts should come as folders of files.
     """
     schema = S.SCHEMAS[name]
     as_text = with_defaults(
         spark.read.option("header", True).option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True).option("escape", '"').option("nullValue", NO_VALUE).option("emptyValue", "")
         .csv(path),
         name,
     )
