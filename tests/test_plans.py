@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from wardstats import jobs
 from wardstats.operators import analyses as A
 from wardstats.operators import dashboard as D
 from wardstats.operators import views as V
+from wardstats.plans.layout import write_clustered
 from wardstats.plans.load import open_warehouse
 
 
@@ -44,3 +47,18 @@ def test_period_filter_prunes_partitions(wh):
 
 def test_small_dimensions_are_broadcast(wh):
     assert "BroadcastHashJoin" in _plan(A.hospital_scorecard(wh))
+
+
+def test_clustered_files_hold_ranges_of_hospitals(spark, tmp_path):
+    """A hospital's rows of a period lie in one or two files."""
+    waits = open_warehouse(spark, os.path.join(data_root(), "sf0.01")).wait_times
+    written = write_clustered(waits, str(tmp_path / "waits"))
+    placed = written.select("period_id", "hospital_id", F.input_file_name().alias("file"))
+    files = placed.groupBy("period_id", "hospital_id").agg(F.count_distinct("file").alias("files"))
+    assert files.agg(F.max("files")).first()[0] <= 2
+
+
+@pytest.mark.parametrize("job", [jobs.hospital_scorecard, jobs.record_revisions])
+def test_distinct_counts_do_not_copy_rows(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan

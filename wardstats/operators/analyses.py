@@ -186,8 +186,9 @@ def hospital_scorecard(wh: Warehouse) -> DataFrame:
     per_hosp = R.partial(
         wh, "hospital_id",
         extra=[
-            F.count_distinct("procedure_id").alias("procedures_offered"),
-            F.count_distinct("period_id").alias("years_reporting"),
+            # Both sets are small; two distinct counts would copy every wait row.
+            F.size(F.collect_set("procedure_id")).cast("long").alias("procedures_offered"),
+            F.size(F.collect_set("period_id")).cast("long").alias("years_reporting"),
             *_pct_bands(),
         ],
     )

@@ -89,14 +89,17 @@ def urban_rural_waits(wh: Warehouse) -> DataFrame:
 
 
 def hospital_table(wh: Warehouse, limit: int = 100) -> DataFrame:
-    """Hospitals with mean wait, compliance and patients, including hospitals without wait rows."""
-    per_hosp = R.partial(wh, "hospital_id")
-    if wh.is_small(S.HOSPITALS):
-        per_hosp = F.broadcast(per_hosp)
-    joined = wh.hospitals.select("hospital_id", "hospital_name", "province_name", "urban_rural", "bed_count").join(
-        per_hosp, "hospital_id", "left"
-    )
+    """Hospitals with mean wait, compliance and patients, including hospitals without wait rows.
+
+    The rows to show are chosen first, so that only their hospitals' waits are summed.
+    """
     keys = ["hospital_name", "province_name", "urban_rural", "bed_count"]
+    shown = wh.hospitals.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct().orderBy(*[f"_{k}" for k in keys]).limit(limit)
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    hospitals = wh.hospitals.select("hospital_id", *keys).join(F.broadcast(shown), same, "left_semi")
+    waits = wh.wait_times.join(hospitals.select("hospital_id"), "hospital_id", "left_semi")
+    per_hosp = waits.groupBy("hospital_id").agg(*R.wait_sums())
+    joined = hospitals.join(per_hosp, "hospital_id", "left")
     g = joined.groupBy(*keys).agg(*R.merged_sums())
     return (
         g.select(

@@ -24,6 +24,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A hash of a row's columns that tells NULLs apart, to compare rows of one key without shuffling them whole."""
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+
+
 def table_shapes(extracts: Extracts) -> DataFrame:
     """Row and column count of each raw table."""
     return _union([
@@ -113,7 +118,7 @@ def duplicate_key_counts(extracts: Extracts) -> DataFrame:
         df = extracts.table(name)
         per_key = df.groupBy(key).agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.count_distinct(F.struct(*df.columns)).alias("_versions"),
+            F.count_distinct(content_hash(df)).alias("_versions"),
         )
         frames.append(
             per_key.agg(
@@ -160,7 +165,7 @@ def check_keys(extracts: Extracts) -> DataFrame:
         )
         g = df.groupBy(*cols).agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+            F.count_distinct(content_hash(df)).alias("distinct_rows"),
         ).where(F.col("occurrences") > 1)
         frames.append(g.select(F.lit(key_name).alias("key_name"), text.alias("key_value"), "occurrences",
                                "distinct_rows"))
@@ -193,10 +198,10 @@ MEASURES = ("patient_count", "p50_wait_days", "p90_wait_days", "pct_within_bench
 
 def record_revisions(extracts: Extracts) -> DataFrame:
     """Record ids submitted with differing content, and whether the measures changed."""
-    versions = extracts.wait_times.distinct()
+    submitted = extracts.wait_times
     measures = F.struct(*MEASURES)
-    g = versions.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("versions"),
+    g = submitted.groupBy("record_id").agg(
+        F.count_distinct(content_hash(submitted)).alias("versions"),
         F.min("submitted_at").alias("first_submitted_at"),
         F.max("submitted_at").alias("last_submitted_at"),
         F.min_by(measures, "submitted_at").alias("_first"),
@@ -230,16 +235,15 @@ def fiscal_year_close(fiscal_year: Column) -> Column:
 
 
 def late_flag(submitted_at: Column, fiscal_year: Column, days: int) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", fiscal_year_close(fiscal_year), submitted_at)
-    return micros > F.lit(days * 86_400_000_000)
+    return submitted_at > fiscal_year_close(fiscal_year) + F.make_dt_interval(F.lit(days))
 
 
 def late_submissions(extracts: Extracts, days: int = 365) -> DataFrame:
     """Distinct raw wait rows received more than ``days`` days after their fiscal year closed."""
     periods = F.broadcast(extracts.periods.groupBy("period_id").agg(F.min("fiscal_year").alias("fiscal_year")))
-    rows = extracts.wait_times.distinct().join(periods, "period_id")
-    close = fiscal_year_close(F.col("fiscal_year"))
-    return rows.where(late_flag(F.col("submitted_at"), F.col("fiscal_year"), days)).select(
+    rows = extracts.wait_times.join(periods, "period_id")
+    late = rows.where(late_flag(F.col("submitted_at"), F.col("fiscal_year"), days)).distinct()
+    return late.select(
         "record_id", "hospital_id", "procedure_id", "period_id", "submitted_at",
-        F.timestamp_diff("DAY", close, F.col("submitted_at")).cast("int").alias("days_late"),
+        F.extract(F.lit("DAY"), F.col("submitted_at") - fiscal_year_close(F.col("fiscal_year"))).cast("int").alias("days_late"),
     )

@@ -21,12 +21,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def write_clustered(wait_times: DataFrame, path: str) -> DataFrame:
     """Writes wait rows partitioned by period and clustered by hospital and procedure; returns them read back.
 
-    A filter on ``period_id`` reads only that period's folder, and rows of one
-    hospital and procedure land in one file, sorted together, so Parquet
-    statistics skip the rest. Rewriting replaces the earlier copy.
+    A filter on ``period_id`` reads only that period's folder. Each file there holds a range of hospitals
+    and procedures, so Parquet statistics skip the files of others. Rewriting replaces the earlier copy.
     """
     (
-        wait_times.repartition(F.col(WAIT_PARTITION), *[F.col(c) for c in WAIT_CLUSTER])
+        wait_times.repartitionByRange(WAIT_PARTITION, *WAIT_CLUSTER)
         .sortWithinPartitions(WAIT_PARTITION, *WAIT_CLUSTER)
         .write.mode("overwrite")
         .partitionBy(WAIT_PARTITION)
