@@ -10,8 +10,8 @@ import pytest
 
 from wardstats.llm.chat_format import escape, format_conversations, read_turns, unescape
 from wardstats.llm.decontamination import add_benchmark_matches, drop_contaminated
-from wardstats.llm.license_scan import scan_licenses
-from wardstats.llm.license_texts import PHRASES
+from wardstats.llm.license_scan import LicenseScanner, scan_licenses
+from wardstats.llm.license_texts import NOTICES, PHRASES
 from wardstats.llm.templates import TemplateError, fold, parse, render
 from wardstats.llm.token_counts import PRE_TOKEN, TokenCounts, add_token_counts
 from wardstats.llm.toxicity import best_segments, fit_toxicity, score_toxicity
@@ -104,6 +104,24 @@ def test_license_notices_with_changed_words(spark):
     assert out == {1: ["mit"], 2: ["cc-by-nc"], 3: []}
 
 
+def test_license_notices_after_fragments_of_themselves():
+    scanner = LicenseScanner()
+    for label, notice in [(label, notice) for label, own in NOTICES.items() for notice in own]:
+        parts = notice.split()
+        for start in range(len(parts) - 3):
+            for fillers in (0, 1, 12):
+                text = " ".join([*parts[start : start + 4], *["filler"] * fillers, notice])
+                assert (label, 1.0) in [(s.label, s.covered) for s in scanner.scan(text)[2]], text
+    stray = "Released under the terms of the Mozilla Public License. "
+    assert [s[:3] for s in scanner.scan(stray + NOTICES["mpl-2.0"][0])[2]] == [("mpl-2.0", 9, 25)]
+
+
+def test_license_notices_that_share_words_with_others():
+    notices = {"a": ["one two three four five six seven eight nine ten"], "b": ["one two three four five six other words here"]}
+    found = LicenseScanner(notices, {}).scan("one two three four five six other seven eight nine ten")[2]
+    assert [(s.label, s.covered) for s in found] == [("a", 1.0)]
+
+
 def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     items = [(i, words(15 + 7 * i, 100 + i)) for i in range(8)] + [(8, None), (9, ""), (None, "a b c")]
     long_item = items[7][1].split()

@@ -1,12 +1,14 @@
 """Licence notices in documents, by a suffix automaton of all notices' words.
 
 The automaton accepts every run of words that occurs in any notice. Reading a document through it gives, at
-each word, the longest run ending there that some notice also has. Long runs are then chained into spans
-that cover a notice in its order, so altered or shortened notices are still recognised.
+each word, the longest run ending there that some notice also has, and so the longest one of every notice. Long
+runs are then chained into spans that cover a notice in its order, so altered or shortened notices are still
+recognised. Of all chains the best count, so a notice's own words before it don't hide it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,13 +40,21 @@ class Span(NamedTuple):
     covered: float
 
 
+class Run(NamedTuple):
+    """Consecutive words of a text that a notice also has, as long as the notice allows."""
+
+    position: int  # of its last word
+    length: int
+    ends: list[int]  # words up to each of its ends in the notice
+
+
 class SuffixAutomaton:
     """All runs of words of several texts, with where each run ends in each text that has it."""
 
     def __init__(self, texts: list[list[bytes]]):
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.ends: list[dict[int, int]] = [{}]  # text number: words up to the run's first end there
+        self.ends: list[dict[int, list[int]]] = [{}]  # text number: words up to each of the run's ends there
         reached = []
         for number, words in enumerate(texts):
             state = 0
@@ -53,7 +63,7 @@ class SuffixAutomaton:
                 reached.append((state, number, position))
         for state, number, position in reached:
             while state > 0:
-                self.ends[state].setdefault(number, position)
+                self.ends[state].setdefault(number, []).append(position)
                 state = self.link[state]
 
     def _add(self, length: int, following: dict[bytes, int], link: int) -> int:
@@ -121,55 +131,75 @@ class LicenseScanner:
                 found += ending.get(state, [])
                 state = self.automaton.link[state]
             self.phrases.append(found)
+        # Per state, each notice's longest run that ends any run reaching it: its length and ends.
+        self.inside: list[dict[int, tuple[int, list[int]]]] = []
+        for state in range(len(self.automaton.next)):
+            own: dict[int, tuple[int, list[int]]] = {}
+            while self.automaton.length[state] >= LEAST_RUN:
+                for notice, ends in self.automaton.ends[state].items():
+                    if notice < len(self.labels):
+                        own.setdefault(notice, (self.automaton.length[state], ends))
+                state = self.automaton.link[state]
+            self.inside.append(own)
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[str, int, int]], list[Span]]:
         """The number of words, every place of a phrase, and the spans that cover a notice."""
         words = split_words(text)
-        places, runs, last = [], [], None
-        for match in self.automaton.matches(words):
-            position, length, state = match
+        places: list[tuple[str, int, int]] = []
+        runs: dict[int, list[Run]] = {}
+        going: dict[int, Run] = {}  # each notice's run that ends at the last word read
+        for position, length, state in self.automaton.matches(words):
             for size, label in self.phrases[state]:
                 if size <= length:
                     places.append((label, position - size + 1, position))
+            if length < LEAST_RUN and not going:
+                continue
+            now = {}
+            if length >= LEAST_RUN:
+                now = {n: Run(position, min(length, longest), ends) for n, (longest, ends) in self.inside[state].items()}
             # A run is complete when the next word doesn't lengthen it.
-            if last and (position != last[0] + 1 or length != last[1] + 1) and last[1] >= LEAST_RUN:
-                runs.append(last)
-            last = match
-        if last and last[1] >= LEAST_RUN:
-            runs.append(last)
-        return len(words), places, self._chain(runs)
-
-    def _chain(self, runs: list[tuple[int, int, int]]) -> list[Span]:
-        """Join runs that follow each other both in the text and in a notice; keep those that cover enough of it."""
-        open_spans: dict[int, list[int]] = {}  # notice: first and last word, words covered, notice words passed
-        spans = []
-
-        def close(notice: int) -> None:
-            first, last, covered, _ = open_spans.pop(notice)
-            if covered >= LEAST_COVER * self.lengths[notice]:
-                spans.append(Span(self.labels[notice], first, last, covered / self.lengths[notice]))
-
-        for position, length, state in runs:
-            for notice, end in self.automaton.ends[state].items():
-                if notice >= len(self.labels):
-                    continue
-                span = open_spans.get(notice)
-                if span and (position - length - span[1] > LARGEST_GAP or end <= span[3]):
-                    close(notice)
-                    span = None
-                if span is None:
-                    open_spans[notice] = [position - length + 1, position, length, end]
-                else:
-                    fresh = min(length, end - span[3], position - span[1])
-                    span[1:] = [position, span[2] + fresh, end]
-        for notice in list(open_spans):
-            close(notice)
-        # Of overlapping spans the best covered one tells the licence, and the longest of equally good ones.
+            for notice, run in going.items():
+                if notice not in now or now[notice][:2] != (run.position + 1, run.length + 1):
+                    runs.setdefault(notice, []).append(run)
+            going = now
+        for notice, run in going.items():
+            runs.setdefault(notice, []).append(run)
+        return len(words), places, self._choose([span for notice, own in runs.items() for span in self._chain(notice, own)])
+
+    def _chain(self, notice: int, runs: list[Run]) -> Iterator[tuple[int, Span]]:
+        """Join runs that follow each other both in the text and in the notice; give those that cover enough of it.
+
+        Each run may start a chain or extend any earlier one. Of the chains that end alike and cover equally many
+        words, the shortest in the text is kept. Spans come with their number of covered words.
+        """
+        near: list[tuple[int, int, dict[int, int]]] = []  # last word, notice words passed, first word by words covered
+        for position, length, ends in runs:
+            near = [c for c in near if position - length - c[0] <= LARGEST_GAP]
+            found = []
+            for end in ends:
+                chains = {length: position - length + 1}
+                for last, passed, earlier in near:
+                    if passed < end:
+                        fresh = min(length, end - passed, position - last)
+                        for covered, first in earlier.items():
+                            chains[covered + fresh] = max(first, chains.get(covered + fresh, 0))
+                found.append((position, end, chains))
+                for covered, first in chains.items():
+                    if covered >= LEAST_COVER * self.lengths[notice]:
+                        yield covered, Span(self.labels[notice], first, position, covered / self.lengths[notice])
+            near += found
+
+    @staticmethod
+    def _choose(spans: list[tuple[int, Span]]) -> list[Span]:
+        """Of overlapping spans the best covered one tells the licence, and of equally good ones that of most words."""
         chosen: list[Span] = []
-        for span in sorted(spans, key=lambda s: (-s.covered, s.first_word - s.last_word, s.first_word, s.label)):
-            if all(span.last_word < c.first_word or c.last_word < span.first_word for c in chosen):
-                chosen.append(span)
-        return sorted(chosen, key=lambda s: s.first_word)
+        for _, span in sorted(spans, key=lambda s: (-s[1].covered, -s[0], s[1].first_word, s[1].label)):
+            at = bisect_left(chosen, span.first_word, key=lambda c: c.first_word)
+            if (at == 0 or chosen[at - 1].last_word < span.first_word) and (
+                at == len(chosen) or span.last_word < chosen[at].first_word
+            ):
+                chosen.insert(at, span)
+        return chosen
 
 
 def scan_licenses(
