@@ -116,6 +116,22 @@ def test_license_notices_after_fragments_of_themselves():
     assert [s[:3] for s in scanner.scan(stray + NOTICES["mpl-2.0"][0])[2]] == [("mpl-2.0", 9, 25)]
 
 
+def test_common_licenses_are_told_apart():
+    texts = {
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+               " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "cc0": "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "boost": "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)",
+        "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "lgpl": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
+                " the Free Software Foundation",
+        "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    } | {label: own[0] for label, own in NOTICES.items() if label in ("mit", "gpl", "cc-by", "cc-by-nc", "cc-by-sa")}
+    scanner = LicenseScanner()
+    assert {label: [s.label for s in scanner.scan(text)[2]] for label, text in texts.items()} == {label: [label] for label in texts}
+
+
 def test_license_notices_that_share_words_with_others():
     notices = {"a": ["one two three four five six seven eight nine ten"], "b": ["one two three four five six other words here"]}
     found = LicenseScanner(notices, {}).scan("one two three four five six other seven eight nine ten")[2]

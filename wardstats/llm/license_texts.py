@@ -8,6 +8,10 @@ PHRASES = {
 }
 
 NOTICES = {
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
+        " General Public License as published by the Free Software Foundation",
+    ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in"
         " compliance with the License. You may obtain a copy of the License at",
@@ -18,6 +22,12 @@ NOTICES = {
         " that the following conditions are met",
         "Released under the BSD License.",
     ],
+    "boost": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"
+        " and accompanying documentation covered by this license (the Software) to use, reproduce, display, distribute,"
+        " execute, and transmit the Software",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
@@ -26,15 +36,47 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ],
+    "cc-by-nc-nd": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "cc-by-nc-sa": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "cc-by-nd": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
     "cc-by-sa": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ],
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
+        " this work.",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring"
+        " rights to this software to the public domain worldwide.",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " 2.0 which is available at",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " v1.0 which accompanies this distribution, and is available at",
+    ],
     "gpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU General Public License, version 3.",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation",
+    ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the Software), to deal in the Software without restriction",
@@ -43,4 +85,11 @@ NOTICES = {
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "zlib": [
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be held"
+        " liable for any damages arising from the use of this software.",
+    ],
 }
