@@ -9,7 +9,7 @@ import re
 import pytest
 
 from wardstats.llm.chat_format import escape, format_conversations, read_turns, unescape
-from wardstats.llm.decontamination import add_benchmark_matches, drop_contaminated
+from wardstats.llm.decontamination import Benchmark, WordHashes, add_benchmark_matches, drop_contaminated
 from wardstats.llm.license_scan import LicenseScanner, scan_licenses
 from wardstats.llm.license_texts import NOTICES, PHRASES
 from wardstats.llm.templates import TemplateError, fold, parse, render
@@ -151,6 +151,23 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_cut_benchmark_items_are_found_at_the_edges_of_documents():
+    items = [(i, words(20 + 5 * i, 300 + i)) for i in range(12)]
+    other, texts, expected = words(60, 1).split(), [], []
+    for item, text in items:
+        whole = text.split()
+        cut = (len(whole) - 4) // 5  # as many words as an item may lose
+        for passage in (other + whole[:-cut], whole[cut:] + other, whole[cut:], whole[:-cut], whole[1:-1]):
+            texts.append(passage)
+            expected.append([item])
+        texts += [other + whole[: -cut - 1], whole[cut + 1 :] + other]
+        expected += [[], []]
+    looked_for, encoded = Benchmark(items), [[w.encode() for w in t] for t in texts]
+    together = looked_for.matches(encoded, WordHashes())
+    assert [[m[0] for m in found] for found in together] == expected
+    assert [looked_for.matches([t], WordHashes())[0] for t in encoded] == together
+
+
 def test_conversations_come_back_exactly(spark):
     # Made-up turns that look like the format's own control strings.
     odd = ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "[ROLE]a[/ROLE]", " ends in a space ", "<", "", None, "line\nbreak", "<<s>"]

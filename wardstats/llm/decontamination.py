@@ -1,10 +1,9 @@
-"""Benchmark passages inside documents: SimHash of item-sized windows, blocks, then an exact check.
+"""Benchmark passages inside documents: a lookup of telling shingles, then an exact check.
 
-Each benchmark item gives a core of words from its middle, of one of a few standard lengths. A window
-of that length slides over every word of every document, and its 64-bit SimHash is compared with the
-cores' fingerprints. Two fingerprints within seven bits differ in at most one bit of one of their four
-16-bit blocks, so looking up the blocks finds all windows within the radius. Where a core is found, the
-passage of the whole item's length around it is compared with the item by its word shingles.
+A passage that is similar enough to an item lacks less than a known share of the item's word shingles. So of
+any choice of shingles that outweighs this share, the passage holds at least one. The rarest such shingles of each
+item are looked up at every word of every document; around each place found, all passages of the item's
+length are compared with the item. No passage that the comparison accepts is missed.
 """
 
 from __future__ import annotations
@@ -20,12 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-RADIUS = 7
 SHINGLE = 5
 SIMILARITY = 0.8
 ITEMS_PER_PASS = 20_000
 WORDS_AT_ONCE = 50_000
-LONGEST_CORE = 15_000  # with the words at once, fewer than 16-bit counters can count
 SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 MATCHES = "array<struct<item_id:long,first_word:long,similarity:double>>"
 
@@ -35,14 +32,6 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 
-def core_length(words: int) -> int:
-    """The largest standard length, in steps of about a third, of at most ``words``."""
-    length = 1
-    while (longer := length + max(1, length // 3)) <= words:
-        length = longer
-    return length
-
-
 class WordHashes(dict):
     """64-bit word hashes, remembered up to a fixed number of words."""
 
@@ -53,66 +42,38 @@ class WordHashes(dict):
         return found
 
 
-def vote_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running counts of every bit before each of under 65,536 words, as 64 columns of 16 bits.
+def shingles(words: list[bytes], size: int) -> list[bytes]:
+    return [b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)]
 
-    Four counters share a 64-bit number while they are summed. The columns are the bits in an order of
-    their own, which is the same for items and documents.
-    """
-    lanes = hashes[:, None] >> np.arange(16, dtype=np.uint64) & np.uint64(0x0001000100010001)
-    sums = np.zeros((len(hashes) + 1, 16), np.uint64)
-    np.cumsum(lanes, axis=0, out=sums[1:])
-    return sums.view(np.uint16)
-
-
-def window_fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
-    """The SimHash of every window of ``length`` words."""
-    set_bits = (sums[length:] - sums[:-length]) > length // 2
-    return np.packbits(set_bits, axis=1).view(np.uint64)[:, 0]
-
-
-def shingle_weights(words: list[bytes]) -> Counter:
-    """How often each shingle occurs; a shorter text is one shingle."""
-    n = max(1, len(words) - SHINGLE + 1)
-    return Counter(b" ".join(words[i : i + SHINGLE]) for i in range(n))
-
-
-def weighted_similarity(a: Counter, b: Counter) -> float:
-    """The weighted Jaccard similarity: shared weight over the weight of either."""
-    shared = sum(min(n, b[s]) for s, n in a.items() if s in b)
-    return shared / (sum(a.values()) + sum(b.values()) - shared)
-
-
-class Cores:
-    """Fingerprints of all cores of one length, filed by their blocks."""
-
-    def __init__(self, length: int, fingerprints: np.ndarray, items: np.ndarray):
-        self.length, self.fingerprints, self.items = length, fingerprints, items
-        flips = np.concatenate(([0], 1 << np.arange(16))).astype(np.uint16)
-        self.present, self.keys, self.rows = [], [], []
-        for block in range(4):
-            near = fingerprints.view(np.uint16).reshape(-1, 4)[:, block][:, None] ^ flips
-            order = np.argsort(near, axis=None, kind="stable")
-            self.keys.append(near.ravel()[order])
-            self.rows.append(order // len(flips))
-            here = np.zeros(1 << 16, bool)
-            here[self.keys[-1]] = True
-            self.present.append(here)
-
-    def find(self, windows: np.ndarray) -> set[tuple[int, int]]:
-        """``(window, item row)`` of all fingerprints within the radius."""
-        found: set[tuple[int, int]] = set()
-        blocks = windows.view(np.uint16).reshape(-1, 4)
-        for block in range(4):
-            at = np.flatnonzero(self.present[block][blocks[:, block]])
-            values = blocks[at, block]
-            lo, hi = (np.searchsorted(self.keys[block], values, side) for side in ("left", "right"))
-            window = np.repeat(at, hi - lo)
-            entry = np.arange(len(window)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + np.repeat(lo, hi - lo)
-            row = self.rows[block][entry]
-            close = np.bitwise_count(windows[window] ^ self.fingerprints[row]) <= RADIUS
-            found.update(zip(window[close].tolist(), self.items[row[close]].tolist()))
-        return found
+
+def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive words, from the words' hashes."""
+    count = max(0, len(hashes) - size + 1)
+    found = np.zeros(count, np.uint64)
+    for at in range(size):
+        found *= np.uint64(0x9E3779B97F4A7C15)
+        found += hashes[at : at + count]
+    return found ^ found >> np.uint64(32)
+
+
+class Telling:
+    """The chosen shingles of all items with shingles of one size, by their hashes."""
+
+    def __init__(self, size: int, hashes: np.ndarray, items: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.size, self.hashes, self.items = size, hashes[order], items[order]
+        self.mask = np.uint64((1 << max(16, len(hashes).bit_length() + 4)) - 1)
+        self.present = np.zeros(int(self.mask) + 1, bool)
+        self.present[hashes & self.mask] = True
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of chosen shingles among hashed words, in order, and the item rows they tell of."""
+        here = shingle_hashes(words, self.size)
+        at = np.flatnonzero(self.present[here & self.mask])
+        lo, hi = (np.searchsorted(self.hashes, here[at], side) for side in ("left", "right"))
+        count = hi - lo
+        entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(lo, count)
+        return np.repeat(at, count), self.items[entry]
 
 
 class Benchmark:
@@ -122,41 +83,71 @@ class Benchmark:
         worded = [(item, words) for item, text in items if (words := split_words(text))]
         self.ids = [item for item, _ in worded]
         self.lengths = [len(words) for _, words in worded]
-        self.shingles = [shingle_weights(words) for _, words in worded]
-        hashes, by_length = WordHashes(), {}
-        self.starts = []
-        for row, (_, words) in enumerate(worded):
-            length = min(core_length(len(words)), LONGEST_CORE)
-            self.starts.append((len(words) - length) // 2)
-            core = words[self.starts[-1] :][:length]
-            sums = vote_sums(np.fromiter((hashes[w] for w in core), np.uint64, length))
-            by_length.setdefault(length, []).append((window_fingerprints(sums, length)[0], row))
-        self.cores = [
-            Cores(length, np.array([f for f, _ in found], np.uint64), np.array([row for _, row in found]))
-            for length, found in sorted(by_length.items())
+        # An item of few words is one shingle.
+        self.sizes = [min(SHINGLE, length) for length in self.lengths]
+        self.shingles = [Counter(shingles(words, size)) for (_, words), size in zip(worded, self.sizes)]
+        spread = Counter(chain.from_iterable(self.shingles))
+        hashes, by_size = WordHashes(), {}
+        for row, own in enumerate(self.shingles):
+            total, weight = own.total(), 0
+            for shingle in sorted(own, key=lambda s: (spread[s], s)):
+                words = np.array([hashes[w] for w in shingle.split(b" ")], np.uint64)
+                by_size.setdefault(self.sizes[row], []).append((shingle_hashes(words, len(words))[0], row))
+                weight += own[shingle]
+                # Without all of these, too few are left for the similarity, even if nothing else is in the passage.
+                if (total - weight) / total < SIMILARITY:
+                    break
+        self.telling = [
+            Telling(size, np.array([h for h, _ in found], np.uint64), np.array([row for _, row in found]))
+            for size, found in sorted(by_size.items())
         ]
 
+    def best_passage(self, row: int, words: list[bytes], begin: int, end: int) -> tuple[float, int]:
+        """The highest similarity of passages that start from ``begin`` to ``end``, and minus the first such start.
+
+        A start before the text stands for a passage that the text's start cuts, as its end may cut others.
+        """
+        own, length, size = self.shingles[row], self.lengths[row], self.sizes[row]
+        total, entered = own.total(), max(0, begin)
+        near = shingles(words[entered : end + length], size)
+        held, shared, best, offset = Counter(), 0, (0.0, 0), entered
+        for first in range(begin, end + 1):
+            if first > offset:
+                gone = near[first - 1 - offset]
+                shared -= held[gone] <= own[gone]
+                held[gone] -= 1
+            last = min(len(words), first + length) - size
+            while entered <= last:
+                new = near[entered - offset]
+                held[new] += 1
+                shared += held[new] <= own[new]
+                entered += 1
+            start = max(0, first)
+            best = max(best, (shared / (total + last - start + 1 - shared), -start))
+        return best
+
     def matches(self, texts: list[list[bytes]], hashes: WordHashes) -> list[list[tuple[int, int, float]]]:
         """Per text, its best passage for every item found: item id, first word and similarity."""
-        best: list[dict[int, tuple[int, int, float]]] = [{} for _ in texts]
+        best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
         ends = np.cumsum([len(t) for t in texts])
         flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), np.uint64, ends[-1] if len(ends) else 0)
-        longest = max((c.length for c in self.cores), default=1)
-        for begin in range(0, len(flat), WORDS_AT_ONCE):
-            sums = vote_sums(flat[begin : begin + WORDS_AT_ONCE + longest - 1])
-            for core in self.cores:
-                if len(sums) <= core.length:
-                    continue
-                for window, row in core.find(window_fingerprints(sums, core.length)):
-                    at = begin + window
-                    text = int(np.searchsorted(ends, at, side="right"))
-                    words = texts[text]
-                    first = max(0, at - int(ends[text]) + len(words) - self.starts[row])
-                    passage = words[first : first + self.lengths[row]]
-                    alike = weighted_similarity(self.shingles[row], shingle_weights(passage))
-                    if alike >= SIMILARITY and alike > best[text].get(row, (0, 0, 0.0))[2]:
-                        best[text][row] = (self.ids[row], first, alike)
-        return [sorted(found.values()) for found in best]
+        for telling in self.telling:
+            at, rows = telling.find(flat)
+            inside = np.searchsorted(ends, at, side="right")
+            whole = at + telling.size <= ends[inside]
+            starts: dict[tuple[int, int], list[list[int]]] = {}  # text and item: ranges of passages' starts
+            for place, text, row in zip(at[whole].tolist(), inside[whole].tolist(), rows[whole].tolist()):
+                place -= int(ends[text]) - len(texts[text])
+                begin, ranges = place + telling.size - self.lengths[row], starts.setdefault((text, row), [])
+                if ranges and begin <= ranges[-1][1] + 1:
+                    ranges[-1][1] = place
+                else:
+                    ranges.append([begin, place])
+            for (text, row), ranges in starts.items():
+                found = max(self.best_passage(row, texts[text], *r) for r in ranges)
+                if found[0] >= SIMILARITY:
+                    best[text][row] = found
+        return [sorted((self.ids[row], -start, alike) for row, (alike, start) in found.items()) for found in best]
 
 
 def _finder(shared: Broadcast):
@@ -183,8 +174,9 @@ def _finder(shared: Broadcast):
 def add_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``matches``: ``item_id``, ``first_word`` (from 0) and ``similarity`` of each item found.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item is found where a passage of its length has a weighted
-    similarity of at least 0.8 with it, on shingles of five words. Null and empty texts on either side match
+    ``benchmark`` has ``item_id`` and ``text``. An item is found wherever a passage of its length, or what the
+    document's start or end leaves of one, has a weighted Jaccard similarity of at least 0.8 with it, on shingles
+    of five words. Null and empty texts on either side match
     nothing. Items are sent to the executors in passes of ``ITEMS_PER_PASS``; documents are never shuffled.
     An existing column ``matches`` is replaced.
     """
