@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -151,6 +152,14 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def edited(parts: list[str], edits: int, rng: random.Random) -> list[str]:
+    parts = list(parts)
+    for _ in range(edits):
+        at = rng.randrange(len(parts))
+        parts[at : at + rng.randrange(2)] = ["changed"] * rng.randrange(2)
+    return parts
+
+
 def test_cut_benchmark_items_are_found_at_the_edges_of_documents():
     items = [(i, words(20 + 5 * i, 300 + i)) for i in range(12)]
     other, texts, expected = words(60, 1).split(), [], []
@@ -168,6 +177,25 @@ def test_cut_benchmark_items_are_found_at_the_edges_of_documents():
     assert [looked_for.matches([t], WordHashes())[0] for t in encoded] == together
 
 
+def test_benchmark_matches_equal_a_comparison_with_every_passage():
+    def brute(item: list[str], text: list[str]) -> tuple[float, int]:
+        size = min(5, len(item))
+        grams = lambda part: Counter(tuple(part[i : i + size]) for i in range(len(part) - size + 1))
+        passages = [(max(0, at), grams(text[max(0, at) : at + len(item)])) for at in range(1 - len(item), len(text))]
+        own = grams(item)
+        return max(((own & p).total() / (own | p).total(), -at) for at, p in passages)
+
+    rng = random.Random(6)
+    items = [[rng.choice("abcdefgh" if i % 3 else "ab") for _ in range(rng.randrange(1, 70))] for i in range(24)]
+    items += [words(n, n).split() for n in (30, 60, 200)]
+    looked_for = Benchmark([(i, " ".join(item)) for i, item in enumerate(items)])
+    texts = [rng.choice([[], ["x"] * 9]) + edited(item, rng.randrange(4), rng) + rng.choice([[], ["y"] * 9]) for item in items]
+    found = looked_for.matches([[w.encode() for w in t] for t in texts], WordHashes())
+    for text, matches in zip(texts, found):
+        best = [(i, *brute(item, text)) for i, item in enumerate(items)]
+        assert matches == [(i, -at, alike) for i, alike, at in best if alike >= 0.8]
+
+
 def test_conversations_come_back_exactly(spark):
     # Made-up turns that look like the format's own control strings.
     odd = ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "[ROLE]a[/ROLE]", " ends in a space ", "<", "", None, "line\nbreak", "<<s>"]
