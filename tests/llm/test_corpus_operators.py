@@ -108,6 +108,12 @@ def test_sources_reach_their_weights(spark):
     assert {r.rate for r in source_rates(blank).collect()} == {1.0}
 
 
+def test_documents_of_sources_without_text_stay_once(spark):
+    rows = [(i, ["t", None, ""][i % 3], ["full", None, "blank"][i % 3], "", "", "") for i in range(300)]
+    mixed = mix_sources(spark.createDataFrame(rows, DOC)).where("source is null or source = 'blank'")
+    assert sorted((r.doc_id, r.copy) for r in mixed.collect()) == [(i, 1) for i in range(300) if i % 3]
+
+
 def test_shards_are_even_and_gapless_with_a_hot_group(spark):
     rng = random.Random(5)
     rows = [(i, "copy" if i % 3 == 0 else text(rng.randrange(30), i), None, "", "", "old") for i in range(3_000)] + [(None, None, None, "", "", "")]

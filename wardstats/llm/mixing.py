@@ -57,12 +57,17 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with every row repeated by its draw, in random order, and ``copy`` counting from 1.
 
     ``rates`` has one row per source with ``source`` and ``rate``. Equal rows draw alike; a row with a
-    null text or key draws like any other. An existing column ``copy`` is replaced.
+    null text or key draws like any other. Where ``rates`` also has ``bytes``, the rows of sources with
+    zero bytes come exactly once, without a draw. An existing column ``copy`` is replaced.
     """
+    once = F.col("bytes") == 0 if "bytes" in rates.columns else F.lit(False)
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int")
     tables = cut_lineage(
         rates.withColumn("_draws", draws).select(
-            F.col("source").alias("_source"), "_draws", poisson_table(F.col("rate") / F.col("_draws")).alias("_cdf")
+            F.col("source").alias("_source"),
+            F.when(once, 1).otherwise(F.col("_draws")).alias("_draws"),
+            # Every draw is at least zero, so this table always gives one copy.
+            F.when(once, F.array(F.lit(0.0))).otherwise(poisson_table(F.col("rate") / F.col("_draws"))).alias("_cdf"),
         )
     )
     if tables.count() <= BROADCAST_SOURCES:
