@@ -81,6 +81,14 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = text(300, 1), text(300, 2), text(300, 3)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (4, b), (5, c), (None, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, "s", "x", "y", "z") for i, t in rows], DOC)
+    kept = sorted((r.doc_id or 0, r.text) for r in keep_one_per_group(docs).collect())
+    assert kept == sorted([(0, a), (0, a), (1, a), (2, b), (3, c)])
+
+
 def test_a_long_text_is_counted_in_chunks():
     assert shingle_fingerprint(text(500, 1), chunk=7) == shingle_fingerprint(text(500, 1))
 

@@ -143,10 +143,19 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group of near duplicates.
+    """Exactly one row of ``docs`` for each group of near duplicates, one with the group's smallest ``doc_id``.
 
-    Rows without a ``doc_id`` can't be grouped and are kept. All columns stay.
+    Rows are grouped by their texts alone, so a repeated ``doc_id`` neither links different texts nor removes
+    them together. Rows without a ``doc_id`` can't be grouped and are kept. All columns stay.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    row = F.struct("doc_id", F.xxhash64("text").alias("_digest"))
+    rows = docs.where("doc_id is not null").select("text", row.alias("_row"))
+    prints = shingle_fingerprints(rows, shingle).groupBy("fingerprint").agg(F.min("_row").alias("_row"))
+    firsts = cut_lineage(prints)
+    components = connected_components(link_fingerprints(firsts, max_bits))
+    grouped = firsts.join(components, firsts["fingerprint"] == components["node"], "left")
+    chosen = grouped.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("_row").alias("_row")).select("_row.*")
+    # Verbatim repeats of a chosen row are still together here.
+    kept = docs.withColumn("_digest", F.xxhash64("text")).join(chosen, ["doc_id", "_digest"])
+    one = kept.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
+    return one.unionByName(docs.where("doc_id is null"))
