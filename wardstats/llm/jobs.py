@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstats.llm.bpe import add_token_ids, decoded, read_vocabulary
 from wardstats.llm.common import read_table
 from wardstats.llm.decontamination import add_benchmark_matches
 from wardstats.llm.license_scan import scan_licenses
 from wardstats.llm.mixing import mix_sources
 from wardstats.llm.near_duplicates import near_duplicate_groups
+from wardstats.llm.phrases import collocations
 from wardstats.llm.sharding import shard_rows
 from wardstats.llm.token_counts import add_token_counts, read_pieces
 from wardstats.llm.toxicity import MAX_LABELLED, ToxicityModel, fit_toxicity, score_toxicity
@@ -104,3 +106,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(docs, SHARDS, F.col("size"), F.col("copies")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and digest of each document's tokens, and the digest of the text that they decode to.
+
+    Tokens follow the word-level vocabulary in ``TOKENIZER_DIR``.
+    """
+    vocabulary = read_vocabulary()
+    docs = add_token_ids(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return docs.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded("token_ids", vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of each language."""
+    return collocations(read_table(spark, folder, "documents").select("lang", "text"))
