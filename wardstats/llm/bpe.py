@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 1_000_000  # chunks whose tokens are kept between texts
-CHARS_AT_ONCE = 4_000_000
+REMEMBERED = 600_000  # chunks whose tokens are kept between texts
+CHARS_AT_ONCE = 1_000_000
 RARE_CONTROLS = regex.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
 WHITE_SPACE = regex.compile(r"\s+")
 
@@ -51,8 +51,8 @@ class PairMerger:
         if any(first.get(side, -1) >= rank for rank, pair in enumerate(self.pairs) for side in pair):
             raise ValueError("a merge comes before one that makes its parts")
 
-    def merge(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The token ids of each word."""
+    def merge(self, words: list[str]) -> list[bytes]:
+        """The token ids of each word, as consecutive 32-bit numbers."""
         vocab, suffix, size, rank_of = self.vocab, self.suffix, self.size, self.ranks.get
         symbols, ends = [-1], []  # -1 parts words and stands for merged symbols; no pair with it has a rank
         for word in words:
@@ -87,21 +87,26 @@ class PairMerger:
                         places[new] = []
                         heappush(active, new)
                     places[new].append(at)
-        return [tuple([s for s in symbols[a:b] if s >= 0]) for a, b in zip([1, *ends], ends)]
+        ids = np.array(symbols, np.int32)
+        kept = np.cumsum(ids >= 0)[np.array([1, *ends]) - 1].tolist()
+        ids = ids[ids >= 0]
+        return [ids[a:b].tobytes() for a, b in zip(kept, kept[1:])]
 
 
 class Encoder:
     """Encodes texts and remembers the token ids of every chunk and word met so far."""
 
     def __init__(self, vocabulary: str):
-        model, tokenizer = json.loads(vocabulary), Tokenizer.from_str(vocabulary)
+        model = json.loads(vocabulary)
+        # The library normalises and splits; its own model isn't needed.
+        tokenizer = Tokenizer.from_str(json.dumps(model | {"model": model["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.special = {t["content"]: (t["id"],) for t in model["added_tokens"]}
+        self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in model["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_texts = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         model = model["model"]
         self.merger = PairMerger(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        self.chunks: dict[str, bytes] = {}
         self.words = dict(self.special)
 
     def split_chunk(self, chunk: str) -> list[str]:
@@ -116,7 +121,7 @@ class Encoder:
         words = list(set(chain.from_iterable(split.values())).difference(self.words))
         self.words.update(zip(words, self.merger.merge(words)))
         ids = self.words.__getitem__
-        self.chunks.update((chunk, tuple(chain.from_iterable(map(ids, own)))) for chunk, own in split.items())
+        self.chunks.update((chunk, b"".join(map(ids, own))) for chunk, own in split.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.chunks) >= REMEMBERED:
@@ -124,7 +129,7 @@ class Encoder:
         split = [WHITE_SPACE.split(text) if RARE_CONTROLS.search(text) else text.split() for text in texts]
         self.learn(set().union(*split).difference(self.chunks))
         ids = self.chunks.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, chunks)), np.int32) for chunks in split]
+        return [np.frombuffer(b"".join(map(ids, chunks)), np.int32) for chunks in split]
 
 
 _encoders: dict[str, Encoder] = {}

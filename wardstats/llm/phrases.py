@@ -34,15 +34,17 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
-@lru_cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers 0 to ``size`` of the polynomial's base and of its inverse, modulo 2^64."""
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        factors = np.full(size + 1, base, np.uint64)
-        factors[0] = 1
-        both.append(np.cumprod(factors, dtype=np.uint64))
-    return both[0], both[1]
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers_to(size: int) -> list[np.ndarray]:
+    """The powers from 0 to ``size`` or more of the polynomial's base and of its inverse, modulo 2^64."""
+    if len(_powers[0]) <= size:
+        for which, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            _powers[which] = np.full(size + size // 8 + 1, base, np.uint64)
+            _powers[which][0] = 1
+            np.cumprod(_powers[which], out=_powers[which])
+    return _powers
 
 
 class Words:
@@ -65,8 +67,11 @@ class Words:
         self.data = np.where(inside[1:-1], data, 32)[kept]
         self.ends = np.cumsum(ends - starts + 1) - 1
         self.starts = self.ends - (ends - starts)
-        power, self.inverse = _powers(1 << max(16, int(len(self.data)).bit_length()))
-        self.prefix = np.concatenate(([np.uint64(0)], np.cumsum(_byte_values()[self.data] * power[: len(self.data)], dtype=np.uint64)))
+        power, self.inverse = _powers_to(len(self.data))
+        self.prefix = np.zeros(len(self.data) + 1, np.uint64)
+        np.take(_byte_values(), self.data, out=self.prefix[1:])
+        self.prefix[1:] *= power[: len(self.data)]
+        np.cumsum(self.prefix, out=self.prefix)
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of all phrases of ``size`` words within a piece, and the phrases' fingerprints."""
@@ -106,9 +111,12 @@ class Words:
             at, keys = at[possible], keys[possible]
         keys = keys >> np.uint64(64 - key_bits) << np.uint64(64 - key_bits)
         while len(at):
-            found, first, group = np.unique(keys, return_index=True, return_inverse=True)
-            other = self.differ(at, at[first][group], size)
-            yield found.view(np.int64), np.bincount(group[~other], minlength=len(found)), at[first]
+            order = np.argsort(keys)
+            at, keys = at[order], keys[order]
+            begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            sizes = np.diff(begins, append=len(keys))
+            other = self.differ(at, np.repeat(at[begins], sizes), size)
+            yield keys[begins].view(np.int64), sizes - np.add.reduceat(other, begins, dtype=np.int64), at[begins]
             at, keys = at[other], keys[other]
 
 
@@ -166,13 +174,14 @@ def frequent_phrases(
     docs.select(
         F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"),
         F.monotonically_increasing_id().alias("row"),
-    ).write.parquet(stored)
-    texts = docs.sparkSession.read.parquet(stored)
+    ).write.parquet(f"{stored}/texts")
+    texts = docs.sparkSession.read.parquet(f"{stored}/texts")
     marks, levels = None, []
     for size in range(1, longest + 1):
         total = F.sum("n").over(Window.partitionBy("lang", "key"))
         found = _places(texts, size, marks, key_bits).withColumn("total", total)
-        frequent = cut_lineage(found.where((F.col("total") >= least) | F.col("key").isNull()).drop("total"))
+        found.where((F.col("total") >= least) | F.col("key").isNull()).drop("total").write.parquet(f"{stored}/places-{size}")
+        frequent = docs.sparkSession.read.parquet(f"{stored}/places-{size}")
         levels.append(frequent.withColumn("size", F.lit(size)))
         if size < longest:
             marks = docs.sparkSession.sparkContext.broadcast(_marks(frequent))
