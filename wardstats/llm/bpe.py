@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 600_000  # chunks whose tokens are kept between texts
+REMEMBERED = 400_000  # chunks whose tokens are kept between texts
 CHARS_AT_ONCE = 1_000_000
 RARE_CONTROLS = regex.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
 WHITE_SPACE = regex.compile(r"\s+")
@@ -187,7 +187,10 @@ def decoded(token_ids: str | Column, vocabulary: str) -> Column:
     tokens |= {t["id"]: t["content"] for t in model["added_tokens"]}
 
     @F.pandas_udf("string")
-    def joined(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda own: None if own is None else " ".join(map(tokens.__getitem__, own.tolist())))
+    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):  # decoded texts are several times as long as their ids
+                some = batch[start : start + 500]
+                yield some.map(lambda own: None if own is None else " ".join(map(tokens.__getitem__, own.tolist())))
 
     return joined(token_ids)

@@ -101,7 +101,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         (text_bytes() + ROW_OVERHEAD).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("copies"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("copies"),
     )
     return shard_rows(docs, SHARDS, F.col("size"), F.col("copies")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wardstats.llm.common import cut_lineage
 from wardstats.session import shared_dir
@@ -26,7 +27,8 @@ CHARS_AT_ONCE = 4_000_000
 MARK_BITS = 27  # marks of frequent fingerprints take 16 MB at most, however many there are
 BLOCK_BITS = 15  # marks are gathered in blocks of 4 KB
 BASE = 0x9E3779B97F4A7C15
-PLACES = "lang string, key long, n long, row long, word long"
+PLACES = "key long, n long, row long, word long"
+ALL_WORDS = -1  # stands for a place where all words are counted
 
 
 @lru_cache(maxsize=1)
@@ -48,9 +50,10 @@ def _powers_to(size: int) -> list[np.ndarray]:
 
 
 class Words:
-    """All words of some texts, with the fingerprints of the phrases that they form."""
+    """All words of some texts in one language, with the fingerprints of the phrases that they form."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], lang: str = ""):
+        self.salt = np.uint64(xxh64_intdigest(lang))
         data = np.frombuffer("\n".join(texts).encode("utf-8", "surrogatepass").lower(), np.uint8)
         kinds = np.zeros(256, np.uint8)
         kinds[list(BLANKS)], kinds[list(BREAKS)] = 1, 2
@@ -77,7 +80,7 @@ class Words:
         """The first words of all phrases of ``size`` words within a piece, and the phrases' fingerprints."""
         at = np.flatnonzero(self.piece[: max(0, len(self.piece) - size + 1)] == self.piece[size - 1 :])
         a, b = self.starts[at], self.ends[at + size - 1]
-        return at, (self.prefix[b] - self.prefix[a]) * self.inverse[a]
+        return at, (self.prefix[b] - self.prefix[a]) * self.inverse[a] ^ self.salt
 
     def differ(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         """Whether the phrases that start at words ``a`` and ``b`` have different bytes."""
@@ -121,7 +124,7 @@ class Words:
 
 
 def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int) -> DataFrame:
-    """Counts of all phrases of ``size`` words by slice of texts, each with a place; a null key counts all words."""
+    """Counts of all phrases of ``size`` words by slice of texts, each with a place."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = None if marks is None else np.frombuffer(marks.value, np.uint8)
@@ -129,11 +132,11 @@ def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int)
             for lang, own in batch.groupby("lang", sort=False):
                 part = own["text"].str.len().cumsum() // CHARS_AT_ONCE
                 for _, texts in own.groupby(part, sort=False):
-                    words, rows = Words(texts["text"].tolist()), texts["row"].to_numpy()
+                    words, rows = Words(texts["text"].tolist(), lang), texts["row"].to_numpy()
                     if size == 1:
-                        yield pd.DataFrame({"lang": [lang], "key": pd.array([None], "Int64"), "n": [len(words.starts)], "row": [-1], "word": [-1]})
+                        yield pd.DataFrame({"key": [0], "n": [len(words.starts)], "row": rows[:1], "word": [ALL_WORDS]})
                     for keys, counts, first in words.counts(size, known, key_bits):
-                        yield pd.DataFrame({"lang": lang, "key": keys, "n": counts, "row": rows[words.text[first]], "word": words.number[first]})
+                        yield pd.DataFrame({"key": keys, "n": counts, "row": rows[words.text[first]], "word": words.number[first]})
 
     return docs.mapInPandas(count, PLACES)
 
@@ -141,7 +144,7 @@ def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int)
 def _marks(frequent: DataFrame) -> bytes:
     """A bit for each frequent fingerprint's first ``MARK_BITS`` bits; this has the same size for all inputs."""
     place = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    blocks = frequent.where("key is not null").groupBy(F.shiftright(place, BLOCK_BITS).alias("block")).agg(
+    blocks = frequent.where(F.col("word") != ALL_WORDS).groupBy(F.shiftright(place, BLOCK_BITS).alias("block")).agg(
         F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))).alias("bits")
     )
     marks = np.zeros((1 << MARK_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
@@ -154,10 +157,13 @@ def _read_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The phrases at the places that frequent fingerprints gave."""
     apart = bytes.maketrans(BREAKS + BLANKS, b" " * len(BREAKS + BLANKS))
     for batch in batches:
-        for lang, text, places in zip(batch["lang"], batch["text"], batch["places"]):
-            words = text.encode("utf-8", "surrogatepass").lower().translate(apart).split()
-            found = [(p["size"], b" ".join(words[p["word"] : p["word"] + p["size"]]).decode("utf-8", "surrogatepass"), p["n"]) for p in places]
-            yield pd.DataFrame(found, columns=["size", "phrase", "n"]).assign(lang=lang)
+        for start in range(0, len(batch), 500):
+            some, phrases = batch[start : start + 500], []
+            for text, firsts, sizes in zip(some["text"], some["word"], some["size"]):
+                words = text.encode("utf-8", "surrogatepass").lower().translate(apart).split()
+                phrases += [b" ".join(words[a : a + size]).decode("utf-8", "surrogatepass") for a, size in zip(firsts.tolist(), sizes.tolist())]
+            lang = some["lang"].repeat(some["size"].str.len())
+            yield pd.DataFrame({"lang": lang.tolist(), "size": np.concatenate([*some["size"]]), "phrase": phrases, "n": np.concatenate([*some["n"]])})
 
 
 def frequent_phrases(
@@ -178,21 +184,20 @@ def frequent_phrases(
     texts = docs.sparkSession.read.parquet(f"{stored}/texts")
     marks, levels = None, []
     for size in range(1, longest + 1):
-        total = F.sum("n").over(Window.partitionBy("lang", "key"))
+        total = F.sum("n").over(Window.partitionBy("key"))
         found = _places(texts, size, marks, key_bits).withColumn("total", total)
-        found.where((F.col("total") >= least) | F.col("key").isNull()).drop("total").write.parquet(f"{stored}/places-{size}")
+        found.where((F.col("total") >= least) | (F.col("word") == ALL_WORDS)).drop("total").write.parquet(f"{stored}/places-{size}")
         frequent = docs.sparkSession.read.parquet(f"{stored}/places-{size}")
         levels.append(frequent.withColumn("size", F.lit(size)))
         if size < longest:
             marks = docs.sparkSession.sparkContext.broadcast(_marks(frequent))
-    places = levels[0].where("key is not null")
-    for level in levels[1:]:
-        places = places.unionByName(level)
+    places = reduce(DataFrame.unionByName, levels).where(F.col("word") != ALL_WORDS)
     by_text = places.groupBy("row").agg(F.collect_list(F.struct("size", "word", "n")).alias("places"))
-    read = texts.join(by_text, "row").select("lang", "text", "places")
+    read = texts.join(by_text, "row").select("lang", "text", "places.size", "places.word", "places.n")
     phrases = read.mapInPandas(_read_phrases, "lang string, size int, phrase string, n long")
     counts = phrases.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return cut_lineage(counts), levels[0].where("key is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = levels[0].where(F.col("word") == ALL_WORDS).join(texts.select("row", "lang"), "row")
+    return cut_lineage(counts), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _part(first: Column, size: Column) -> Column:
