@@ -173,8 +173,8 @@ def frequent_phrases(
 
     Returns ``lang``, ``phrase``, ``size``, ``n`` and ``lang``, ``n``. Words are parted by blanks and tabs after ASCII
     capitals are lowered; no phrase crosses punctuation (``.,;:!?``), a line break or the edge of a text. Occurrences may
-    overlap. A null text is empty, a null language is ``und``. Counts are exact: ``key_bits`` (at least 32) only sets how many
-    bits of a fingerprint are used. Texts are stored once in the shared folder, to be read again for each length.
+    overlap. A null text is empty, a null language is ``und``. Counts are exact: ``key_bits`` only sets how many bits of a
+    fingerprint are used. Texts are stored once in the shared folder, to be read again for each length.
     """
     stored = f"{shared_dir(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     docs.select(
