@@ -37,3 +37,8 @@ def band(value: Column, cuts: list[tuple[float, str]], otherwise: str) -> Column
         cond = value >= cut
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(otherwise)
+
+
+def signed_days(days: Column) -> Column:
+    """A change in whole days with its sign, such as ``+12d`` or ``-3d``; no change is ``+0d``."""
+    return F.when(days.isNotNull(), F.format_string("%+dd", F.round(days).cast("long")))

@@ -22,8 +22,9 @@ from wardstats.operators import hospitals as H
 from wardstats.operators import quality as Q
 from wardstats.operators import quantiles as QT
 from wardstats.operators import reporting as R
+from wardstats.operators import slices
 from wardstats.operators import views as V
-from wardstats.plans import deliveries, repair
+from wardstats.plans import deliveries, lookup, repair
 from wardstats.plans import layout as L
 from wardstats.plans.catalog import data_dictionary, publish_tables
 from wardstats.plans.load import open_warehouse, run_load, warehouse_dir
@@ -375,6 +376,17 @@ def revision_impact(spark: SparkSession, extract_dir: str) -> DataFrame:
     return R.revision_impact(open_warehouse(spark, extract_dir), read_extracts(spark, extract_dir))
 
 
+def wait_change_causes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return R.wait_change_causes(open_warehouse(spark, extract_dir))
+
+
+def wait_percentile_slices(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Summarises the loaded wait rows and answers every slice from the summary."""
+    wh = open_warehouse(spark, extract_dir)
+    slices.add_wait_counts(wh, wh.wait_times, f"{wh.location}/wait_counts", mode="overwrite")
+    return slices.wait_slices(spark, f"{wh.location}/wait_counts")
+
+
 # ---------------------------------------------------------------------------
 # Repairs, deliveries and the data dictionary
 # ---------------------------------------------------------------------------
@@ -407,6 +419,13 @@ def write_clustered_wait_times(spark: SparkSession, extract_dir: str) -> DataFra
     return L.write_clustered(wh.wait_times, f"{warehouse_dir(spark, extract_dir)}/clustered/{S.WAIT_TIMES}")
 
 
+def wait_lookup_table(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Stores the wait table for lookups and reports what a lookup of each value reads."""
+    wh = open_warehouse(spark, extract_dir)
+    lookup.write_lookup_table(wh.wait_times, f"{wh.location}/lookup/{S.WAIT_TIMES}")
+    return lookup.lookup_costs(spark, f"{wh.location}/lookup/{S.WAIT_TIMES}")
+
+
 def subset_covid_waits(spark: SparkSession, extract_dir: str) -> DataFrame:
     wh = open_warehouse(spark, extract_dir)
     return L.subset_covid_waits(wh, f"{warehouse_dir(spark, extract_dir)}/subsets/covid_waits")

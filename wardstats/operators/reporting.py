@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats import schema as S
 from wardstats.functions.exact import exact_mean, tenths
+from wardstats.functions.labels import signed_days
 from wardstats.operators.rollup import with_hospitals, with_periods
 from wardstats.plans.load import Warehouse, passing, with_reason
 from wardstats.sources.extracts import Extracts
@@ -76,3 +77,49 @@ def revision_impact(wh: Warehouse, extracts: Extracts) -> DataFrame:
         mean("pct_loaded").alias("avg_pct_loaded"),
         mean("pct_latest").alias("avg_pct_revised"),
     )
+
+
+def wait_change_causes(wh: Warehouse, first: int = 2019, last: int = 2023) -> DataFrame:
+    """Each province's change in mean wait between two fiscal years, split into its two causes.
+
+    Waits are weighted by patients. ``from_waits`` is what changed waits for the same procedures explain,
+    ``from_mix`` what a changed mix of procedures explains; together they are the whole change. A procedure without
+    patients in one of the years has no share there and keeps the other year's wait.
+    """
+    waits = wh.wait_times.where("p90_wait_days is not null and patient_count > 0")
+    waits = with_periods(waits, wh, "fiscal_year").where(F.col("fiscal_year").isin(first, last))
+    waits = waits.withColumn("days", tenths("p90_wait_days") * F.col("patient_count"))
+    per_hospital = waits.groupBy("hospital_id", "procedure_id").agg(*[
+        F.coalesce(F.sum(F.when(F.col("fiscal_year") == year, F.col(value))), F.lit(0)).alias(f"{value}_{side}")
+        for side, year in (("first", first), ("last", last)) for value in ("patient_count", "days")
+    ])
+    sums = [f"{value}_{side}" for side in ("first", "last") for value in ("patient_count", "days")]
+    procedures = with_hospitals(per_hospital, wh, "province_code").groupBy("province_code", "procedure_id").agg(
+        *[F.sum(c).alias(c) for c in sums])
+    province = Window.partitionBy("province_code")
+    for side in ("first", "last"):
+        patients = F.col(f"patient_count_{side}")
+        procedures = procedures.withColumns({
+            f"all_{side}": F.sum(patients).over(province),
+            f"own_{side}": F.when(patients > 0, F.col(f"days_{side}") / (10 * patients)),
+        })
+    both = procedures.where("all_first > 0 and all_last > 0").select(
+        "province_code", "days_first", "days_last", "all_first", "all_last",
+        F.coalesce("own_first", "own_last").alias("wait_first"), F.coalesce("own_last", "own_first").alias("wait_last"),
+        (F.col("patient_count_first") / F.col("all_first")).alias("share_first"),
+        (F.col("patient_count_last") / F.col("all_last")).alias("share_last"),
+    )
+
+    def explained(changed: str, weight: str) -> Column:
+        change = F.col(f"{changed}_last") - F.col(f"{changed}_first")
+        return F.sum(change * (F.col(f"{weight}_first") + F.col(f"{weight}_last")) / 2)
+
+    return both.groupBy("province_code").agg(
+        (F.sum("days_first") / (10 * F.first("all_first"))).alias("wait_first"),
+        (F.sum("days_last") / (10 * F.first("all_last"))).alias("wait_last"),
+        explained("wait", "share").alias("from_waits"),
+        explained("share", "wait").alias("from_mix"),
+    ).withColumn("change_days", F.col("wait_last") - F.col("wait_first")).select(
+        "province_code", "wait_first", "wait_last", "change_days", "from_waits", "from_mix",
+        signed_days(F.col("change_days")).alias("change_label"),
+    )

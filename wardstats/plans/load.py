@@ -113,8 +113,8 @@ def with_reason(df: DataFrame, table: str, loaded: Warehouse | None = None) -> D
     return df.select(*columns, reason.alias(REASON))
 
 
-def keep_first(df: DataFrame, table: str) -> DataFrame:
-    """One row per primary key: the first by the table's keep order, then by all columns.
+def numbered(df: DataFrame, table: str) -> DataFrame:
+    """Adds ``_rn``, which numbers the rows of each primary key by the table's keep order, then by all columns.
 
     The trailing columns only make the choice deterministic; rows that tie on
     the keep order are verbatim copies in well-formed extracts.
@@ -124,7 +124,12 @@ def keep_first(df: DataFrame, table: str) -> DataFrame:
         c for c in S.SCHEMAS[table].fieldNames() if c not in key and c not in S.KEEP_ORDER.get(table, ())
     ]
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.withColumn("_rn", F.row_number().over(w))
+
+
+def keep_first(df: DataFrame, table: str) -> DataFrame:
+    """One row per primary key: the one that :func:`numbered` puts first."""
+    return numbered(df, table).where(F.col("_rn") == 1).drop("_rn")
 
 
 def insert_ignoring_conflicts(target: DataFrame, batch: DataFrame, table: str) -> DataFrame:
