@@ -36,17 +36,15 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+ROW = 4096
 
 
-def _powers_to(size: int) -> list[np.ndarray]:
-    """The powers from 0 to ``size`` or more of the polynomial's base and of its inverse, modulo 2^64."""
-    if len(_powers[0]) <= size:
-        for which, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            _powers[which] = np.full(size + size // 8 + 1, base, np.uint64)
-            _powers[which][0] = 1
-            np.cumprod(_powers[which], out=_powers[which])
-    return _powers
+@lru_cache
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, modulo 2^64."""
+    factors = np.full(count, base & (1 << 64) - 1, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 class Words:
@@ -67,20 +65,25 @@ class Words:
         # Exactly one blank parts the words from here on, so that equal phrases have equal bytes.
         kept = inside[1:-1].copy()
         kept[ends[ends < len(data)]] = True
-        self.data = np.where(inside[1:-1], data, 32)[kept]
-        self.ends = np.cumsum(ends - starts + 1) - 1
+        self.data = np.concatenate(([np.uint8(32)], np.where(inside[1:-1], data, np.uint8(32))[kept]))
+        self.ends = np.cumsum(ends - starts + 1)
         self.starts = self.ends - (ends - starts)
-        power, self.inverse = _powers_to(len(self.data))
-        self.prefix = np.zeros(len(self.data) + 1, np.uint64)
-        np.take(_byte_values(), self.data, out=self.prefix[1:])
-        self.prefix[1:] *= power[: len(self.data)]
-        np.cumsum(self.prefix, out=self.prefix)
+        # Place i weighs BASE^i. Seen as rows of a table, this is a power for the row times one for the column.
+        rows = -(-len(self.data) // ROW)
+        self.sums = np.zeros(rows * ROW, np.uint64)
+        self.sums[: len(self.data)] = _byte_values()[self.data]
+        table = self.sums.reshape(rows, ROW)
+        table *= _powers(BASE, ROW)
+        table *= _powers(pow(BASE, ROW, 1 << 64), rows)[:, None]
+        np.cumsum(self.sums, out=self.sums)
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of all phrases of ``size`` words within a piece, and the phrases' fingerprints."""
         at = np.flatnonzero(self.piece[: max(0, len(self.piece) - size + 1)] == self.piece[size - 1 :])
         a, b = self.starts[at], self.ends[at + size - 1]
-        return at, (self.prefix[b] - self.prefix[a]) * self.inverse[a] ^ self.salt
+        back = pow(BASE, -1, 1 << 64)  # moves a phrase to the beginning, so that its place doesn't matter
+        shift = _powers(back, ROW)[a % ROW] * _powers(pow(back, ROW, 1 << 64), len(self.sums) // ROW)[a // ROW]
+        return at, (self.sums[b - 1] - self.sums[a - 1]) * shift ^ self.salt
 
     def differ(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         """Whether the phrases that start at words ``a`` and ``b`` have different bytes."""
@@ -137,6 +140,7 @@ def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int)
                         yield pd.DataFrame({"key": [0], "n": [len(words.starts)], "row": rows[:1], "word": [ALL_WORDS]})
                     for keys, counts, first in words.counts(size, known, key_bits):
                         yield pd.DataFrame({"key": keys, "n": counts, "row": rows[words.text[first]], "word": words.number[first]})
+                    del words  # before the next slice takes as much memory
 
     return docs.mapInPandas(count, PLACES)
 
