@@ -124,10 +124,14 @@ class Encoder:
         self.chunks.update((chunk, b"".join(map(ids, own))) for chunk, own in split.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.chunks) >= REMEMBERED:
-            self.chunks, self.words = {}, dict(self.special)
         split = [WHITE_SPACE.split(text) if RARE_CONTROLS.search(text) else text.split() for text in texts]
-        self.learn(set().union(*split).difference(self.chunks))
+        used = set().union(*split)
+        if len(self.chunks) + len(used) > REMEMBERED:
+            # What occurs in these texts will mostly occur again.
+            self.chunks = {chunk: ids for chunk, ids in self.chunks.items() if chunk in used}
+        if len(self.words) > REMEMBERED:
+            self.words = dict(self.special)
+        self.learn(used.difference(self.chunks))
         ids = self.chunks.__getitem__
         return [np.frombuffer(b"".join(map(ids, chunks)), np.int32) for chunks in split]
 
