@@ -133,6 +133,14 @@ def test_common_licenses_are_told_apart():
     assert {label: [s.label for s in scanner.scan(text)[2]] for label, text in texts.items()} == {label: [label] for label in texts}
 
 
+@pytest.mark.parametrize("name", ["Mozilla Public", "Eclipse Public", "Educational Community", "Open Software"])
+def test_other_licenses_are_not_taken_for_apache(name):
+    _, _, spans = LicenseScanner().scan(f"Licensed under the {name} License, Version 2.0.")
+    assert "apache-2.0" not in {s.label for s in spans}
+    _, _, spans = LicenseScanner().scan("Code: licensed under the Apache License, Version 2.0.")
+    assert {s.label for s in spans} == {"apache-2.0"}
+
+
 def test_license_notices_that_share_words_with_others():
     notices = {"a": ["one two three four five six seven eight nine ten"], "b": ["one two three four five six other words here"]}
     found = LicenseScanner(notices, {}).scan("one two three four five six other seven eight nine ten")[2]

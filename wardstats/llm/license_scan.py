@@ -118,6 +118,12 @@ class LicenseScanner:
         short = [(label, split_words(phrase)) for phrase, label in phrases.items()]
         self.labels = [label for label, _ in texts]
         self.lengths = [len(words) for _, words in texts]
+        users: dict[bytes, set[str]] = {}
+        for label, words in texts:
+            for word in words:
+                users.setdefault(word, set()).add(label)
+        # Words, such as a licence's name, that no other licence's notice has; a span without any of them doesn't tell it.
+        self.telling = [{w for w in words if len(users[w]) == 1 and not w.isdigit()} for _, words in texts]
         self.automaton = SuffixAutomaton([words for _, words in texts + short])
         ending: dict[int, list[tuple[int, str]]] = {}
         for label, words in short:
@@ -164,7 +170,13 @@ class LicenseScanner:
             going = now
         for notice, run in going.items():
             runs.setdefault(notice, []).append(run)
-        return len(words), places, self._choose([span for notice, own in runs.items() for span in self._chain(notice, own)])
+        spans = [
+            (covered, span)
+            for notice, own in runs.items()
+            for covered, span in self._chain(notice, own)
+            if not self.telling[notice] or not self.telling[notice].isdisjoint(words[span.first_word : span.last_word + 1])
+        ]
+        return len(words), places, self._choose(spans)
 
     def _chain(self, notice: int, runs: list[Run]) -> Iterator[tuple[int, Span]]:
         """Join runs that follow each other both in the text and in the notice; give those that cover enough of it.
