@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from wardstats.llm import jobs
 from wardstats.llm.components import connected_components
 from wardstats.llm.fingerprints import close_fingerprints, fingerprints
 from wardstats.llm.mixing import mix_sources, poisson_table, replicate, source_rates
@@ -135,6 +136,15 @@ def test_shards_are_even_and_gapless_with_a_hot_group(spark):
     assert shard_rows(docs.limit(0), 7, size, F.xxhash64("text")).count() == 0
 
 
+def test_blank_texts_lie_together_in_shards(spark, tmp_path):
+    rows = [(i, [None, ""][i % 2] if i < 40 else text(400, i), None, "", "", "") for i in range(2_000)]
+    spark.createDataFrame(rows, DOC).write.parquet(f"{tmp_path}/documents.parquet")
+    out = jobs.document_shards(spark, str(tmp_path)).toPandas()
+    blank = out[out["doc_id"] < 40]
+    assert len(out) == 2_000 and (blank["text_crc32"] == 0).all() and (blank["size"] == 8).all()
+    assert blank["shard"].nunique() == 1 and np.ptp(blank["slot"]) == 39
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     pages = [(i, f"http://x/{i}\r\nA: b", (b"" if i % 9 == 0 else b"<p>%d</p>" % (i % 40)) * 50) for i in range(300)] + [(300, None, b"\x28\xb5\x2f\xfd\r\n\r\n")]
     table = spark.createDataFrame(pages, "page long, uri string, payload binary")
