@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wardstats.operators.ranking import order_by, ranked, tiled
+from wardstats.operators.ranking import order_by, ranked, ranked_orders, tile_of
 
 
 def _data(spark, rows=3000):
@@ -29,8 +29,15 @@ def test_ranks_match_windows(spark, partition, descending):
     assert sorted(got.select("id", "_rank", "_dense_rank", "_row_number").collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("few", [True, False])
 @pytest.mark.parametrize("rows", [0, 3, 1001])
-def test_tiles_match_ntile(spark, rows):
+def test_several_orders_match_windows(spark, rows, few):
     df = _data(spark, rows)
-    expected = df.select("id", F.ntile(4).over(Window.orderBy(F.col("v").asc_nulls_last(), "id")))
-    assert sorted(tiled(df, "v", "tile", 4, tiebreak=["id"]).select("id", "tile").collect()) == sorted(expected.collect())
+    up, down = F.col("v").asc_nulls_last(), F.col("v").desc_nulls_first()
+    in_group = Window.partitionBy("grp").orderBy(down)
+    expected = df.select("id", "grp", "v", F.ntile(4).over(Window.orderBy(up, "id")), F.ntile(4).over(Window.orderBy(down, "id")),
+                         F.rank().over(in_group), F.dense_rank().over(in_group))
+    got = ranked_orders(df, "id", {"up": ("v", False, None), "down": ("v", True, None), "group": ("v", True, "grp")}, few)
+    tiles = [tile_of(F.col(f"{c}.row_number"), F.col(f"{c}.count"), 4) for c in ("up", "down")]
+    got = got.select("id", "grp", "v", *tiles, "group.rank", "group.dense_rank")
+    assert sorted(got.collect(), key=lambda r: r[0]) == sorted(expected.collect(), key=lambda r: r[0])

@@ -21,7 +21,7 @@ from wardstats.functions.exact import (
 )
 from wardstats.functions.labels import band, benchmark_status, grade
 from wardstats.operators import rollup as R
-from wardstats.operators.ranking import ranked, tiled
+from wardstats.operators.ranking import ranked_orders, tile_of
 from wardstats.plans.load import Warehouse
 
 
@@ -449,18 +449,15 @@ def hospital_ranks(wh: Warehouse, code: str = "ORT-101") -> DataFrame:
     per_hosp = R.with_hospitals(per_hosp, wh, "hospital_name", "province_code").select(
         "hospital_id", "hospital_name", "province_code", rounded_tenths("s", "n").alias("t")
     )
-    in_prov = ranked(per_hosp, "t", partition=["province_code"], tiebreak=["hospital_id"])
-    in_prov = in_prov.select(
-        "hospital_id", "hospital_name", "province_code", "t",
-        F.col("_rank").alias("rank_in_province"),
-        F.col("_dense_rank").alias("dense_rank_in_province"),
-        F.col("_row_number").alias("row_num_in_province"),
-    )
-    national = ranked(in_prov, "t").withColumnRenamed("_rank", "national_rank")
-    return national.select(
+    orders = {"province": ("t", True, "province_code"), "nation": ("t", True, None)}
+    places = ranked_orders(per_hosp, "hospital_id", orders, few=wh.is_small(S.HOSPITALS))
+    return places.select(
         "hospital_name", "province_code",
         tenths_to_double("t").alias("avg_p90_wait"),
-        "rank_in_province", "dense_rank_in_province", "row_num_in_province", "national_rank",
+        F.col("province.rank").alias("rank_in_province"),
+        F.col("province.dense_rank").alias("dense_rank_in_province"),
+        F.col("province.row_number").alias("row_num_in_province"),
+        F.col("nation.rank").alias("national_rank"),
     ).orderBy("province_code", "row_num_in_province")
 
 
@@ -528,10 +525,13 @@ def quartile_segments(wh: Warehouse, min_rows: int = 20, fix_direction: bool = F
         rounded_tenths("p90_s", "p90_n").alias("a"),
         rounded_tenths("pct_s", "pct_n").alias("b"),
     )
-    tie = ["hospital_id"]
-    q = tiled(per_hosp, "total_patients", "volume_quartile", 4, tiebreak=tie)
-    q = tiled(q, "a", "wait_quartile", 4, tiebreak=tie)
-    q = tiled(q, "b", "performance_quartile", 4, descending=not fix_direction, nulls_first=True, tiebreak=tie)
+    orders = {
+        "volume_quartile": ("total_patients", False, None),
+        "wait_quartile": ("a", False, None),
+        "performance_quartile": ("b", not fix_direction, None),
+    }
+    q = ranked_orders(per_hosp, "hospital_id", orders, few=wh.is_small(S.HOSPITALS)).withColumns({
+        name: tile_of(F.col(f"{name}.row_number"), F.col(f"{name}.count"), 4) for name in orders})
     v, p = F.col("volume_quartile"), F.col("performance_quartile")
     label = (
         F.when((v == 4) & (p == 1), HIGH_PRIORITY).when((v == 4) & (p == 4), MODEL_HOSPITAL).otherwise("Standard")

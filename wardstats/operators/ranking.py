@@ -89,16 +89,42 @@ def tile_of(position: Column, count: Column, tiles: int) -> Column:
     ).otherwise(rem + F.call_function("div", position - big - 1, F.greatest(base, F.lit(1))) + 1).cast("int")
 
 
-def tiled(
-    df: DataFrame,
-    value: str,
-    name: str,
-    tiles: int,
-    *,
-    descending: bool = False,
-    nulls_first: bool = False,
-    tiebreak: list[str] = (),
-) -> DataFrame:
-    """Adds ``name``: the tile (1..tiles) of each row along ``value``, then ``tiebreak``, over the whole input."""
-    numbered = ranked(df, value, descending=descending, nulls_first=nulls_first, tiebreak=tiebreak)
-    return numbered.select(*df.columns, tile_of(F.col("_row_number"), F.col("_count"), tiles).alias(name))
+def _plain_ranks(key: str, value: str, descending: bool, group: str | None) -> Column:
+    groups = Window.partitionBy(*([group] if group else []))
+    along = groups.orderBy(order_by(value, descending, nulls_first=descending))
+    each = groups.orderBy(order_by(value, descending, nulls_first=descending), key)
+    return F.struct(
+        F.rank().over(along).alias("rank"), F.dense_rank().over(along).alias("dense_rank"),
+        F.row_number().over(each).alias("row_number"), F.count(F.lit(1)).over(groups).alias("count"),
+    )
+
+
+def ranked_orders(df: DataFrame, key: str, orders: dict[str, tuple[str, bool, str | None]], few: bool = False) -> DataFrame:
+    """Ranks the rows of ``df`` along several orders at once.
+
+    ``orders`` maps a new column to (whole-number column, descending, text column whose groups are ranked apart or
+    None for one ranking of all rows). Each new column is a struct of ``rank``, ``dense_rank``, ``row_number`` and
+    ``count``. NULL ranks as the largest value; row numbers of ties follow ``key``, which must be unique.
+
+    ``few`` promises rows few enough to broadcast: one task then sorts them all, which gives the same ranks sooner.
+    """
+    if few:
+        return df.select("*", *[_plain_ranks(key, *order).alias(name) for name, order in orders.items()])
+    entries = []
+    for i, (value, descending, group) in enumerate(orders.values()):
+        size = F.coalesce(F.col(value).cast("long"), F.lit(2**62))
+        entries.append(F.struct(
+            F.lit(i).alias("_order"),
+            (F.col(group) if group else F.lit(None)).cast("string").alias("_group"),
+            (-size if descending else size).alias("_value"),
+            # One entry carries the row itself through the ranking.
+            F.when(F.lit(i == 0), F.struct(*df.columns)).alias("_row"),
+        ))
+    melted = df.select(F.col(key).alias("_key"), F.inline(F.array(*entries)))
+    placed = ranked(melted, "_value", partition=["_order", "_group"], descending=False, tiebreak=["_key"])
+    place = F.struct(*[F.col(f"_{c}").alias(c) for c in ("rank", "dense_rank", "row_number", "count")])
+    back = placed.groupBy("_key").agg(
+        F.first("_row", ignorenulls=True).alias("_row"),
+        *[F.max(F.when(F.col("_order") == i, place)).alias(name) for i, name in enumerate(orders)],
+    )
+    return back.select("_row.*", *orders)
