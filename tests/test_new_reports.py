@@ -12,6 +12,7 @@ from wardstats.operators.hospitals import forecast_waits
 from wardstats.operators.reporting import reporting_gaps
 from wardstats.plans.catalog import data_dictionary, publish_tables
 from wardstats.plans.deliveries import WaitTable
+from wardstats.plans.load import insert_ignoring_conflicts
 from wardstats.plans.layout import csv_text
 from wardstats.plans.load import load_warehouse, open_warehouse
 from wardstats.plans.repair import repaired
@@ -89,3 +90,20 @@ def test_a_delivery_offered_again_inserts_nothing(spark, tmp_path):
     assert table.append(delivery, "2020") == (4, 1, 1, 2, 2)
     assert table.append(delivery, "2020") == (4, 1, 3, 0, 2)
     assert {r["record_id"]: float(r["p90_wait_days"]) for r in table.rows().collect()} == {1: 8.0, 2: 10.0}
+
+
+def test_deliveries_meet_stored_rows_without_shuffling_them(spark, tmp_path):
+    dims = warehouse(spark, [hospital(1)], [])
+    table = WaitTable(dims, str(tmp_path), buckets=4)
+    first = spark.createDataFrame([wait(i, 1, 1, 1) for i in range(40)], S.SCHEMAS[S.WAIT_TIMES])
+    assert table.append(first, "first")[3] == 40
+    again = WaitTable(dims, str(tmp_path), buckets=7)  # opened anew: keeps its four buckets
+    more = spark.createDataFrame([wait(i, 1, 1, 1) for i in range(30, 50)], S.SCHEMAS[S.WAIT_TIMES])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = insert_ignoring_conflicts(again.rows(), more, S.WAIT_TIMES)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "SelectedBucketsCount: 4 out of 4" in plan, plan
+        assert again.append(more, "more") == (20, 0, 10, 10, 50)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

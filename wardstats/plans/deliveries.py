@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,27 @@ COUNTS = "rows_read bigint, rows_quarantined bigint, rows_ignored bigint, rows_i
 
 
 class WaitTable:
-    """A stored wait table under ``location``, with a quarantine beside it; ``dims`` holds the loaded dimensions."""
+    """A stored wait table under ``location``, with a quarantine beside it; ``dims`` holds the loaded dimensions.
+
+    Rows are stored in buckets of record ids. Finding out which of a delivery's records are new therefore shuffles
+    the delivery only, never what the table holds. ``buckets`` counts for a new table; give a large one so many that
+    a task can sort the ids of one bucket. A table keeps its number of buckets.
+    """
 
-    def __init__(self, dims: Warehouse, location: str):
+    def __init__(self, dims: Warehouse, location: str, buckets: int = 16):
         self.dims, self.spark = dims, dims.spark
         self.path, self.quarantine = f"{location}/{S.WAIT_TIMES}", f"{location}/quarantine"
-        self.spark.createDataFrame([], S.SCHEMAS[S.WAIT_TIMES]).write.mode("ignore").parquet(self.path)
+        # Written once, so that the table can be opened again from any session.
+        self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("ignore").parquet(f"{location}/layout")
+        stored = self.spark.read.parquet(f"{location}/layout").first()["buckets"]
+        self.name = f"wait_table_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl()}) USING parquet "
+            f"CLUSTERED BY (record_id) INTO {stored} BUCKETS LOCATION '{self.path}'")
+        self.held = self.rows().count()
 
     def rows(self) -> DataFrame:
-        return self.spark.read.schema(S.SCHEMAS[S.WAIT_TIMES]).parquet(self.path)
+        return self.spark.table(self.name)
 
     def append(self, delivery: DataFrame, name: str) -> tuple[int, int, int, int, int]:
         """Insert the valid rows whose record is new and return the delivery's counts, as in ``COUNTS``.
@@ -31,10 +45,10 @@ class WaitTable:
         checked = with_reason(delivery, S.WAIT_TIMES, self.dims)
         rejects = f"{self.quarantine}/delivery={name}"
         failing(checked).write.mode("overwrite").parquet(rejects)
-        held = self.rows().count()
-        insert_ignoring_conflicts(self.rows(), passing(checked), S.WAIT_TIMES).write.mode("append").parquet(self.path)
-        read, rejected, total = delivery.count(), self.spark.read.parquet(rejects).count(), self.rows().count()
-        return read, rejected, read - rejected - (total - held), total - held, total
+        insert_ignoring_conflicts(self.rows(), passing(checked), S.WAIT_TIMES).write.insertInto(self.name)
+        before, self.held = self.held, self.rows().count()
+        read, rejected, inserted = delivery.count(), self.spark.read.parquet(rejects).count(), self.held - before
+        return read, rejected, read - rejected - inserted, inserted, self.held
 
 
 def append_yearly_submissions(dims: Warehouse, submissions: DataFrame, location: str) -> DataFrame:
