@@ -102,29 +102,32 @@ def _as_text(field: T.StructField) -> F.Column:
 
 
 def column_statistics(name: str, df: DataFrame) -> DataFrame:
-    """Row count, NULLs, exact distinct count and extremes (as text) of every column of one table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
+    """Row count, NULLs, exact distinct count and extremes (as text) of every column of one loaded table.
+
+    Each column is read by itself and summed by value before the shuffle, so columns with few values move next to
+    nothing. A primary key's values are distinct and aren't shuffled at all.
+    """
+    per_column = []
+    for field in df.schema.fields:
         c = F.col(field.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).alias(f"_min{i}"),
-            F.max(c).alias(f"_max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, field in enumerate(df.schema.fields):
-        entries.append(F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(f"_n{i}").alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_count"),
-            _as_text(T.StructField(f"_min{i}", field.dataType)).alias("min_value"),
-            _as_text(T.StructField(f"_max{i}", field.dataType)).alias("max_value"),
+        if S.PRIMARY_KEYS[name] == (field.name,):
+            values = df.select(c, F.lit(1).cast("long").alias("_rows"))
+        else:
+            values = df.groupBy(c).agg(F.count(F.lit(1)).alias("_rows"))
+        totals = values.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(c.isNull(), F.col("_rows"))), F.lit(0)).alias("null_count"),
+            F.count(c).alias("distinct_count"),
+            F.min(c).alias("_min"),
+            F.max(c).alias("_max"),
+        )
+        per_column.append(totals.select(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+            "row_count", "null_count", "distinct_count",
+            _as_text(T.StructField("_min", field.dataType)).alias("min_value"),
+            _as_text(T.StructField("_max", field.dataType)).alias("max_value"),
         ))
-    return wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"),
-                       F.inline(F.array(*entries))).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value")
+    return _union(per_column)
 
 
 def table_statistics(wh: Warehouse, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,20 +104,21 @@ def read_extracts(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -
 
 
 def extract_fingerprint(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> str:
-    """A content-free fingerprint of the extract files: paths, sizes and modification times.
+    """A fingerprint of the extract files' paths, sizes and modification times; their contents are not read.
 
-    Computed by a small distributed listing job; the file contents are not read.
+    Extracts that are single files are looked up directly; only folders need a distributed listing.
     """
-    paths = [table_path(extract_dir, name, fmt) for name in S.TABLE_NAMES]
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-    )
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("length").alias("bytes"),
-        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
-    ).first()
-    return f"{row['n']}-{row['bytes']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    facts, folders = [], []
+    for name in S.TABLE_NAMES:
+        path = hadoop.Path(table_path(extract_dir, name, fmt))
+        found = path.getFileSystem(conf).globStatus(path) or []
+        if len(found) == 1 and found[0].isFile():
+            facts.append(f"{found[0].getPath()} {found[0].getLen()} {found[0].getModificationTime()}")
+        else:
+            folders.append(table_path(extract_dir, name, fmt))
+    if folders:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        facts.append(str(files.agg(
+            F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
+    return hashlib.sha256("\n".join(facts).encode()).hexdigest()[:32]
