@@ -71,6 +71,44 @@ def forecast_waits(wh: Warehouse, year: int = 2023) -> DataFrame:
     )
 
 
+def _still_to_come(usual: float | None, seen: float | None) -> float:
+    """Chance that a procedure not reported yet will be, if a share ``usual`` ends up reported and ``seen`` is by now."""
+    usual, seen = 1.0 if usual is None else usual, seen or 0.0
+    return max(0.0, (usual - seen) / (1 - seen)) if seen < 1 else 0.0
+
+
+def flash_estimate(wh: Warehouse, year: int = 2022, cutoff: str = "2023-09-01 00:00:00") -> DataFrame:
+    """Each hospital's patients of ``year``, estimated from what was submitted before ``cutoff``.
+
+    A procedure not reported yet counts with the hospital's usual patients times the chance that its report still
+    comes. That chance is learnt from the year before, apart for procedures that the hospital had reported in the
+    preceding year and for those with a gap. Rows submitted later have no influence.
+    """
+    on_time = wh.wait_times.where(F.col("submitted_at") < F.to_timestamp_ntz(F.lit(cutoff)))
+    known = with_periods(on_time.select("hospital_id", "procedure_id", "period_id", "patient_count"), wh, "fiscal_year")
+    age = F.lit(year) - F.col("fiscal_year")
+    cells = known.where(age >= 0).groupBy("hospital_id", "procedure_id").agg(
+        F.sum(F.when(age == 0, F.col("patient_count"))).alias("known"),
+        ratio(F.sum(F.when(age > 0, F.col("patient_count"))), F.size(F.collect_set(F.when(age > 0, age)))).alias("usual"),
+        *[F.coalesce(F.bool_or(when), F.lit(False)).alias(name) for name, when in
+          (("now", age == 0), ("last", age == 1), ("second_last", age == 2), ("earlier", age > 2))],
+    )
+
+    def share(reported: str, among: str) -> Column:
+        return F.avg(F.when(F.expr(among), F.col(reported).cast("int")))
+
+    rates = cells.agg(
+        share("last", "second_last").alias("steady"), share("last", "earlier and not second_last").alias("back"),
+        share("now", "last").alias("steady_seen"),
+        share("now", "(second_last or earlier) and not last").alias("back_seen"),
+    ).first()
+    chance = F.when(F.col("last"), _still_to_come(rates["steady"], rates["steady_seen"])).otherwise(
+        _still_to_come(rates["back"], rates["back_seen"]))
+    expected = F.coalesce(F.col("known").cast("double"), F.col("usual") * chance, F.lit(0.0))
+    return cells.groupBy("hospital_id").agg(
+        F.coalesce(F.sum("known"), F.lit(0)).alias("known_patients"), F.sum(expected).alias("estimated_patients"))
+
+
 def hospital_years(wh: Warehouse) -> DataFrame:
     """Care, waits, money and staff of every hospital and year that reports waits, finances or both."""
     care = wh.wait_times.groupBy("hospital_id", "period_id").agg(
