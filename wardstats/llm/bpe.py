@@ -116,8 +116,24 @@ class Encoder:
         parts = filter(None, self.special_texts.split(chunk))
         return [word for part in parts for word in ([part] if part in self.special else self.split_chunk(part))]
 
+    def split_chunks(self, chunks: list[str]) -> dict[str, list[str]]:
+        """The words of every chunk; all chunks are split in one call unless one of them needs care."""
+        joined = " ".join(chunks)
+        normal = self.normalize(joined)
+        ends = np.cumsum([len(part) + 1 for part in normal.split(" ")])
+        if len(ends) != len(chunks) or self.special_texts.search(joined):
+            # Some characters become white space when normalised. Halving leaves such chunks by themselves.
+            if len(chunks) < 2:
+                return {chunk: self.split_chunk(chunk) for chunk in chunks}
+            half = len(chunks) // 2
+            return self.split_chunks(chunks[:half]) | self.split_chunks(chunks[half:])
+        found = self.split(normal)
+        words = [word for word, _ in found]
+        cuts = np.searchsorted([start for _, (start, _) in found], [0, *ends]).tolist()
+        return {chunk: words[a:b] for chunk, a, b in zip(chunks, cuts, cuts[1:])}
+
     def learn(self, chunks: set[str]) -> None:
-        split = {chunk: self.split_chunk(chunk) for chunk in chunks}
+        split = self.split_chunks(list(chunks))
         words = list(set(chain.from_iterable(split.values())).difference(self.words))
         self.words.update(zip(words, self.merger.merge(words)))
         ids = self.words.__getitem__
