@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -141,6 +142,30 @@ def test_other_licenses_are_not_taken_for_apache(name):
     assert {s.label for s in spans} == {"apache-2.0"}
 
 
+WHOLE_LICENSES = "/usr/share/common-licenses"  # Debian and its kin keep these texts here
+
+
+@pytest.mark.skipif(not os.path.isdir(WHOLE_LICENSES), reason="the system has no licence texts")
+def test_whole_license_texts_get_their_own_label():
+    expected = {
+        "Apache-2.0": "apache-2.0", "Artistic": "artistic", "BSD": "bsd", "CC0-1.0": "cc0", "GFDL-1.3": "gfdl", "GPL-2": "gpl",
+        "GPL-3": "gpl", "LGPL-2.1": "lgpl", "LGPL-3": "lgpl", "MPL-1.1": "mpl-1.1", "MPL-2.0": "mpl-2.0",
+    }
+    scanner, found = LicenseScanner(), {}
+    for name in set(expected).intersection(os.listdir(WHOLE_LICENSES)):
+        with open(os.path.join(WHOLE_LICENSES, name), encoding="utf-8") as text:
+            found[name] = {s.label for s in scanner.scan(text.read())[2]}
+    assert found == {name: {expected[name]} for name in found}
+
+
+def test_licenses_with_one_opening_are_told_by_their_names():
+    opening = "The contents of this file are subject to the {} (the License); you may not use this file except in compliance" \
+              " with the License. You may obtain a copy of the License at"
+    scanner = LicenseScanner()
+    assert {s.label for s in scanner.scan(opening.format("Mozilla Public License Version 1.1"))[2]} == {"mpl-1.1"}
+    assert not scanner.scan(opening.format("Sample Public License Version 1.1"))[2]  # a made-up name
+
+
 def test_license_notices_that_share_words_with_others():
     notices = {"a": ["one two three four five six seven eight nine ten"], "b": ["one two three four five six other words here"]}
     found = LicenseScanner(notices, {}).scan("one two three four five six other seven eight nine ten")[2]
@@ -148,7 +173,7 @@ def test_license_notices_that_share_words_with_others():
 
 
 def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
-    items = [(i, words(15 + 7 * i, 100 + i)) for i in range(8)] + [(8, None), (9, ""), (None, "a b c")]
+    items = [(i, words(15 + 7 * i, 100 + i)) for i in range(8)] + [(8, None), (9, ""), (None, "a b c"), (10, words(1, 0)), (11, words(4, 9))]
     long_item = items[7][1].split()
     rows = [(i, f"{words(50 * i, i)} {text.upper()}, {words(9, i)}", "x", "y", "z") for i, text in items[:8]]
     rows += [(20, " ".join([*long_item[:30], "changed", *long_item[31:]]), "", "", ""), (21, words(500, 9), "", "", ""),
@@ -187,8 +212,9 @@ def test_cut_benchmark_items_are_found_at_the_edges_of_documents():
 
 def test_benchmark_matches_equal_a_comparison_with_every_passage():
     def brute(item: list[str], text: list[str]) -> tuple[float, int]:
-        size = min(5, len(item))
-        grams = lambda part: Counter(tuple(part[i : i + size]) for i in range(len(part) - size + 1))
+        if len(item) < 5:  # too short to tell an item from chance
+            return 0.0, 0
+        grams = lambda part: Counter(tuple(part[i : i + 5]) for i in range(len(part) - 4))
         passages = [(max(0, at), grams(text[max(0, at) : at + len(item)])) for at in range(1 - len(item), len(text))]
         own = grams(item)
         return max(((own & p).total() / (own | p).total(), -at) for at, p in passages)

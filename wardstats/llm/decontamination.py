@@ -8,6 +8,7 @@ length are compared with the item. No passage that the comparison accepts is mis
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -57,18 +58,18 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 class Telling:
-    """The chosen shingles of all items with shingles of one size, by their hashes."""
+    """The chosen shingles of all items, by their hashes."""
 
-    def __init__(self, size: int, hashes: np.ndarray, items: np.ndarray):
+    def __init__(self, hashes: np.ndarray, items: np.ndarray):
         order = np.argsort(hashes, kind="stable")
-        self.size, self.hashes, self.items = size, hashes[order], items[order]
+        self.hashes, self.items = hashes[order], items[order]
         self.mask = np.uint64((1 << max(16, len(hashes).bit_length() + 4)) - 1)
         self.present = np.zeros(int(self.mask) + 1, bool)
         self.present[hashes & self.mask] = True
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of chosen shingles among hashed words, in order, and the item rows they tell of."""
-        here = shingle_hashes(words, self.size)
+        here = shingle_hashes(words, SHINGLE)
         at = np.flatnonzero(self.present[here & self.mask])
         lo, hi = (np.searchsorted(self.hashes, here[at], side) for side in ("left", "right"))
         count = hi - lo
@@ -77,37 +78,32 @@ class Telling:
 
 
 class Benchmark:
-    """Items ready to be looked for in documents."""
+    """Items ready to be looked for in documents. Those of fewer words than a shingle are left out."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        worded = [(item, words) for item, text in items if (words := split_words(text))]
+        worded = [(item, words) for item, text in items if len(words := split_words(text)) >= SHINGLE]
         self.ids = [item for item, _ in worded]
         self.lengths = [len(words) for _, words in worded]
-        # An item of few words is one shingle.
-        self.sizes = [min(SHINGLE, length) for length in self.lengths]
-        self.shingles = [Counter(shingles(words, size)) for (_, words), size in zip(worded, self.sizes)]
+        self.shingles = [Counter(shingles(words, SHINGLE)) for _, words in worded]
         spread = Counter(chain.from_iterable(self.shingles))
-        hashes, by_size = WordHashes(), {}
+        hashes, found = WordHashes(), []
         for row, own in enumerate(self.shingles):
             total, weight = own.total(), 0
             for shingle in sorted(own, key=lambda s: (spread[s], s)):
                 words = np.array([hashes[w] for w in shingle.split(b" ")], np.uint64)
-                by_size.setdefault(self.sizes[row], []).append((shingle_hashes(words, len(words))[0], row))
+                found.append((shingle_hashes(words, SHINGLE)[0], row))
                 weight += own[shingle]
                 # Without all of these, too few are left for the similarity, even if nothing else is in the passage.
                 if (total - weight) / total < SIMILARITY:
                     break
-        self.telling = [
-            Telling(size, np.array([h for h, _ in found], np.uint64), np.array([row for _, row in found]))
-            for size, found in sorted(by_size.items())
-        ]
+        self.telling = Telling(np.array([h for h, _ in found], np.uint64), np.array([row for _, row in found], np.int64))
 
     def best_passage(self, row: int, words: list[bytes], begin: int, end: int) -> tuple[float, int]:
         """The highest similarity of passages that start from ``begin`` to ``end``, and minus the first such start.
 
         A start before the text stands for a passage that the text's start cuts, as its end may cut others.
         """
-        own, length, size = self.shingles[row], self.lengths[row], self.sizes[row]
+        own, length, size = self.shingles[row], self.lengths[row], SHINGLE
         total, entered = own.total(), max(0, begin)
         near = shingles(words[entered : end + length], size)
         held, shared, best, offset = Counter(), 0, (0.0, 0), entered
@@ -131,31 +127,42 @@ class Benchmark:
         best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
         ends = np.cumsum([len(t) for t in texts])
         flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), np.uint64, ends[-1] if len(ends) else 0)
-        for telling in self.telling:
-            at, rows = telling.find(flat)
-            inside = np.searchsorted(ends, at, side="right")
-            whole = at + telling.size <= ends[inside]
-            starts: dict[tuple[int, int], list[list[int]]] = {}  # text and item: ranges of passages' starts
-            for place, text, row in zip(at[whole].tolist(), inside[whole].tolist(), rows[whole].tolist()):
-                place -= int(ends[text]) - len(texts[text])
-                begin, ranges = place + telling.size - self.lengths[row], starts.setdefault((text, row), [])
-                if ranges and begin <= ranges[-1][1] + 1:
-                    ranges[-1][1] = place
-                else:
-                    ranges.append([begin, place])
-            for (text, row), ranges in starts.items():
-                found = max(self.best_passage(row, texts[text], *r) for r in ranges)
-                if found[0] >= SIMILARITY:
-                    best[text][row] = found
+        at, rows = self.telling.find(flat)
+        inside = np.searchsorted(ends, at, side="right")
+        whole = at + SHINGLE <= ends[inside]
+        starts: dict[tuple[int, int], list[list[int]]] = {}  # text and item: ranges of passages' starts
+        for place, text, row in zip(at[whole].tolist(), inside[whole].tolist(), rows[whole].tolist()):
+            place -= int(ends[text]) - len(texts[text])
+            begin, ranges = place + SHINGLE - self.lengths[row], starts.setdefault((text, row), [])
+            if ranges and begin <= ranges[-1][1] + 1:
+                ranges[-1][1] = place
+            else:
+                ranges.append([begin, place])
+        for (text, row), ranges in starts.items():
+            found = max(self.best_passage(row, texts[text], *r) for r in ranges)
+            if found[0] >= SIMILARITY:
+                best[text][row] = found
         return [sorted((self.ids[row], -start, alike) for row, (alike, start) in found.items()) for found in best]
 
 
+_prepared: dict[str, Benchmark] = {}
+
+
+def _remembered(name: str, items: Broadcast) -> Benchmark:
+    """One worker's prepared items, which outlive its tasks; those of an earlier pass are dropped."""
+    if name not in _prepared:
+        _prepared.clear()
+        _prepared[name] = Benchmark(items.value)
+    return _prepared[name]
+
+
 def _finder(shared: Broadcast):
     """A column function that looks for the items of a broadcast in texts."""
+    name = uuid.uuid4().hex
 
     @F.pandas_udf(MATCHES)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        looked_for, hashes = Benchmark(shared.value), WordHashes()
+        looked_for, hashes = _remembered(name, shared), WordHashes()
         for batch in batches:
             out, texts, size = [], [], 0
             for text in batch:
@@ -176,8 +183,8 @@ def add_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "te
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found wherever a passage of its length, or what the
     document's start or end leaves of one, has a weighted Jaccard similarity of at least 0.8 with it, on shingles
-    of five words. Null and empty texts on either side match
-    nothing. Items are sent to the executors in passes of ``ITEMS_PER_PASS``; documents are never shuffled.
+    of five words. Null and empty texts on either side match nothing, nor do items of fewer than five words: such words
+    stand in many texts by chance. Items are sent to the executors in passes of ``ITEMS_PER_PASS``; documents are never shuffled.
     An existing column ``matches`` is replaced.
     """
     spark = docs.sparkSession

@@ -121,7 +121,7 @@ class LicenseScanner:
         users: dict[bytes, set[str]] = {}
         for label, words in texts:
             for word in words:
-                users.setdefault(word, set()).add(label)
+                users.setdefault(word, set()).add(label.rstrip("-.0123456789"))  # versions of a licence share its name
         # Words, such as a licence's name, that no other licence's notice has; a span without any of them doesn't tell it.
         self.telling = [{w for w in words if len(users[w]) == 1 and not w.isdigit()} for _, words in texts]
         self.automaton = SuffixAutomaton([words for _, words in texts + short])

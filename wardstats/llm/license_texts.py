@@ -17,6 +17,11 @@ NOTICES = {
         " compliance with the License. You may obtain a copy of the License at",
         "Licensed under the Apache License, Version 2.0.",
     ],
+    "artistic": [
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the"
+        " Copyright Holder maintains some semblance of artistic control over the development of the package",
+        "Released under the Artistic License.",
+    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met",
@@ -57,6 +62,12 @@ NOTICES = {
         " this work.",
         "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring"
         " rights to this software to the public domain worldwide.",
+        "the person associating CC0 with a Work (the Affirmer), to the extent that he or she is an owner of Copyright and"
+        " Related Rights in the Work, voluntarily elects to apply CC0 to the Work",
+    ],
+    "cddl": [
+        "The contents of this file are subject to the terms of the Common Development and Distribution License (the"
+        " License). You may not use this file except in compliance with the License.",
     ],
     "epl": [
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
@@ -64,6 +75,10 @@ NOTICES = {
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
         " v1.0 which accompanies this distribution, and is available at",
     ],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+        " Documentation License",
+    ],
     "gpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation",
@@ -76,12 +91,18 @@ NOTICES = {
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
         " General Public License as published by the Free Software Foundation",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the"
+        " GNU General Public License, supplemented by the additional permissions listed below",
     ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the Software), to deal in the Software without restriction",
         "Released under the MIT License.",
     ],
+    "mpl-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use"
+        " this file except in compliance with the License. You may obtain a copy of the License at",
+    ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
