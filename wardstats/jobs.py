@@ -22,7 +22,7 @@ from wardstats.operators import hospitals as H
 from wardstats.operators import quality as Q
 from wardstats.operators import quantiles as QT
 from wardstats.operators import reporting as R
-from wardstats.operators import slices, staffing
+from wardstats.operators import efficiency, peers, slices, staffing
 from wardstats.operators import views as V
 from wardstats.plans import deliveries, lookup, repair
 from wardstats.plans import layout as L
@@ -372,6 +372,14 @@ def staffing_effects(spark: SparkSession, extract_dir: str) -> DataFrame:
     return staffing.staffing_effects(open_warehouse(spark, extract_dir))
 
 
+def efficiency_scores(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return efficiency.efficiency_scores(open_warehouse(spark, extract_dir))
+
+
+def peer_hospitals(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return peers.peer_hospitals(open_warehouse(spark, extract_dir))
+
+
 def regional_access_report(spark: SparkSession, extract_dir: str) -> DataFrame:
     return access.regional_access_report(open_warehouse(spark, extract_dir))
 

@@ -17,18 +17,19 @@ PLACES = ([], ["province_code"], ["province_code", "health_region"])
 def regional_access_report(wh: Warehouse) -> DataFrame:
     """Patients treated within and beyond target per place, year and procedure category, with all subtotals.
 
-    NULL in a key means all. Rows are summed per hospital, year and category first, so that only those sums are
-    repeated for the subtotals.
+    NULL in a key means all. Rows are summed per hospital, year and category first, so that only those sums meet the
+    hospital table and are repeated for the subtotals.
     """
     rated = F.col("pct_within_benchmark").isNotNull()
     beyond = (F.col("patient_count") * (1000 - tenths("pct_within_benchmark"))).cast("decimal(20,0)")
-    per_hospital = wh.wait_times.groupBy("hospital_id", "procedure_id", "period_id").agg(
+    waits = wh.wait_times.select("hospital_id", "procedure_id", "period_id", "patient_count", "pct_within_benchmark")
+    waits = with_procedures(with_periods(waits, wh, F.col("fiscal_year").cast("int").alias("fiscal_year")), wh, "category")
+    per_hospital = waits.groupBy("hospital_id", "fiscal_year", "category").agg(
         F.sum("patient_count").alias("patients"),
         F.sum(F.when(rated, F.col("patient_count"))).alias("rated"),
         F.sum(beyond).alias("beyond"),  # in thousandths of a patient
     )
     placed = with_hospitals(per_hospital, wh, "province_code", "health_region")
-    placed = with_procedures(with_periods(placed, wh, F.col("fiscal_year").cast("int").alias("fiscal_year")), wh, "category")
     keys = ["province_code", "health_region", "fiscal_year", "category"]
     levels = [place + year + kind for place, year, kind in product(PLACES, ([], ["fiscal_year"]), ([], ["category"]))]
     totals = placed.groupingSets([[F.col(c) for c in level] for level in levels], *keys).agg(

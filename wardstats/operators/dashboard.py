@@ -7,6 +7,8 @@ finished result.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def hospital_table(wh: Warehouse, limit: int = 100) -> DataFrame:
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     hospitals = wh.hospitals.select("hospital_id", *keys).join(F.broadcast(shown), same, "left_semi")
     waits = wh.wait_times.join(hospitals.select("hospital_id"), "hospital_id", "left_semi")
-    per_hosp = waits.groupBy("hospital_id").agg(*R.wait_sums())
+    per_hosp = R.partial(replace(wh, wait_times=waits), "hospital_id")
     joined = hospitals.join(per_hosp, "hospital_id", "left")
     g = joined.groupBy(*keys).agg(*R.merged_sums())
     return (
@@ -202,9 +204,13 @@ def equity_heatmap(wh: Warehouse) -> DataFrame:
 
 
 def hospital_search(wh: Warehouse, text: str = "general") -> DataFrame:
-    """Performance cards of hospitals whose name contains ``text``, ignoring case."""
-    cards = vw_hospital_performance_card(wh)
-    return cards.where(F.lower("hospital_name").contains(text.lower())).select(
+    """Performance cards of hospitals whose name contains ``text``, ignoring case.
+
+    The hospitals are chosen first, so that only their waits are summed.
+    """
+    found = replace(wh, hospitals=wh.hospitals.where(F.lower("hospital_name").contains(text.lower())))
+    waits = wh.wait_times.join(found.side(S.HOSPITALS, "hospital_id"), "hospital_id", "left_semi")
+    return vw_hospital_performance_card(replace(found, wait_times=waits)).select(
         "hospital_id", "hospital_name", "province_code", "performance_grade", "total_patients_10yr",
         "avg_p90_wait_days",
     )
@@ -212,7 +218,11 @@ def hospital_search(wh: Warehouse, text: str = "general") -> DataFrame:
 
 def beds_vs_wait(wh: Warehouse) -> DataFrame:
     """Hospital size against mean p90 wait, one row per performance card."""
-    return vw_hospital_performance_card(wh).select("hospital_id", "bed_count", "avg_p90_wait_days", "urban_rural")
+    per_hosp = R.with_hospitals(R.partial(wh, "hospital_id"), wh, "bed_count", "urban_rural")
+    return per_hosp.select(
+        "hospital_id", F.col("bed_count").cast("int").alias("bed_count"),
+        mean_1dp("p90_s", "p90_n").alias("avg_p90_wait_days"), "urban_rural",
+    )
 
 
 def filter_options(wh: Warehouse) -> DataFrame:
@@ -240,17 +250,22 @@ DASHBOARD_DATASETS = {
     "beds_vs_wait": beds_vs_wait,
 }
 
+# Those of them that need each hospital's sums; sums per place, procedure and year suffice for the others.
+HOSPITAL_DATASETS = ("national_kpis", "hospital_table", "beds_vs_wait")
+
 
 def refresh_dashboard_extracts(wh: Warehouse, out_dir: str) -> DataFrame:
     """Writes every dashboard dataset under ``out_dir/<dataset>``, replacing earlier copies.
 
-    Returns one row per dataset with the rows written, counted from the written copies.
+    The wait table is read once, into sums that all datasets share. Returns one row per dataset with the rows written,
+    counted from the written copies.
     """
     spark = wh.spark
+    hospitals, places = R.summed_warehouses(wh, f"{out_dir.rstrip('/')}/wait_sums")
     counts = []
     for name, build in DASHBOARD_DATASETS.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        build(wh).write.mode("overwrite").parquet(path)
+        build(hospitals if name in HOSPITAL_DATASETS else places).write.mode("overwrite").parquet(path)
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
                 F.lit(name).alias("dataset"), "rows_written"

@@ -12,6 +12,8 @@ Every mean is carried as an exact sum of tenths and a count of non-NULL values
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from wardstats.plans.load import Warehouse
 # Sums carried for each group of wait rows.
 SUMS = ("rows", "patients", "p90_s", "p90_n", "pct_s", "pct_n")
 
+# What reports on places tell apart.
+PLACE = ("province_name", "province_code", "urban_rural")
+
 
 def wait_sums() -> list[Column]:
     return [
@@ -34,6 +39,11 @@ def wait_sums() -> list[Column]:
     ]
 
 
+def are_sums(waits: DataFrame) -> bool:
+    """Whether a wait table holds sums of wait rows, as :func:`summed_warehouses` stores them, instead of the rows."""
+    return set(SUMS) <= set(waits.columns)
+
+
 def merged_sums(*extra: str) -> list[Column]:
     """Re-aggregates partial sums (and any ``extra`` additive columns)."""
     return [F.sum(c).alias(c) for c in (*SUMS, *extra)]
@@ -42,7 +52,7 @@ def merged_sums(*extra: str) -> list[Column]:
 def partial(wh: Warehouse, *keys: str, where: Column | None = None, extra: list[Column] = ()) -> DataFrame:
     """Wait rows aggregated by ``keys`` (columns of the wait table)."""
     w = wh.wait_times if where is None else wh.wait_times.where(where)
-    return w.groupBy(*keys).agg(*wait_sums(), *extra)
+    return w.groupBy(*keys).agg(*(merged_sums() if are_sums(w) else wait_sums()), *extra)
 
 
 def _row_sums(extra: dict[str, Column]) -> list[Column]:
@@ -72,6 +82,8 @@ def contributions(wh: Warehouse, *keys: str, rows: DataFrame | None = None,
     """
     w = wh.wait_times if rows is None else rows
     extra = extra or {}
+    if are_sums(w):
+        return w.select(*keys, *SUMS)
     if wh.is_small(S.HOSPITALS):
         return w.select(*keys, *_row_sums(extra))
     return w.groupBy(*keys).agg(*wait_sums(), *[F.sum(e.cast("long")).alias(n) for n, e in extra.items()])
@@ -95,3 +107,24 @@ def procedure_ids(wh: Warehouse, codes: list[str] | tuple[str, ...]) -> DataFram
 
 def period_ids(wh: Warehouse, condition: Column) -> DataFrame:
     return wh.side(S.PERIODS, "period_id", "fiscal_year", "is_covid_period", "is_post_covid").where(condition)
+
+
+def summed_warehouses(wh: Warehouse, path: str) -> tuple[Warehouse, Warehouse]:
+    """Stores sums of the wait rows under ``path`` and returns two warehouses that read these instead of the rows.
+
+    The first has one wait row per hospital, with all its procedures and years in one. The second has one per place,
+    procedure and year; its hospitals are the places, with the columns ``PLACE`` only. Both come from one pass over the
+    wait table, and reports that only need :data:`SUMS` give the same results on them. Earlier sums are replaced.
+    """
+    # A place's id is a hash of its texts; there are only some dozen places.
+    place = F.xxhash64(F.to_json(F.struct(*PLACE))).alias("place_id")
+    waits = wh.wait_times.join(wh.side(S.HOSPITALS, "hospital_id", place), "hospital_id", "left")
+    levels = [[F.col("hospital_id")], [F.col("place_id"), F.col("procedure_id"), F.col("period_id")]]
+    summed = waits.groupingSets(levels, "hospital_id", "place_id", "procedure_id", "period_id").agg(
+        F.grouping("hospital_id").cast("int").alias("of_places"), *wait_sums())
+    summed.write.mode("overwrite").partitionBy("of_places").parquet(f"{path}/sums")
+    wh.hospitals.select(place.alias("hospital_id"), *PLACE).distinct().write.mode("overwrite").parquet(f"{path}/places")
+    sums = wh.spark.read.schema(summed.schema).parquet(f"{path}/sums")
+    hospitals = sums.where("of_places = 0").select("hospital_id", *SUMS)
+    places = sums.where("of_places = 1").select(F.col("place_id").alias("hospital_id"), "procedure_id", "period_id", *SUMS)
+    return replace(wh, wait_times=hospitals), replace(wh, wait_times=places, hospitals=wh.spark.read.parquet(f"{path}/places"))
