@@ -7,7 +7,9 @@ finished result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -252,6 +254,7 @@ DASHBOARD_DATASETS = {
 
 # Those of them that need each hospital's sums; sums per place, procedure and year suffice for the others.
 HOSPITAL_DATASETS = ("national_kpis", "hospital_table", "beds_vs_wait")
+WRITTEN_AT_ONCE = 6
 
 
 def refresh_dashboard_extracts(wh: Warehouse, out_dir: str) -> DataFrame:
@@ -262,16 +265,15 @@ def refresh_dashboard_extracts(wh: Warehouse, out_dir: str) -> DataFrame:
     """
     spark = wh.spark
     hospitals, places = R.summed_warehouses(wh, f"{out_dir.rstrip('/')}/wait_sums")
-    counts = []
-    for name, build in DASHBOARD_DATASETS.items():
+
+    def write(name: str) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{name}"
-        build(hospitals if name in HOSPITAL_DATASETS else places).write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
-                F.lit(name).alias("dataset"), "rows_written"
-            )
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        DASHBOARD_DATASETS[name](hospitals if name in HOSPITAL_DATASETS else places).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).select(F.lit(name).alias("dataset"))
+
+    # The sums are small, so the datasets are written side by side.
+    with ThreadPoolExecutor(WRITTEN_AT_ONCE) as pool:
+        written = reduce(DataFrame.unionByName, pool.map(write, DASHBOARD_DATASETS))
+    names = spark.createDataFrame([(name,) for name in DASHBOARD_DATASETS], "dataset string")
+    counts = written.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows_written"))
+    return names.join(counts, "dataset", "left").select("dataset", F.coalesce("rows_written", F.lit(0)).alias("rows_written"))
