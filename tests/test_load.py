@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from tests.conftest import assert_same_rows, data_root
 from wardstats import schema as S
 from wardstats.plans.layout import export_tables_csv, write_clustered
-from wardstats.plans.load import load_warehouse, read_warehouse
+from wardstats.plans.load import load_warehouse, open_warehouse, read_warehouse
 from wardstats.sources.extracts import read_extracts, read_table
 
 
@@ -49,3 +51,19 @@ def test_load_without_broadcasts_gives_the_same_tables(spark):
     b, s = read_warehouse(spark, broadcast_loc), read_warehouse(spark, shuffle_loc)
     for name in S.TABLE_NAMES:
         assert_same_rows(s.table(name).toPandas(), b.table(name).toPandas())
+
+
+def test_missing_extracts_are_skipped_and_reported(spark):
+    full, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(prefix="wardstats-partial-")
+    with pytest.raises(FileNotFoundError):
+        read_extracts(spark, folder)
+    for name in (S.PERIODS, S.PROCEDURES, S.WAIT_TIMES):
+        os.symlink(os.path.join(full, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    report = {r["table_name"]: r for r in load_warehouse(spark, read_extracts(spark, folder), f"{folder}/loaded").collect()}
+    assert {name for name, r in report.items() if r["rows_read"] is None} == {S.HOSPITALS, S.FINANCIALS}
+    assert report[S.HOSPITALS]["rows_loaded"] == report[S.FINANCIALS]["rows_loaded"] == 0
+    # Waits of unknown hospitals pass while there are no hospitals to check them against.
+    assert report[S.WAIT_TIMES]["rows_loaded"] >= open_warehouse(spark, full).wait_times.count() > 0
+    os.symlink(os.path.join(full, f"{S.HOSPITALS}.parquet"), os.path.join(folder, f"{S.HOSPITALS}.parquet"))
+    later = open_warehouse(spark, folder)
+    assert later.hospitals.count() == open_warehouse(spark, full).hospitals.count() and later.financials.count() == 0

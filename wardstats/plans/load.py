@@ -89,10 +89,12 @@ class Warehouse:
 # ---------------------------------------------------------------------------
 
 
-def with_reason(df: DataFrame, table: str, loaded: Warehouse | None = None) -> DataFrame:
+def with_reason(
+    df: DataFrame, table: str, loaded: Warehouse | None = None, missing: frozenset[str] = frozenset()
+) -> DataFrame:
     """Adds ``reason``: the first row rule or reference the row breaks, NULL when it passes.
 
-    References are checked against the loaded dimension ids of ``loaded``.
+    References are checked against the loaded dimension ids of ``loaded``, except those to ``missing`` dimensions.
     A NULL value never breaks a rule or a reference.
     """
     checks: list[tuple[Column, str]] = [(r.violation(), r.reason) for r in S.rules_for(table)]
@@ -100,6 +102,8 @@ def with_reason(df: DataFrame, table: str, loaded: Warehouse | None = None) -> D
     for ref in S.references_for(table):
         if loaded is None:
             raise ValueError(f"{table} references {ref.dimension}; pass the loaded dimensions")
+        if ref.dimension in missing:
+            continue
         marker = f"_known_{ref.column}"
         id_col = S.PRIMARY_KEYS[ref.dimension][0]
         ids = loaded.side(ref.dimension, F.col(id_col).alias(ref.column), F.lit(True).alias(marker))
@@ -184,7 +188,7 @@ def clean(extracts: Extracts) -> tuple[Warehouse, dict[str, DataFrame]]:
     dims = Warehouse(loaded[S.PERIODS], loaded[S.PROCEDURES], loaded[S.HOSPITALS],
                      extracts.wait_times, extracts.financials)
     for name in S.FACTS:
-        checked = with_reason(extracts.table(name), name, dims)
+        checked = with_reason(extracts.table(name), name, dims, extracts.missing)
         quarantine[name] = failing(checked)
         loaded[name] = keep_first(passing(checked), name)
     wh = Warehouse(*(loaded[n] for n in S.TABLE_NAMES))
@@ -223,7 +227,8 @@ def load_warehouse(spark: SparkSession, extracts: Extracts, location: str) -> Da
     the loaded dimension rows. Each table and its quarantine replace earlier
     contents. The load report is written last and marks a complete load.
     Returns the report: table_name, rows_read, rows_quarantined, rows_skipped,
-    rows_loaded.
+    rows_loaded. A table whose extract is missing is written empty, its rows_read
+    is NULL, and references to it aren't checked.
     """
     limit = broadcast_max_rows(spark)
     counts: dict[str, tuple[int, int, int]] = {}
@@ -234,7 +239,7 @@ def load_warehouse(spark: SparkSession, extracts: Extracts, location: str) -> Da
         if name in S.FACTS:
             dims = Warehouse(loaded[S.PERIODS], loaded[S.PROCEDURES], loaded[S.HOSPITALS],
                              raw, raw, {n: counts[n][2] for n in S.DIMENSIONS}, limit)
-        checked = with_reason(raw, name, dims)
+        checked = with_reason(raw, name, dims, extracts.missing)
         # With hospitals broadcast, checking is a scan and is simply repeated for the
         # second output; when the check had to shuffle, the checked rows are kept on
         # executor disks instead (recomputed from the extract if an executor is lost).
@@ -251,7 +256,7 @@ def load_warehouse(spark: SparkSession, extracts: Extracts, location: str) -> Da
             read_quarantine(spark, location, name).count(),
             loaded[name].count(),
         )
-    rows = [(n, r, q, r - q - k, k) for n, (r, q, k) in counts.items()]
+    rows = [(n, None if n in extracts.missing else r, q, r - q - k, k) for n, (r, q, k) in counts.items()]
     report = spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_quarantined bigint, rows_skipped bigint, rows_loaded bigint"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,22 @@ from pyspark.sql import functions as F
 from wardstats import schema as S
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Extracts:
-    """The raw tables as delivered: typed, but neither validated nor deduplicated."""
+    """The raw tables as delivered: typed, but neither validated nor deduplicated.
+
+    Tables named in ``missing`` weren't delivered and are empty.
+    """
 
     periods: DataFrame
     procedures: DataFrame
     hospitals: DataFrame
     wait_times: DataFrame
     financials: DataFrame
+    missing: frozenset[str] = frozenset()
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -99,8 +107,24 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return as_text.select(*casts)
 
 
+def _files_at(spark: SparkSession, path: str) -> list:
+    """The status of the file or folder at ``path`` in whichever file system holds it; empty if there is none."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return list(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or [])
+
+
 def read_extracts(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> Extracts:
-    return Extracts(*(read_table(spark, extract_dir, name, fmt) for name in S.TABLE_NAMES))
+    """The raw tables of a folder. Those that it lacks are skipped with a warning; a folder without any is an error."""
+    missing = frozenset(name for name in S.TABLE_NAMES if not _files_at(spark, table_path(extract_dir, name, fmt)))
+    if len(missing) == len(S.TABLE_NAMES):
+        raise FileNotFoundError(f"no extracts in {extract_dir}")
+    for name in sorted(missing):
+        log.warning("%s has no extract of %s; the table stays empty", extract_dir, name)
+    tables = (
+        spark.createDataFrame([], S.SCHEMAS[name]) if name in missing else read_table(spark, extract_dir, name, fmt)
+        for name in S.TABLE_NAMES
+    )
+    return Extracts(*tables, missing)
 
 
 def extract_fingerprint(spark: SparkSession, extract_dir: str, fmt: str = "parquet") -> str:
@@ -108,12 +132,12 @@ def extract_fingerprint(spark: SparkSession, extract_dir: str, fmt: str = "parqu
 
     Extracts that are single files are looked up directly; only folders need a distributed listing.
     """
-    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
     facts, folders = [], []
     for name in S.TABLE_NAMES:
-        path = hadoop.Path(table_path(extract_dir, name, fmt))
-        found = path.getFileSystem(conf).globStatus(path) or []
-        if len(found) == 1 and found[0].isFile():
+        found = _files_at(spark, table_path(extract_dir, name, fmt))
+        if not found:
+            facts.append(f"no {name}")
+        elif len(found) == 1 and found[0].isFile():
             facts.append(f"{found[0].getPath()} {found[0].getLen()} {found[0].getModificationTime()}")
         else:
             folders.append(table_path(extract_dir, name, fmt))
