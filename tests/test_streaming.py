@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
 
+from tests.builders import extracts, hospital, wait
 from tests.conftest import assert_same_rows, data_root
 from wardstats import schema as S
 from wardstats.operators.reference_sql import reference_sql
@@ -79,3 +81,20 @@ def test_incremental_load_matches_batch_load(spark):
         query.awaitTermination()
     expected = con.execute(reference_sql("submission_monitor_monthly")).fetchdf()
     assert_same_rows(monitor.result(spark).toPandas(), expected)
+
+
+def _arrive(spark, loader: SubmissionLoader, incoming: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, S.SCHEMAS[S.WAIT_TIMES]).coalesce(1).write.mode("append").parquet(incoming)
+    run_to_end(loader, submission_stream(spark, incoming))
+
+
+def test_batches_are_merged_without_state_per_record(spark, tmp_path):
+    """Made-up submissions: a later batch brings an earlier and a later version of stored records."""
+    early, late = datetime.datetime(2015, 1, 1), datetime.datetime(2019, 1, 1)
+    load_warehouse(spark, extracts(spark, [hospital(1), hospital(2, province="QC")], []), f"{tmp_path}/warehouse")
+    loader = SubmissionLoader(read_warehouse(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/state")
+    _arrive(spark, loader, f"{tmp_path}/in", [wait(1, 1, 1, 2, "10.0"), wait(2, 1, 1, 2, "30.0"), wait(3, 9, 1, 2)])
+    _arrive(spark, loader, f"{tmp_path}/in", [wait(1, 2, 1, 2, "50.0", submitted=early), wait(2, 2, 1, 2, submitted=late)])
+    assert sorted((r.record_id, r.hospital_id) for r in loader.loaded().collect()) == [(1, 2), (2, 1)]
+    assert loader.quarantined().count() == 1
+    assert not os.path.exists(f"{tmp_path}/state/checkpoint/state")

@@ -2,39 +2,36 @@
 
 Submissions arrive as Parquet files in any order and in any batch sizes. Each
 row is checked with the load's wait-row rules against the static loaded
-dimensions. A stateful operator keyed by ``record_id`` keeps the best
-version seen so far (earliest ``submitted_at``); when a better version
-arrives it emits the new version and a retraction of the one it replaces.
-Every micro-batch's output is written to tables partitioned by batch id, so a
-replayed batch overwrites exactly its own partition: after any number of
-stops and restarts the tables hold each batch once.
+dimensions. A micro-batch is merged into the stored versions by ``record_id``:
+its best version of a record (earliest ``submitted_at``) is added when it comes
+before all that earlier batches stored, and then replaces the best of them.
+Every micro-batch's output is written to tables partitioned by batch id, and
+only earlier batches are read for it, so a replayed batch overwrites exactly
+its own partition: after any number of stops and restarts the tables hold each
+batch once.
 
 * ``versions``: every version that was best when it arrived; the earliest per
   record id is the loaded wait table.
 * ``quarantine``: rejected rows with the first rule they break.
-* ``deltas``: per province and fiscal year, signed sums of inserted and
-  retracted versions, so province-year figures stay current when an earlier
-  version of a record arrives late.
+* ``deltas``: per province and fiscal year, sums of added versions less those
+  they replace, so province-year figures stay current when an earlier version
+  of a record arrives late.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardstats import schema as S
-from wardstats.functions.exact import mean_1dp, tenths
+from wardstats.functions.exact import mean_1dp
 from wardstats.operators.quality import late_flag
-from wardstats.plans.load import REASON, Warehouse, keep_first, with_reason
+from wardstats.operators.rollup import SUMS, contributions, merged_sums, with_hospitals, with_periods
+from wardstats.plans.load import REASON, Warehouse, failing, keep_first, passing, with_reason
 
 WAIT_SCHEMA = S.SCHEMAS[S.WAIT_TIMES]
 WAIT_COLUMNS = list(WAIT_SCHEMA.fieldNames())
@@ -42,12 +39,6 @@ WAIT_COLUMNS = list(WAIT_SCHEMA.fieldNames())
 # then the remaining columns, NULLs last (the same order as the batch load).
 KEEP_ORDER = ["submitted_at"] + [c for c in WAIT_COLUMNS if c not in ("record_id", "submitted_at")]
 
-EVENT_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType()), T.StructField("sign", T.IntegerType())]
-    + list(WAIT_SCHEMA.fields)
-    + [T.StructField(REASON, T.StringType())]
-)
-
 
 def submission_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Wait-time submissions as a stream; ``path`` is a Parquet file or a folder of them that may grow.
@@ -61,58 +52,18 @@ def submission_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(f"{path[:-1]}[{path[-1]}]").select(*WAIT_COLUMNS)
 
 
-def _native(v):
-    """A plain Python value for Spark's state encoder (pandas gives numpy scalars)."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") and not isinstance(v, pd.Timestamp) else v
-
-
-def _order_key(row: dict) -> tuple:
-    return tuple((1, 0) if pd.isna(row[c]) else (0, row[c]) for c in KEEP_ORDER)
-
-
-def _best_version(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per record id: pass rejected rows through; emit the new best version and retract the old one."""
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    out = []
-    rejected = pdf[pdf[REASON].notna()]
-    if len(rejected):
-        out.append(rejected.assign(kind="quarantine", sign=0))
-    passing = pdf[pdf[REASON].isna()]
-    if len(passing):
-        rows = passing[WAIT_COLUMNS].to_dict("records")
-        best = min(rows, key=_order_key)
-        old = dict(zip(WAIT_COLUMNS, state.get)) if state.exists else None
-        if old is None or _order_key(best) < _order_key(old):
-            emitted = [dict(best, kind="insert", sign=1)]
-            if old is not None:
-                emitted.append(dict(old, kind="retract", sign=-1))
-            out.append(pd.DataFrame(emitted).assign(**{REASON: None}))
-            state.update(tuple(_native(best[c]) for c in WAIT_COLUMNS))
-    if out:
-        result = pd.concat(out, ignore_index=True)
-        yield result[[f.name for f in EVENT_SCHEMA.fields]]
-
-
-def _signed_sums(events: DataFrame, dims: Warehouse) -> DataFrame:
-    """Signed per province-year sums of inserted and retracted versions."""
-    rows = events.join(dims.side(S.HOSPITALS, "hospital_id", "province_code"), "hospital_id").join(
-        dims.side(S.PERIODS, "period_id", "fiscal_year"), "period_id"
-    )
-    sign = F.col("sign")
-    p90, pct = F.col("p90_wait_days"), F.col("pct_within_benchmark")
-    return rows.groupBy("province_code", "fiscal_year").agg(
-        F.sum(sign).alias("records"),
-        F.sum(sign * F.col("patient_count")).alias("patients"),
-        F.sum(sign * tenths(p90)).alias("p90_s"),
-        F.sum(F.when(p90.isNotNull(), sign).otherwise(0)).alias("p90_n"),
-        F.sum(sign * tenths(pct)).alias("pct_s"),
-        F.sum(F.when(pct.isNotNull(), sign).otherwise(0)).alias("pct_n"),
-    )
+def _of_records(versions: DataFrame, rows: DataFrame) -> DataFrame:
+    """The versions of those records that ``rows`` holds; a missing record id counts as one of its own."""
+    ids = rows.select(F.col("record_id").alias("_id"))
+    return versions.join(ids, F.col("record_id").eqNullSafe(F.col("_id")), "left_semi")
+
+
+def _preceding(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The best version of each record in ``batch``, if it comes before all versions in ``stored``."""
+    order = [F.col(c).asc_nulls_last() for c in KEEP_ORDER]
+    first = Window.partitionBy("record_id").orderBy(*order, "_new")
+    both = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    return both.withColumn("_rn", F.row_number().over(first)).where("_rn = 1 AND _new").select(*WAIT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -134,30 +85,32 @@ class SubmissionLoader:
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("batch_id").parquet(self._path(name)))
 
-    def _commit(self, events: DataFrame, batch_id: int) -> None:
-        events.persist()
-        try:
-            self._write_batch(
-                events.where(F.col("kind") == "quarantine").select(*WAIT_COLUMNS, REASON), "quarantine", batch_id
-            )
-            self._write_batch(events.where(F.col("kind") == "insert").select(*WAIT_COLUMNS), "versions", batch_id)
-            self._write_batch(_signed_sums(events.where(F.col("sign") != 0), self.dims), "deltas", batch_id)
-        finally:
-            events.unpersist()
+    def _commit(self, submissions: DataFrame, batch_id: int) -> None:
+        checked = with_reason(submissions, S.WAIT_TIMES, self.dims)
+        self._write_batch(failing(checked), "quarantine", batch_id)
+        # The first batch finds nothing stored.
+        stored = self._versions().where(F.col("batch_id") < batch_id).select(*WAIT_COLUMNS) if batch_id else None
+        if stored is None:
+            best = keep_first(passing(checked), S.WAIT_TIMES)
+        else:
+            best = _preceding(passing(checked), _of_records(stored, submissions))
+        self._write_batch(best, "versions", batch_id)
+        added = self._versions().where(F.col("batch_id") == batch_id).select(*WAIT_COLUMNS)
+        self._write_batch(self._changes(added, stored), "deltas", batch_id)
+
+    def _changes(self, added: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Sums per province and fiscal year of the added versions, less those of the stored ones that they replace."""
+        sums = contributions(self.dims, "hospital_id", "period_id", rows=added)
+        if stored is not None:
+            replaced = keep_first(_of_records(stored, added), S.WAIT_TIMES)
+            less = contributions(self.dims, "hospital_id", "period_id", rows=replaced)
+            sums = sums.unionByName(less.withColumns({c: -F.col(c) for c in SUMS}))
+        placed = with_periods(with_hospitals(sums, self.dims, "province_code"), self.dims, "fiscal_year")
+        return placed.groupBy("province_code", "fiscal_year").agg(*merged_sums()).withColumnRenamed("rows", "records")
 
     def start(self, submissions: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Starts (or resumes) the stream; progress lives in ``state_dir/checkpoint``.
-
-        The state function is shipped to executors by value, so they need
-        pandas and PySpark but not this package on their import path.
-        """
-        cloudpickle.register_pickle_by_value(sys.modules[__name__])
-        checked = with_reason(submissions, S.WAIT_TIMES, self.dims)
-        events = checked.groupBy("record_id").applyInPandasWithState(
-            _best_version, EVENT_SCHEMA, T.StructType(list(WAIT_SCHEMA.fields)), "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        writer = events.writeStream.foreachBatch(self._commit).option("checkpointLocation", self._path("checkpoint"))
+        """Starts (or resumes) the stream; progress lives in ``state_dir/checkpoint``."""
+        writer = submissions.writeStream.foreachBatch(self._commit).option("checkpointLocation", self._path("checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
@@ -165,10 +118,12 @@ class SubmissionLoader:
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         return self.spark.read.schema(full).parquet(self._path(name))
 
+    def _versions(self) -> DataFrame:
+        return self._read("versions", WAIT_SCHEMA)
+
     def loaded(self) -> DataFrame:
         """The loaded wait rows: the earliest version of each record id."""
-        versions = self._read("versions", WAIT_SCHEMA).select(*WAIT_COLUMNS)
-        return keep_first(versions, S.WAIT_TIMES)
+        return keep_first(self._versions().select(*WAIT_COLUMNS), S.WAIT_TIMES)
 
     def quarantined(self) -> DataFrame:
         schema = T.StructType(list(WAIT_SCHEMA.fields) + [T.StructField(REASON, T.StringType())])
