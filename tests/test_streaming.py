@@ -96,5 +96,7 @@ def test_batches_are_merged_without_state_per_record(spark, tmp_path):
     _arrive(spark, loader, f"{tmp_path}/in", [wait(1, 1, 1, 2, "10.0"), wait(2, 1, 1, 2, "30.0"), wait(3, 9, 1, 2)])
     _arrive(spark, loader, f"{tmp_path}/in", [wait(1, 2, 1, 2, "50.0", submitted=early), wait(2, 2, 1, 2, submitted=late)])
     assert sorted((r.record_id, r.hospital_id) for r in loader.loaded().collect()) == [(1, 2), (2, 1)]
+    figures = {r.province_code: (r.records, r.total_patients, r.avg_p90_wait_days) for r in loader.province_year().collect()}
+    assert figures == {"ON": (1, 10, 30.0), "QC": (1, 10, 50.0)}
     assert loader.quarantined().count() == 1
     assert not os.path.exists(f"{tmp_path}/state/checkpoint/state")
