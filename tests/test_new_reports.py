@@ -8,6 +8,7 @@ import os
 from tests.builders import extracts, financial, hospital, wait, warehouse
 from tests.conftest import assert_same_rows, data_root
 from wardstats import schema as S
+from wardstats.operators.access import regional_access_report
 from wardstats.operators.hospitals import forecast_waits
 from wardstats.operators.reporting import reporting_gaps
 from wardstats.plans.catalog import data_dictionary, publish_tables
@@ -56,6 +57,16 @@ def test_csv_text_survives(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(rows)
 
 
+def test_access_report_counts_hospitals_once(spark):
+    """A hospital with several years and categories counts once in each subtotal, without a distinct count."""
+    waits = [wait(1, 1, 1, 2), wait(2, 1, 3, 2), wait(3, 1, 1, 3), wait(4, 2, 1, 3), wait(5, 3, 3, 3)]
+    report = regional_access_report(warehouse(spark, [hospital(1), hospital(2), hospital(3, province="QC")], waits))
+    found = {(r.province_code, r.fiscal_year, r.category): r.hospitals for r in report.where("health_region IS NULL").collect()}
+    assert found[None, None, None] == 3 and found["ON", None, None] == 2 and found[None, 2015, None] == 1
+    assert found[None, 2016, None] == 3 and found[None, None, "Orthopaedic"] == 2 and found["ON", None, "Diagnostic"] == 1
+    assert "distinct" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dictionary_holds_types_and_comments(spark, tmp_path):
     raw = extracts(spark, [hospital(1)], [wait(1, 1, 1, 2)], [financial(1, 2)])
     load_warehouse(spark, raw, str(tmp_path))
