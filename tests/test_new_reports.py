@@ -57,6 +57,20 @@ def test_csv_text_survives(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(rows)
 
 
+def test_large_csv_files_are_split_between_tasks(spark, tmp_path):
+    rows = [hospital(i, 'Hospital "North", wing') for i in range(2000)]
+    writer = csv_text(spark.createDataFrame(rows, S.SCHEMAS[S.HOSPITALS])).coalesce(1).write.option("header", True)
+    writer.option("escape", '"').csv(f"{tmp_path}/{S.HOSPITALS}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_table(spark, str(tmp_path), S.HOSPITALS, "csv")
+        assert found.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, found.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_access_report_counts_hospitals_once(spark):
     """A hospital with several years and categories counts once in each subtotal, without a distinct count."""
     waits = [wait(1, 1, 1, 2), wait(2, 1, 3, 2), wait(3, 1, 1, 3), wait(4, 2, 1, 3), wait(5, 3, 3, 3)]

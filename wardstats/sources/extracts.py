@@ -78,18 +78,25 @@ def with_defaults(df: DataFrame, name: str) -> DataFrame:
 NO_VALUE = "\x00"
 
 
+def _breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line of the CSV may end within a field: it has an odd number of quotes, or a carriage return inside."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not lines.where((quotes % 2 == 1) | F.col("value").rlike("\r.") | F.col("value").contains("\r\r")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A header CSV with the table's schema. Whole-number money written as ``12345.0`` still reads.
 
     Text is read as written (blanks, doubled quotes and line breaks within quotes kept); an unquoted empty field is
-    NULL. Columns the file omits take their defaults. As text may hold line breaks, a file is read by one task: large
-    extracts should come as folders of files.
+    NULL. Columns the file omits take their defaults. Large files are split between tasks, unless text in them holds line
+    breaks: then each file is read by one task, and large extracts should come as folders of files.
     """
     schema = S.SCHEMAS[name]
     as_text = with_defaults(
         spark.read.option("header", True).option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True).option("escape", '"').option("nullValue", NO_VALUE).option("emptyValue", "")
+        .option("multiLine", _breaks_lines(spark, path)).option("escape", '"').option("nullValue", NO_VALUE).option("emptyValue", "")
         .csv(path),
         name,
     )
