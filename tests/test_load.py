@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pytest
 
+from tests.builders import wait
 from tests.conftest import assert_same_rows, data_root
 from wardstats import schema as S
 from wardstats.plans.layout import export_tables_csv, write_clustered
-from wardstats.plans.load import load_warehouse, open_warehouse, read_warehouse
+from wardstats.plans.load import keep_first, keep_first_of_repeated, load_warehouse, open_warehouse, read_warehouse
 from wardstats.sources.extracts import read_extracts, read_table
 
 
@@ -67,3 +69,14 @@ def test_missing_extracts_are_skipped_and_reported(spark):
     os.symlink(os.path.join(full, f"{S.HOSPITALS}.parquet"), os.path.join(folder, f"{S.HOSPITALS}.parquet"))
     later = open_warehouse(spark, folder)
     assert later.hospitals.count() == open_warehouse(spark, full).hospitals.count() and later.financials.count() == 0
+
+
+def test_only_repeated_records_are_compared(spark):
+    """Rows of records that come once aren't shuffled; the result is that of comparing all rows."""
+    late = datetime.datetime(2030, 1, 1)
+    rows = [wait(1, 1, 1, 2), wait(2, 1, 1, 2, "7.0", submitted=late), wait(2, 1, 1, 2, "8.0"), wait(3, 1, 1, 2)]
+    rows += [(None, *row[1:]) for row in rows[:2]]
+    waits = spark.createDataFrame(rows, S.SCHEMAS[S.WAIT_TIMES])
+    repeated = spark.createDataFrame([(2,)], "record_id long")
+    found = keep_first_of_repeated(waits, repeated, S.WAIT_TIMES)
+    assert_same_rows(found.toPandas(), keep_first(waits, S.WAIT_TIMES).toPandas())
