@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import hospital, wait, warehouse
 from tests.conftest import assert_same_rows, data_root
 from wardstats import schema as S
 from wardstats.plans.load import clean, open_warehouse
@@ -48,3 +49,15 @@ def test_years_without_changes_stay_untouched(spark, tmp_path):
     assert sum(r.rows_added for r in report) == 1 and sum(r.rows_removed for r in report) == 0
     last = table._state()
     assert {p for p in first.periods if first.periods[p] != last.periods[p]} == {4}
+
+
+def test_only_records_with_a_choice_are_decided(spark, tmp_path):
+    """Made-up submissions, one file each; record 2 comes twice."""
+    wh = warehouse(spark, [hospital(1)], [wait(1, 1, 1, 2)])
+    rows = [wait(1, 1, 1, 2), wait(2, 1, 1, 2), (*wait(2, 1, 1, 3)[:10], "submissions/test/again.csv"), wait(3, 1, 1, 4)]
+    waits, table = spark.createDataFrame(rows, S.SCHEMAS[S.WAIT_TIMES]), SubmissionFolder(wh, str(tmp_path))
+    table.sync(waits)
+    assert sorted((r.record_id, r.period_id) for r in table.rows().collect()) == [(1, 2), (2, 2), (3, 4)]
+    assert {r.record_id for r in spark.read.parquet(f"{table._state().folder}/decided").collect()} == {2}
+    table.sync(waits.where("source_file <> 'submissions/test/2.csv'"))
+    assert sorted((r.record_id, r.period_id) for r in table.rows().collect()) == [(1, 2), (2, 3), (3, 4)]

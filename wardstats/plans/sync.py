@@ -12,15 +12,16 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats import schema as S
-from wardstats.plans.load import WAIT_CLUSTER, WAIT_PARTITION, Warehouse, numbered, passing, with_reason
+from wardstats.plans.load import IDS_PER_ROW, WAIT_CLUSTER, WAIT_PARTITION, Warehouse, numbered, passing, with_reason
 
 log = logging.getLogger(__name__)
 
-IDENTITY = ["record_id", "submitted_at"]
+# Missing ids share a number with a real one: both are then compared, each with its own kind.
+ID = "coalesce(record_id, 0L) AS id"
 REPORT = "fiscal_year int, rows_added bigint, rows_removed bigint, rows_total bigint"
 STATE = "version int, folder string, periods map<int, string>"
 
@@ -82,32 +83,52 @@ class SubmissionFolder:
 
         stored = self.rows()
         spare = self._read([f"{state.folder}/spare"] if state.folder else [])
+        held = stored.withColumn("_stored", F.lit(True)).unionByName(spare.withColumn("_stored", F.lit(False)))
+        held = held.join(gone.withColumn("_gone", F.lit(True)), "source_file", "left").na.fill({"_gone": False})
         fresh = passing(with_reason(submissions.join(new, "source_file", "left_semi"), S.WAIT_TIMES, self.dims))
-        withdrawn = stored.join(gone, "source_file", "left_semi")
-        # Submissions of the records concerned, in the order in which a load prefers them.
-        touched = fresh.select("record_id").union(withdrawn.select("record_id")).distinct()
-        touched.write.parquet(f"{folder}/touched")
-        touched = self.spark.read.parquet(f"{folder}/touched")
-        offered = stored.unionByName(spare).join(touched, "record_id", "left_semi").join(gone, "source_file", "left_anti")
-        numbered(offered.unionByName(fresh), S.WAIT_TIMES).write.parquet(f"{folder}/decided")
+        fresh = fresh.withColumns({"_stored": F.lit(False), "_gone": F.lit(False)})
+
+        # Only records with several submissions or a withdrawn one are decided; to find them, ids suffice.
+        ids = held.selectExpr(ID, "0 AS fresh", "_stored AND _gone AS withdrawn").union(
+            fresh.selectExpr(ID, "1", "false"))
+        open_ids = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum("fresh").alias("fresh"), F.max("withdrawn").alias("withdrawn"))
+        open_ids.where("withdrawn OR n > 1 AND fresh > 0").select("id").write.parquet(f"{folder}/undecided")
+        undecided = self.spark.read.parquet(f"{folder}/undecided")
+        if undecided.count() <= self.dims.broadcast_rows * IDS_PER_ROW:
+            undecided = F.broadcast(undecided)
+
+        def of_undecided(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.selectExpr("*", ID).join(undecided, "id", how).drop("id")
+
+        # Submissions of these records, in the order in which a load prefers them; withdrawn ones come last.
+        offered = of_undecided(held).unionByName(of_undecided(fresh))
+        record, submitted = Window.partitionBy("record_id"), F.col("submitted_at")
+        decided = numbered(offered, S.WAIT_TIMES, (F.col("_gone").asc(),), (F.col("_stored").desc(),))
+        decided = decided.withColumn("_chosen", (F.col("_rn") == 1) & ~F.col("_gone")).withColumns({
+            "_before": F.max(F.when(F.col("_stored"), submitted)).over(record),
+            "_after": F.max(F.when(F.col("_chosen"), submitted)).over(record),
+        })
+        decided.write.parquet(f"{folder}/decided")
         decided = self.spark.read.parquet(f"{folder}/decided")
-        after = decided.where("_rn = 1").select(*S.WAIT_COLUMNS)
-        before = stored.join(touched, "record_id", "left_semi").select(*S.WAIT_COLUMNS)
-        others = spare.join(touched, "record_id", "left_anti").join(gone, "source_file", "left_anti")
-        others.unionByName(decided.where("_rn > 1").drop("_rn")).write.parquet(f"{folder}/spare")
+        single = of_undecided(fresh, "left_anti").select(*S.WAIT_COLUMNS)
+        others = of_undecided(spare, "left_anti").join(gone, "source_file", "left_anti")
+        passed_over = decided.where("NOT _chosen AND NOT _gone").select(*S.WAIT_COLUMNS)
+        others.unionByName(passed_over).write.parquet(f"{folder}/spare")
 
-        differing = after.exceptAll(before).union(before.exceptAll(after)).select(WAIT_PARTITION).distinct()
+        differing = single.select(WAIT_PARTITION).union(decided.where("_chosen <> _stored").select(WAIT_PARTITION)).distinct()
         changed = [r[0] for r in differing.collect()]  # at most one for each fiscal period
-        kept = stored.where(F.col(WAIT_PARTITION).isin(changed)).join(touched, "record_id", "left_anti")
+        kept = of_undecided(stored.where(F.col(WAIT_PARTITION).isin(changed)), "left_anti")
+        chosen = decided.where(F.col("_chosen") & F.col(WAIT_PARTITION).isin(changed)).select(*S.WAIT_COLUMNS)
         (
-            kept.unionByName(after.where(F.col(WAIT_PARTITION).isin(changed)))
-            .withColumn("period", F.col(WAIT_PARTITION)).repartitionByRange("period", *WAIT_CLUSTER)
+            kept.unionByName(single).unionByName(chosen).withColumn("period", F.col(WAIT_PARTITION))
             .sortWithinPartitions("period", *WAIT_CLUSTER).write.partitionBy("period").parquet(f"{folder}/waits")
         )
         filled = {r[0] for r in self._read([f"{folder}/waits"], "record_id long, period int").select("period").distinct().collect()}
         periods = {p: path for p, path in state.periods.items() if p not in changed}
         periods |= {p: f"{folder}/waits/period={p}" for p in filled}
-        report = self._report(after.join(before, IDENTITY, "left_anti"), before.join(after, IDENTITY, "left_anti"), periods)
+        added = decided.where("_chosen AND NOT coalesce(_before = submitted_at, false)").select(*S.WAIT_COLUMNS)
+        removed = decided.where("_stored AND NOT coalesce(_after = submitted_at, false)")
+        report = self._report(single.unionByName(added), removed, periods)
         report.write.parquet(f"{folder}/report")
         published = self.spark.createDataFrame([(state.version + 1, folder, periods)], STATE)
         published.coalesce(1).write.mode("append").parquet(f"{self.location}/published")
