@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tests.builders import wait
+from tests.builders import extracts, hospital, wait
 from tests.conftest import assert_same_rows, data_root
 from wardstats import schema as S
 from wardstats.plans.layout import export_tables_csv, write_clustered
@@ -80,3 +80,13 @@ def test_only_repeated_records_are_compared(spark):
     repeated = spark.createDataFrame([(2,)], "record_id long")
     found = keep_first_of_repeated(waits, repeated, S.WAIT_TIMES)
     assert_same_rows(found.toPandas(), keep_first(waits, S.WAIT_TIMES).toPandas())
+
+
+def test_a_load_looks_for_repeated_records_by_id(spark, tmp_path):
+    """Made-up rows: of record 2 the earlier submission stays, and no other record is compared."""
+    late = datetime.datetime(2030, 1, 1)
+    raw = extracts(spark, [hospital(1)], [wait(1, 1, 1, 2), wait(2, 1, 1, 3, submitted=late), wait(2, 1, 1, 2), wait(3, 9, 1, 2)])
+    load_warehouse(spark, raw, str(tmp_path))
+    loaded = read_warehouse(spark, str(tmp_path))
+    assert sorted((r.record_id, r.period_id) for r in loaded.wait_times.collect()) == [(1, 2), (2, 2)]
+    assert [r.record_id for r in spark.read.parquet(f"{tmp_path}/repeated/{S.WAIT_TIMES}").collect()] == [2]
