@@ -57,6 +57,17 @@ def test_streams_read_a_folder_of_submission_files(spark, extract, tmp_path):
     assert loaded.count() == load.open_warehouse(spark, str(extract)).wait_times.count()
 
 
+def test_streams_do_not_load_the_facts_in_a_batch_too(spark, extract, monkeypatch):
+    written, write = [], load._write
+    monkeypatch.setattr(load, "_write", lambda df, path, name: (written.append(path.rsplit("/", 1)[1]), write(df, path, name)))
+    streamed = jobs.load_wait_submissions_incremental(spark, str(extract))
+    figures = jobs.streaming_province_year_compliance(spark, str(extract))
+    assert set(written) == set(load.S.DIMENSIONS)
+    wh = load.open_warehouse(spark, str(extract))
+    assert sorted(streamed.collect(), key=str) == sorted(wh.wait_times.collect(), key=str)
+    assert figures.agg(F.sum("records")).first()[0] == wh.wait_times.count() > 0
+
+
 def test_each_view_job_publishes_its_view(spark):
     for name in ("vw_province_year_summary", "vw_hospital_performance_card", "vw_procedure_year_detail", "vw_urban_rural_equity"):
         spark.catalog.dropTempView(name)

@@ -27,7 +27,7 @@ from wardstats.operators import views as V
 from wardstats.plans import deliveries, lookup, repair
 from wardstats.plans import layout as L
 from wardstats.plans.catalog import data_dictionary, publish_tables
-from wardstats.plans.load import open_warehouse, run_load, warehouse_dir
+from wardstats.plans.load import open_dimensions, open_warehouse, run_load, warehouse_dir, warehouse_location
 from wardstats.sources.extracts import read_extracts, table_path
 from wardstats.streaming.submissions import SubmissionLoader, SubmissionMonitor, run_to_end, submission_stream
 
@@ -474,8 +474,9 @@ def table_sizes(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def _submission_loader(spark: SparkSession, extract_dir: str) -> SubmissionLoader:
-    wh = open_warehouse(spark, extract_dir)
-    loader = SubmissionLoader(wh, f"{warehouse_dir(spark, extract_dir)}/stream/submissions")
+    # The stream loads the wait rows itself, so it needs the dimensions only.
+    base = warehouse_location(spark, extract_dir)
+    loader = SubmissionLoader(open_dimensions(spark, extract_dir, base), f"{base}/stream/submissions")
     run_to_end(loader, submission_stream(spark, table_path(extract_dir, S.WAIT_TIMES)))
     return loader
 
@@ -493,7 +494,7 @@ def streaming_province_year_compliance(spark: SparkSession, extract_dir: str) ->
 def submission_monitor_monthly(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Streams the raw wait extract through the monthly submission monitor."""
     raw = read_extracts(spark, extract_dir)
-    monitor = SubmissionMonitor(raw.periods, f"{warehouse_dir(spark, extract_dir)}/stream/monitor")
+    monitor = SubmissionMonitor(raw.periods, f"{warehouse_location(spark, extract_dir)}/stream/monitor")
     for query in monitor.start(submission_stream(spark, table_path(extract_dir, S.WAIT_TIMES))):
         query.awaitTermination()
     return monitor.result(spark)
