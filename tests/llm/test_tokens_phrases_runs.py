@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from wardstats.llm.bpe import PairMerger, add_token_ids, decoded, read_vocabulary
 from wardstats.llm.periodic_runs import add_periodic_runs, find_runs
-from wardstats.llm.phrases import collocations, frequent_phrases
+from wardstats.llm.phrases import _places, collocations, frequent_phrases
 
 ODD = [None, "", " \n\t", "É́ ﬁ ΑΣ İ", "a\x1cb", "<|endoftext|>x<|startoftext|><|endoftext|>", "<|ENDOFTEXT|>", "aaaa" * 50, "it's 2024!!! \U0001f600\U0001f600"]
 
@@ -116,6 +116,12 @@ def test_phrase_counts_are_exact_when_fingerprints_collide(spark, key_bits):
     assert {r.lang: r.n for r in total.collect()} == {lang: words[lang] for lang in words} | {"xx": 0}
 
 
+def test_each_phrase_has_one_place_however_many_slices_hold_it(spark):
+    docs = spark.range(40).selectExpr("'en' AS lang", "'New York is new' AS text", "id AS row").repartition(8)
+    found = _places(docs, 2, None, 64).collect()
+    assert [r.n for r in found] == [40, 40, 40] and {r.word for r in found} == {0, 1, 2}
+
+
 def test_collocations_equal_their_definition(spark):
     rows = made_up_rows()
     counts, words = phrases_by_counting(rows, 4)

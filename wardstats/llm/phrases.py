@@ -2,8 +2,9 @@
 
 Rabin-Karp fingerprints stand for phrases until few are left. Prefix sums of a polynomial give the fingerprint of any
 stretch of text at once. Each slice of texts sends every phrase's fingerprint with its count and one place where it
-stands, and only the phrases that are frequent over all slices are read from their places. They are counted again by
-their words, so phrases that share a fingerprint come apart.
+stands. The counts are added up, and each phrase that is frequent over all slices is read from one place. Within a slice
+phrases are compared by their bytes; between slices a second fingerprint, modulo a prime, tells those apart that share
+the first.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import accumulate, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,9 @@ CHARS_AT_ONCE = 4_000_000
 MARK_BITS = 27  # marks of frequent fingerprints take 16 MB at most, however many there are
 BLOCK_BITS = 15  # marks are gathered in blocks of 4 KB
 BASE = 0x9E3779B97F4A7C15
-PLACES = "key long, n long, row long, word long"
+PRIME = (1 << 31) - 1
+PRIME_BASE = 1_103_515_245
+PLACES = "key long, check int, n long, row long, word long"
 ALL_WORDS = -1  # stands for a place where all words are counted
 
 
@@ -47,6 +51,12 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+@lru_cache
+def _prime_powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, modulo ``PRIME``."""
+    return np.fromiter(accumulate(repeat(base, count - 1), lambda a, b: a * b % PRIME, initial=1), np.uint64, count)
+
+
 class Words:
     """All words of some texts in one language, with the fingerprints of the phrases that they form."""
 
@@ -69,21 +79,37 @@ class Words:
         self.ends = np.cumsum(ends - starts + 1)
         self.starts = self.ends - (ends - starts)
         # Place i weighs BASE^i. Seen as rows of a table, this is a power for the row times one for the column.
-        rows = -(-len(self.data) // ROW)
-        self.sums = np.zeros(rows * ROW, np.uint64)
-        self.sums[: len(self.data)] = _byte_values()[self.data]
-        table = self.sums.reshape(rows, ROW)
+        # Only the sums before and after each word are kept.
+        self.rows = -(-len(self.data) // ROW)
+        sums = np.zeros(self.rows * ROW, np.uint64)
+        table, prime = sums.reshape(self.rows, ROW), np.uint64(PRIME)
+        sums[: len(self.data)] = (_byte_values() % prime)[self.data]
+        for powers in (_prime_powers(PRIME_BASE, ROW), _prime_powers(pow(PRIME_BASE, ROW, PRIME), self.rows)[:, None]):
+            table *= powers
+            table %= prime
+        np.cumsum(sums, out=sums)
+        self.prime_before, self.prime_after = sums[self.starts - 1] % prime, sums[self.ends - 1] % prime
+        sums[: len(self.data)] = _byte_values()[self.data]
         table *= _powers(BASE, ROW)
-        table *= _powers(pow(BASE, ROW, 1 << 64), rows)[:, None]
-        np.cumsum(self.sums, out=self.sums)
+        table *= _powers(pow(BASE, ROW, 1 << 64), self.rows)[:, None]
+        np.cumsum(sums, out=sums)
+        self.before, self.after = sums[self.starts - 1], sums[self.ends - 1]
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of all phrases of ``size`` words within a piece, and the phrases' fingerprints."""
         at = np.flatnonzero(self.piece[: max(0, len(self.piece) - size + 1)] == self.piece[size - 1 :])
-        a, b = self.starts[at], self.ends[at + size - 1]
+        a = self.starts[at]
         back = pow(BASE, -1, 1 << 64)  # moves a phrase to the beginning, so that its place doesn't matter
-        shift = _powers(back, ROW)[a % ROW] * _powers(pow(back, ROW, 1 << 64), len(self.sums) // ROW)[a // ROW]
-        return at, (self.sums[b - 1] - self.sums[a - 1]) * shift ^ self.salt
+        shift = _powers(back, ROW)[a % ROW] * _powers(pow(back, ROW, 1 << 64), self.rows)[a // ROW]
+        return at, (self.after[at + size - 1] - self.before[at]) * shift ^ self.salt
+
+    def checks(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Second fingerprints of the phrases of ``size`` words that start at words ``at``."""
+        a = self.starts[at]
+        prime, back = np.uint64(PRIME), pow(PRIME_BASE, -1, PRIME)
+        shift = _prime_powers(back, ROW)[a % ROW] * _prime_powers(pow(back, ROW, PRIME), self.rows)[a // ROW] % prime
+        found = (self.prime_after[at + size - 1] + prime - self.prime_before[at]) % prime * shift % prime
+        return (found ^ self.salt >> np.uint64(33)).astype(np.int32)
 
     def differ(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         """Whether the phrases that start at words ``a`` and ``b`` have different bytes."""
@@ -127,7 +153,7 @@ class Words:
 
 
 def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int) -> DataFrame:
-    """Counts of all phrases of ``size`` words by slice of texts, each with a place."""
+    """Counts of all phrases of ``size`` words, each with a place."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = None if marks is None else np.frombuffer(marks.value, np.uint8)
@@ -137,12 +163,16 @@ def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int)
                 for _, texts in own.groupby(part, sort=False):
                     words, rows = Words(texts["text"].tolist(), lang), texts["row"].to_numpy()
                     if size == 1:
-                        yield pd.DataFrame({"key": [0], "n": [len(words.starts)], "row": rows[:1], "word": [ALL_WORDS]})
+                        total = {"key": [words.salt.astype(np.int64)], "check": [ALL_WORDS], "n": [len(words.starts)]}
+                        yield pd.DataFrame(total | {"row": rows[:1], "word": [ALL_WORDS]})
                     for keys, counts, first in words.counts(size, known, key_bits):
-                        yield pd.DataFrame({"key": keys, "n": counts, "row": rows[words.text[first]], "word": words.number[first]})
+                        found = {"key": keys, "check": words.checks(first, size), "n": counts}
+                        yield pd.DataFrame(found | {"row": rows[words.text[first]], "word": words.number[first]})
                     del words  # before the next slice takes as much memory
 
-    return docs.mapInPandas(count, PLACES)
+    # Both parts of a place come from the same row: the one that a group meets first.
+    sums = (F.sum("n").alias("n"), F.first("row").alias("row"), F.first("word").alias("word"))
+    return docs.mapInPandas(count, PLACES).groupBy("key", "check").agg(*sums)
 
 
 def _marks(frequent: DataFrame) -> bytes:
@@ -177,8 +207,9 @@ def frequent_phrases(
 
     Returns ``lang``, ``phrase``, ``size``, ``n`` and ``lang``, ``n``. Words are parted by blanks and tabs after ASCII
     capitals are lowered; no phrase crosses punctuation (``.,;:!?``), a line break or the edge of a text. Occurrences may
-    overlap. A null text is empty, a null language is ``und``. Counts are exact: ``key_bits`` only sets how many bits of a
-    fingerprint are used. Texts are stored once in the shared folder, to be read again for each length.
+    overlap. A null text is empty, a null language is ``und``. ``key_bits`` sets how many bits of the first fingerprint are
+    used; the second has 31 more, so that with all 64 two phrases are taken for one with a chance of 1 in 2^95. Texts
+    are stored once in the shared folder, to be read again for each length.
     """
     stored = f"{shared_dir(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     docs.select(
@@ -188,9 +219,8 @@ def frequent_phrases(
     texts = docs.sparkSession.read.parquet(f"{stored}/texts")
     marks, levels = None, []
     for size in range(1, longest + 1):
-        total = F.sum("n").over(Window.partitionBy("key"))
-        found = _places(texts, size, marks, key_bits).withColumn("total", total)
-        found.where((F.col("total") >= least) | (F.col("word") == ALL_WORDS)).drop("total").write.parquet(f"{stored}/places-{size}")
+        found = _places(texts, size, marks, key_bits)
+        found.where((F.col("n") >= least) | (F.col("word") == ALL_WORDS)).write.parquet(f"{stored}/places-{size}")
         frequent = docs.sparkSession.read.parquet(f"{stored}/places-{size}")
         levels.append(frequent.withColumn("size", F.lit(size)))
         if size < longest:
@@ -199,9 +229,8 @@ def frequent_phrases(
     by_text = places.groupBy("row").agg(F.collect_list(F.struct("size", "word", "n")).alias("places"))
     read = texts.join(by_text, "row").select("lang", "text", "places.size", "places.word", "places.n")
     phrases = read.mapInPandas(_read_phrases, "lang string, size int, phrase string, n long")
-    counts = phrases.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     words = levels[0].where(F.col("word") == ALL_WORDS).join(texts.select("row", "lang"), "row")
-    return cut_lineage(counts), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    return cut_lineage(phrases.select("lang", "phrase", "size", "n")), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _part(first: Column, size: Column) -> Column:
