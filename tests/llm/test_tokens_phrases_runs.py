@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from wardstats.llm.bpe import PairMerger, add_token_ids, decoded, read_vocabulary
 from wardstats.llm.periodic_runs import add_periodic_runs, find_runs
-from wardstats.llm.phrases import _places, collocations, frequent_phrases
+from wardstats.llm.phrases import _marks, _places, collocations, frequent_phrases
 
 ODD = [None, "", " \n\t", "É́ ﬁ ΑΣ İ", "a\x1cb", "<|endoftext|>x<|startoftext|><|endoftext|>", "<|ENDOFTEXT|>", "aaaa" * 50, "it's 2024!!! \U0001f600\U0001f600"]
 
@@ -122,6 +122,16 @@ def test_each_phrase_has_one_place_however_many_slices_hold_it(spark):
     assert [r.n for r in found] == [40, 40, 40] and {r.word for r in found} == {0, 1, 2}
 
 
+def test_rare_phrases_of_frequent_words_are_not_exchanged(spark):
+    rng = random.Random(5)
+    rows = [("en", " ".join(f"w{rng.randrange(200)}" for _ in range(400)) + ". new york is") for _ in range(50)]
+    frequent = {" ".join(p) for p, n in phrases_by_counting(rows, 2)[0]["en"].items() if n >= 30}
+    docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "0L AS row").repartition(4)
+    marks = spark.sparkContext.broadcast(_marks(docs, 2, 30, None, 0, 64))
+    found = {r.phrase for r in _places(docs, 2, marks, 64, shortest=1).collect()}
+    assert {"w7", "new york", "york is"} < frequent and found == frequent | {None}
+
+
 def test_collocations_equal_their_definition(spark):
     rows = made_up_rows()
     counts, words = phrases_by_counting(rows, 4)

@@ -1,38 +1,31 @@
 """Collocations: phrases whose words keep company far more often than apart, with exact counts over all texts.
 
-Rabin-Karp fingerprints stand for phrases until few are left. Prefix sums of a polynomial give the fingerprint of any
-stretch of text at once. Each slice of texts sends every phrase's fingerprint with its count and one place where it
-stands. The counts are added up, and each phrase that is frequent over all slices is read from one place. Within a slice
-phrases are compared by their bytes; between slices a second fingerprint, modulo a prime, tells those apart that share
-the first.
+Most phrases are rare, so those that may be frequent are found first. Rabin-Karp fingerprints stand for phrases there:
+prefix sums of a polynomial give the fingerprint of any stretch of text at once. Each slice of texts sends four bytes a
+phrase, and what occurs often enough over all slices is marked in a bitmap of fixed size. Only marked phrases are then
+counted by their text. Phrases that share a fingerprint are marked together, which never changes a count.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import accumulate, repeat
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardstats.llm.common import cut_lineage
-from wardstats.session import shared_dir
 
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-CHARS_AT_ONCE = 4_000_000
-MARK_BITS = 27  # marks of frequent fingerprints take 16 MB at most, however many there are
-BLOCK_BITS = 15  # marks are gathered in blocks of 4 KB
+BYTES_AT_ONCE = 2_000_000
+MARK_BITS = 27  # marks of frequent fingerprints take 16 MB, however many there are
+BLOCK_BITS = 15  # marks are made in blocks of 4 KB, each from the fingerprints that begin alike
 BASE = 0x9E3779B97F4A7C15
-PRIME = (1 << 31) - 1
-PRIME_BASE = 1_103_515_245
-PLACES = "key long, check int, n long, row long, word long"
-ALL_WORDS = -1  # stands for a place where all words are counted
+PLACES = "lang string, phrase string, size int, n long, row long, word long"
 
 
 @lru_cache(maxsize=1)
@@ -40,6 +33,14 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
+@lru_cache(maxsize=1)
+def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
+    """All bytes with A-Z lowered, and 0 for those in words, 1 for blanks and 2 for breaks."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(BLANKS)], kinds[list(BREAKS)] = 1, 2
+    return np.frombuffer(bytes(range(256)).lower(), np.uint8), kinds
+
+
 ROW = 4096
 
 
@@ -51,30 +52,29 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-@lru_cache
-def _prime_powers(base: int, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base``, modulo ``PRIME``."""
-    return np.fromiter(accumulate(repeat(base, count - 1), lambda a, b: a * b % PRIME, initial=1), np.uint64, count)
-
-
 class Words:
-    """All words of some texts in one language, with the fingerprints of the phrases that they form."""
+    """All words of some texts, with the fingerprints of the phrases that they form in each language.
+
+    Every text ends in a line break. ``key_bits`` sets how many bits of a fingerprint are used.
+    """
 
-    def __init__(self, texts: list[str], lang: str = ""):
-        self.salt = np.uint64(xxh64_intdigest(lang))
-        data = np.frombuffer("\n".join(texts).encode("utf-8", "surrogatepass").lower(), np.uint8)
-        kinds = np.zeros(256, np.uint8)
-        kinds[list(BLANKS)], kinds[list(BREAKS)] = 1, 2
+    def __init__(self, texts: pa.StringArray, langs: pa.StringArray, key_bits: int):
+        self.unused = np.uint64(64 - key_bits)
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        lowered, kinds = _byte_kinds()
+        data = lowered[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
         kind = kinds[data]
         inside = np.concatenate(([False], kind == 0, [False]))
         starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
-        self.piece = np.cumsum(kind == 2)[starts]
-        sizes = np.fromiter((len(t.encode("utf-8", "surrogatepass")) + 1 for t in texts), np.int64, len(texts))
-        self.text = np.searchsorted(np.cumsum(sizes), starts, side="right")
+        self.piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
+        self.text = np.searchsorted(offsets[1:] - offsets[0], starts, side="right")
         self.number = np.arange(len(starts)) - np.searchsorted(self.text, self.text)  # of a word within its text
+        coded = langs.dictionary_encode()
+        self.langs, self.lang = coded.dictionary, coded.indices.to_numpy()[self.text]
+        self.salts = np.array([xxh64_intdigest(lang) for lang in self.langs.to_pylist()], np.uint64)
         # Exactly one blank parts the words from here on, so that equal phrases have equal bytes.
         kept = inside[1:-1].copy()
-        kept[ends[ends < len(data)]] = True
+        kept[ends] = True
         self.data = np.concatenate(([np.uint8(32)], np.where(inside[1:-1], data, np.uint8(32))[kept]))
         self.ends = np.cumsum(ends - starts + 1)
         self.starts = self.ends - (ends - starts)
@@ -82,42 +82,48 @@ class Words:
         # Only the sums before and after each word are kept.
         self.rows = -(-len(self.data) // ROW)
         sums = np.zeros(self.rows * ROW, np.uint64)
-        table, prime = sums.reshape(self.rows, ROW), np.uint64(PRIME)
-        sums[: len(self.data)] = (_byte_values() % prime)[self.data]
-        for powers in (_prime_powers(PRIME_BASE, ROW), _prime_powers(pow(PRIME_BASE, ROW, PRIME), self.rows)[:, None]):
-            table *= powers
-            table %= prime
-        np.cumsum(sums, out=sums)
-        self.prime_before, self.prime_after = sums[self.starts - 1] % prime, sums[self.ends - 1] % prime
         sums[: len(self.data)] = _byte_values()[self.data]
+        table = sums.reshape(self.rows, ROW)
         table *= _powers(BASE, ROW)
         table *= _powers(pow(BASE, ROW, 1 << 64), self.rows)[:, None]
         np.cumsum(sums, out=sums)
         self.before, self.after = sums[self.starts - 1], sums[self.ends - 1]
 
-    def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first words of all phrases of ``size`` words within a piece, and the phrases' fingerprints."""
-        at = np.flatnonzero(self.piece[: max(0, len(self.piece) - size + 1)] == self.piece[size - 1 :])
+    def fingerprints(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Of the phrases of ``size`` words that start at words ``at``."""
         a = self.starts[at]
         back = pow(BASE, -1, 1 << 64)  # moves a phrase to the beginning, so that its place doesn't matter
         shift = _powers(back, ROW)[a % ROW] * _powers(pow(back, ROW, 1 << 64), self.rows)[a // ROW]
-        return at, (self.after[at + size - 1] - self.before[at]) * shift ^ self.salt
+        keys = (self.after[at + size - 1] - self.before[at]) * shift ^ self.salts[self.lang[at]]
+        return keys >> self.unused << self.unused
 
-    def checks(self, at: np.ndarray, size: int) -> np.ndarray:
-        """Second fingerprints of the phrases of ``size`` words that start at words ``at``."""
-        a = self.starts[at]
-        prime, back = np.uint64(PRIME), pow(PRIME_BASE, -1, PRIME)
-        shift = _prime_powers(back, ROW)[a % ROW] * _prime_powers(pow(back, ROW, PRIME), self.rows)[a // ROW] % prime
-        found = (self.prime_after[at + size - 1] + prime - self.prime_before[at]) % prime * shift % prime
-        return (found ^ self.salt >> np.uint64(33)).astype(np.int32)
+    def phrases(self, longest: int, marks: np.ndarray | None, marked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size up to ``longest`` the first words of all phrases within a piece, and the phrases' fingerprints.
+
+        Phrases of up to ``marked`` words, and those inside longer ones, must be marked.
+        """
+        begins = np.append(np.ones(len(self.starts), bool), False)
+        for size in range(1, longest + 1):
+            if size > 1:
+                begins[:-1] &= begins[1:]
+            if size == 2:
+                begins[:-2] &= self.piece[:-1] == self.piece[1:]
+            at = np.flatnonzero(begins)
+            keys = self.fingerprints(at, size)
+            if size <= marked:
+                place = keys >> np.uint64(64 - MARK_BITS)
+                found = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                begins[at[~found]] = False
+                at, keys = at[found], keys[found]
+            yield size, at, keys
 
     def differ(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-        """Whether the phrases that start at words ``a`` and ``b`` have different bytes."""
+        """Whether the phrases that start at words ``a`` and ``b`` have different bytes or languages."""
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         eight = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         x, y = self.starts[a], self.starts[b]
         length = self.ends[a + size - 1] - x
-        found = length != self.ends[b + size - 1] - y
+        found = (length != self.ends[b + size - 1] - y) | (self.lang[a] != self.lang[b])
         left = np.flatnonzero(~found & (a != b))
         done = 0
         while len(left):
@@ -128,76 +134,99 @@ class Words:
             left = left[~unequal & (length[left] > done)]
         return found
 
-    def counts(self, size: int, marks: np.ndarray | None, key_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Fingerprints of the distinct phrases of ``size`` words, their counts and the first word of one occurrence.
-
-        With ``marks`` only phrases count whose two parts without the last and without the first word are marked.
-        """
-        at, keys = self.phrases(size)
-        if marks is not None:
-            begins, shorter = self.phrases(size - 1)
-            marked = np.zeros(len(self.starts) + 1, bool)
-            place = shorter >> np.uint64(64 - key_bits) << np.uint64(64 - key_bits) >> np.uint64(64 - MARK_BITS)
-            marked[begins] = marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-            possible = marked[at] & marked[at + 1]
-            at, keys = at[possible], keys[possible]
-        keys = keys >> np.uint64(64 - key_bits) << np.uint64(64 - key_bits)
+    def counts(self, at: np.ndarray, keys: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first word of one occurrence of each distinct phrase among those at ``at``, and its count."""
         while len(at):
             order = np.argsort(keys)
             at, keys = at[order], keys[order]
             begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             sizes = np.diff(begins, append=len(keys))
             other = self.differ(at, np.repeat(at[begins], sizes), size)
-            yield keys[begins].view(np.int64), sizes - np.add.reduceat(other, begins, dtype=np.int64), at[begins]
+            yield at[begins], sizes - np.add.reduceat(other, begins, dtype=np.int64)
             at, keys = at[other], keys[other]
 
+    def read(self, at: np.ndarray, size: int) -> pa.StringArray:
+        """The phrases of ``size`` words that start at words ``at``."""
+        lengths = self.ends[at + size - 1] - self.starts[at]
+        offsets = np.append(0, np.cumsum(lengths))
+        data = self.data[np.arange(offsets[-1]) + np.repeat(self.starts[at] - offsets[:-1], lengths)]
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
-def _places(docs: DataFrame, size: int, marks: Broadcast | None, key_bits: int) -> DataFrame:
-    """Counts of all phrases of ``size`` words, each with a place."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = None if marks is None else np.frombuffer(marks.value, np.uint8)
-        for batch in batches:
-            for lang, own in batch.groupby("lang", sort=False):
-                part = own["text"].str.len().cumsum() // CHARS_AT_ONCE
-                for _, texts in own.groupby(part, sort=False):
-                    words, rows = Words(texts["text"].tolist(), lang), texts["row"].to_numpy()
-                    if size == 1:
-                        total = {"key": [words.salt.astype(np.int64)], "check": [ALL_WORDS], "n": [len(words.starts)]}
-                        yield pd.DataFrame(total | {"row": rows[:1], "word": [ALL_WORDS]})
-                    for keys, counts, first in words.counts(size, known, key_bits):
-                        found = {"key": keys, "check": words.checks(first, size), "n": counts}
-                        yield pd.DataFrame(found | {"row": rows[words.text[first]], "word": words.number[first]})
-                    del words  # before the next slice takes as much memory
+def _slices(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Consecutive rows with about ``BYTES_AT_ONCE`` of text, and their words."""
+    for batch in batches:
+        part = np.cumsum(batch["size"].to_numpy()) // BYTES_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            some = batch.slice(start, end - start)
+            yield some, Words(some["text"].cast(pa.string()), some["lang"].cast(pa.string()), key_bits)
 
-    # Both parts of a place come from the same row: the one that a group meets first.
-    sums = (F.sum("n").alias("n"), F.first("row").alias("row"), F.first("word").alias("word"))
-    return docs.mapInPandas(count, PLACES).groupBy("key", "check").agg(*sums)
 
+def _ended(docs: DataFrame, *columns: str) -> DataFrame:
+    text = F.concat("text", F.lit("\n"))
+    return docs.select("lang", text.alias("text"), F.octet_length(text).alias("size"), *columns)
 
-def _marks(frequent: DataFrame) -> bytes:
-    """A bit for each frequent fingerprint's first ``MARK_BITS`` bits; this has the same size for all inputs."""
-    place = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    blocks = frequent.where(F.col("word") != ALL_WORDS).groupBy(F.shiftright(place, BLOCK_BITS).alias("block")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))).alias("bits")
-    )
-    marks = np.zeros((1 << MARK_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for block, bits in blocks.collect():
-        marks[block] = np.frombuffer(bits, np.uint8)
-    return marks.tobytes()
 
+def _marks(docs: DataFrame, longest: int, least: int, marks: Broadcast | None, marked: int, key_bits: int) -> bytes:
+    """Marks of all phrases of up to ``longest`` words that may occur ``least`` times; those of up to ``marked`` words have theirs.
 
-def _read_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The phrases at the places that frequent fingerprints gave."""
-    apart = bytes.maketrans(BREAKS + BLANKS, b" " * len(BREAKS + BLANKS))
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            some, phrases = batch[start : start + 500], []
-            for text, firsts, sizes in zip(some["text"], some["word"], some["size"]):
-                words = text.encode("utf-8", "surrogatepass").lower().translate(apart).split()
-                phrases += [b" ".join(words[a : a + size]).decode("utf-8", "surrogatepass") for a, size in zip(firsts.tolist(), sizes.tolist())]
-            lang = some["lang"].repeat(some["size"].str.len())
-            yield pd.DataFrame({"lang": lang.tolist(), "size": np.concatenate([*some["size"]]), "phrase": phrases, "n": np.concatenate([*some["n"]])})
+    A mark is a bit at the first ``MARK_BITS`` bits of the fingerprint. Of each fingerprint 32 bits are sent, next to those
+    that choose its block, as often as it occurs in a slice but at most ``least`` times.
+    """
+    block_at, hash_at = np.uint64(64 - MARK_BITS + BLOCK_BITS), np.uint64(32 - MARK_BITS + BLOCK_BITS)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if marks is None else np.frombuffer(marks.value, np.uint8)
+        for _, words in _slices(batches, key_bits):
+            keys = np.sort(np.concatenate([keys for size, _, keys in words.phrases(longest, known, marked) if size > marked]))
+            keys = keys[np.append(np.ones(min(least, len(keys)), bool), keys[least:] != keys[:-least])]
+            blocks = (keys >> block_at).astype(np.int32)
+            begins = np.flatnonzero(np.diff(blocks, prepend=-1))
+            offsets, hashes = np.append(begins, len(keys)).astype(np.int32) * 4, (keys >> hash_at).astype(np.uint32)
+            sent = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+            yield pa.RecordBatch.from_arrays([pa.array(blocks[begins]), sent], ["block", "hashes"])
+
+    def mark(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
+        hashes = np.sort(np.frombuffer(b"".join(sent["hashes"].to_pylist()), np.uint32))
+        often = hashes[least - 1 :][hashes[least - 1 :] == hashes[: max(0, len(hashes) - least + 1)]]
+        bits = np.zeros(1 << BLOCK_BITS, bool)
+        bits[often >> np.uint32(32 - BLOCK_BITS)] = True
+        found = pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        return found if len(often) else found[:0]
+
+    sent = _ended(docs).mapInArrow(send, "block int, hashes binary")
+    found = np.zeros((1 << MARK_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    if marks is not None:
+        found |= np.frombuffer(marks.value, np.uint8).reshape(found.shape)
+    for block, bits in sent.groupBy("block").applyInArrow(mark, "block int, bits binary").collect():
+        found[block] |= np.frombuffer(bits, np.uint8)
+    return found.tobytes()
+
+
+def _places(docs: DataFrame, longest: int, marks: Broadcast | None, key_bits: int, shortest: int | None = None) -> DataFrame:
+    """Counts of all phrases of ``shortest`` (or else ``longest``) to ``longest`` words, each with a place where it stands.
+
+    With ``marks`` only marked phrases count. From one word on, a null phrase has the number of all words of a language.
+    """
+    shortest = shortest or longest
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if marks is None else np.frombuffer(marks.value, np.uint8)
+        names = ["lang", "phrase", "size", "n", "row", "word"]
+        for rows, words in _slices(batches, key_bits):
+            if shortest == 1:
+                none, n = pa.nulls(len(words.langs), pa.int64()), np.bincount(words.lang, minlength=len(words.langs))
+                yield pa.RecordBatch.from_arrays([words.langs, none.cast(pa.string()), none.cast(pa.int32()), pa.array(n), none, none], names)
+            for size, at, keys in words.phrases(longest, known, 0 if known is None else longest):
+                for first, n in words.counts(at, keys, size) if size >= shortest else ():
+                    lang, row = words.langs.take(pa.array(words.lang[first])), rows["row"].take(pa.array(words.text[first]))
+                    sizes = pa.array(np.full(len(first), size, np.int32))
+                    yield pa.RecordBatch.from_arrays([lang, words.read(first, size), sizes, pa.array(n), row, pa.array(words.number[first])], names)
+
+    # Both parts of a place come from the same row: the one that a group meets first.
+    sums = (F.sum("n").alias("n"), F.first("row").alias("row"), F.first("word").alias("word"))
+    return _ended(docs, "row").mapInArrow(count, PLACES).groupBy("lang", "phrase", "size").agg(*sums)
 
 
 def frequent_phrases(
@@ -207,30 +236,22 @@ def frequent_phrases(
 
     Returns ``lang``, ``phrase``, ``size``, ``n`` and ``lang``, ``n``. Words are parted by blanks and tabs after ASCII
     capitals are lowered; no phrase crosses punctuation (``.,;:!?``), a line break or the edge of a text. Occurrences may
-    overlap. A null text is empty, a null language is ``und``. ``key_bits`` sets how many bits of the first fingerprint are
-    used; the second has 31 more, so that with all 64 two phrases are taken for one with a chance of 1 in 2^95. Texts
-    are stored once in the shared folder, to be read again for each length.
+    overlap. A null text is empty, a null language is ``und``. ``key_bits`` sets how many bits of the fingerprints are
+    used; with fewer, more rare phrases are counted before they are left out. ``docs`` is computed three times for up to
+    four words, so store it first if that is costly or may give other rows each time.
     """
-    stored = f"{shared_dir(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
-    docs.select(
+    texts = docs.select(
         F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"),
         F.monotonically_increasing_id().alias("row"),
-    ).write.parquet(f"{stored}/texts")
-    texts = docs.sparkSession.read.parquet(f"{stored}/texts")
-    marks, levels = None, []
-    for size in range(1, longest + 1):
-        found = _places(texts, size, marks, key_bits)
-        found.where((F.col("n") >= least) | (F.col("word") == ALL_WORDS)).write.parquet(f"{stored}/places-{size}")
-        frequent = docs.sparkSession.read.parquet(f"{stored}/places-{size}")
-        levels.append(frequent.withColumn("size", F.lit(size)))
-        if size < longest:
-            marks = docs.sparkSession.sparkContext.broadcast(_marks(frequent))
-    places = reduce(DataFrame.unionByName, levels).where(F.col("word") != ALL_WORDS)
-    by_text = places.groupBy("row").agg(F.collect_list(F.struct("size", "word", "n")).alias("places"))
-    read = texts.join(by_text, "row").select("lang", "text", "places.size", "places.word", "places.n")
-    phrases = read.mapInPandas(_read_phrases, "lang string, size int, phrase string, n long")
-    words = levels[0].where(F.col("word") == ALL_WORDS).join(texts.select("row", "lang"), "row")
-    return cut_lineage(phrases.select("lang", "phrase", "size", "n")), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    )
+    marks, marked = None, 0
+    while marked < longest:
+        size = min(longest, max(2, 2 * marked))
+        marks = docs.sparkSession.sparkContext.broadcast(_marks(texts, size, max(1, least), marks, marked, key_bits))
+        marked = size
+    found = _places(texts, longest, marks, key_bits, shortest=1).select("lang", "phrase", "size", "n")
+    found = cut_lineage(found.where((F.col("n") >= least) | F.col("phrase").isNull()))
+    return found.where("phrase IS NOT NULL"), found.where("phrase IS NULL").select("lang", "n")
 
 
 def _part(first: Column, size: Column) -> Column:
