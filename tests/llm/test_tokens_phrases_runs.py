@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from wardstats.llm.bpe import PairMerger, add_token_ids, decoded, read_vocabular
 from wardstats.llm.periodic_runs import add_periodic_runs, find_runs
 from wardstats.llm.phrases import _marks, _places, collocations, frequent_phrases
 
-ODD = [None, "", " \n\t", "É́ ﬁ ΑΣ İ", "a\x1cb", "<|endoftext|>x<|startoftext|><|endoftext|>", "<|ENDOFTEXT|>", "aaaa" * 50, "it's 2024!!! \U0001f600\U0001f600"]
+ODD = [None, "", " \n\t", "É́ ﬁ ΑΣ İ", "a\x1cb", "a\x00b a b\x7f", "<|endoftext|>x<|startoftext|><|endoftext|>", "<|ENDOFTEXT|>", "aaaa" * 50, "it's 2024!!! \U0001f600\U0001f600"]
 
 
 def random_text(rng: random.Random, words: int) -> str:
@@ -43,6 +44,42 @@ def test_merges_out_of_order_are_refused():
         PairMerger(vocab, [("ab", "b"), ("a", "b")])
 
 
+def merged_by_definition(word: str, vocab: dict[str, int], merges: list[tuple[str, str]]) -> list[int]:
+    parts = list(word)
+    while found := [pair for pair in merges if pair in zip(parts, parts[1:])]:
+        at = 0
+        while at < len(parts) - 1:
+            if (parts[at], parts[at + 1]) == found[0]:
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            at += 1
+    return [vocab[part] for part in parts]
+
+
+def test_merges_equal_their_definition():
+    rng = random.Random(4)
+    for _ in range(300):
+        vocab, merges = {"a": 0, "b": 1, "c": 2}, []
+        for _ in range(rng.randrange(14)):
+            pair = rng.choice(list(vocab)), rng.choice(list(vocab))
+            if pair not in merges:
+                merges.append(pair)
+                vocab.setdefault("".join(pair), len(vocab))
+        words = ["".join(rng.choices("abc", k=rng.randrange(1, 30))) for _ in range(20)] + ["a" * 17]
+        expected = [np.array(merged_by_definition(word, vocab, merges), np.int32).tobytes() for word in words]
+        assert PairMerger(vocab, merges).merge(words) == expected
+
+
+def test_more_words_take_no_more_steps(monkeypatch):
+    steps, ranks_of = [], PairMerger.ranks_of
+    monkeypatch.setattr(PairMerger, "ranks_of", lambda *args: steps.append(1) or ranks_of(*args))
+    letters = "abcdefgh"
+    merges = [(a, b) for a in letters for b in letters]
+    vocab = {symbol: i for i, symbol in enumerate([*letters, *map("".join, merges)])}
+    words = ["".join(pair) for pair in merges]
+    assert all(len(ids) == 4 for ids in PairMerger(vocab, merges).merge(words * 20))
+    assert len(steps) == 2  # one for the places of all pairs, one for all merges
+
+
 def runs_by_comparison(words: list[str], least: int, times: int) -> list[tuple[int, int, int]]:
     found = {}
     for period in range(1, len(words) // times + 1):

@@ -1,9 +1,9 @@
 """Byte-pair encoding of texts under the vocabulary file of a word-level tokenizer, and decoding.
 
 White space parts a text into chunks, and equal chunks have equal tokens, so each task encodes a chunk once. The new
-words of a slice of texts are merged together: an index holds, for every pair that the vocabulary can merge, all its
-places in these words. The pairs present are merged in the order of their ranks, and each merge updates the lists of the
-pairs on its two sides.
+words of a slice of texts are merged together: an index holds, for all pairs that the vocabulary can merge, their places
+in these words. The pairs present are merged in the order of their ranks, those that don't build on each other in one step,
+and each merge updates the index for the pairs on its two sides.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -37,60 +37,86 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class PairMerger:
-    """Merges symbols of many words at once through an index of the places of each pair."""
+    """Merges symbols of many words at once through an index of the places of each pair.
+
+    Successive merges of which none needs a symbol made by another are a group, and all their places are merged together.
+    """
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str = ""):
-        self.vocab, self.suffix, self.size = vocab, suffix, max(vocab.values()) + 1
-        self.made = [vocab[a + b] for a, b in merges]
-        self.pairs = [(vocab[a], vocab[b]) for a, b in merges]
-        # A pair's key is one number, which is found faster than a tuple.
-        self.ranks = {a * self.size + b: rank for rank, (a, b) in enumerate(self.pairs)}
+        self.vocab, self.suffix = vocab, suffix
+        self.size = max(vocab.values()) + 2  # so that no pair with -1 has the key of another
+        pairs, made = [(vocab[a], vocab[b]) for a, b in merges], [vocab[a + b] for a, b in merges]
         first = {}
-        for rank, symbol in enumerate(self.made):
+        for rank, symbol in enumerate(made):
             first.setdefault(symbol, rank)
-        if any(first.get(side, -1) >= rank for rank, pair in enumerate(self.pairs) for side in pair):
+        if any(first.get(side, -1) >= rank for rank, pair in enumerate(pairs) for side in pair):
             raise ValueError("a merge comes before one that makes its parts")
+        groups, fresh, used, alone = [0], set(), set(), False
+        for pair, symbol in zip(pairs, made):
+            # A symbol made in a second way, after a merge that uses it, leads back to that merge.
+            ends, alone = alone, symbol in used
+            if parted := ends or alone or not fresh.isdisjoint(pair):
+                fresh = set()
+            fresh.add(symbol)
+            used.update(pair)
+            groups.append(groups[-1] + parted)
+        self.made, self.none = np.array(made, np.int32), len(made)
+        self.groups = np.array([*groups[1:], groups[-1] + 1], np.int32)
+        ranks = {a * self.size + b: rank for rank, (a, b) in enumerate(pairs)} | {np.iinfo(np.int64).max: self.none}
+        self.keys = np.array(sorted(ranks), np.int64)
+        self.ranks = np.array([ranks[key] for key in self.keys.tolist()], np.int32)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols, or ``none``."""
+        keys = left.astype(np.int64) * self.size + right
+        found = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[found] == keys, self.ranks[found], self.none)
 
     def merge(self, words: list[str]) -> list[bytes]:
         """The token ids of each word, as consecutive 32-bit numbers."""
-        vocab, suffix, size, rank_of = self.vocab, self.suffix, self.size, self.ranks.get
-        symbols, ends = [-1], []  # -1 parts words and stands for merged symbols; no pair with it has a rank
-        for word in words:
-            symbols += [vocab[c] for c in word[:-1]]
-            symbols += (vocab[word[-1] + suffix], -1)
-            ends.append(len(symbols))
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        places: dict[int, list[int]] = {}
-        for at, (a, b) in enumerate(zip(symbols, symbols[1:])):
-            if (rank := rank_of(a * size + b)) is not None:
-                places.setdefault(rank, []).append(at)
-        active = list(places)
-        heapify(active)
-        while active:
-            rank = heappop(active)
-            (a, b), made = self.pairs[rank], self.made[rank]
-            for at in sorted(places.pop(rank)):
-                right = after[at]
-                # An earlier merge may have taken either side.
-                if symbols[at] != a or symbols[right] != b:
-                    continue
-                left, beyond = before[at], after[right]
-                symbols[at], symbols[right] = made, -1
-                after[at], before[beyond] = beyond, at
-                if (new := rank_of(symbols[left] * size + made)) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(active, new)
-                    places[new].append(left)
-                if (new := rank_of(made * size + symbols[beyond])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(active, new)
-                    places[new].append(at)
-        ids = np.array(symbols, np.int32)
-        kept = np.cumsum(ids >= 0)[np.array([1, *ends]) - 1].tolist()
-        ids = ids[ids >= 0]
-        return [ids[a:b].tobytes() for a, b in zip(kept, kept[1:])]
+        vocab, groups, none = self.vocab, self.groups, self.none
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        symbols = np.zeros(ends[-1] + 1 if words else 1, np.int32)
+        symbols[0] = symbols[ends] = symbols[ends - 1] = -1  # -1 parts words and stands for merged symbols
+        symbols[symbols == 0] = list(map(vocab.__getitem__, "".join([word[:-1] for word in words])))
+        symbols[ends - 1] = [vocab[word[-1] + self.suffix] for word in words]
+        before, after = np.arange(-1, len(symbols) - 1, dtype=np.int32), np.arange(1, len(symbols) + 1, dtype=np.int32)
+        after[-1] = 0
+        ranks = self.ranks_of(symbols, symbols[after])
+        places: defaultdict[int, list[np.ndarray]] = defaultdict(list)
+
+        def add_places(found: np.ndarray) -> None:
+            found = found[ranks[found] < none]
+            group = groups[ranks[found]]
+            order = np.argsort(group, kind="stable")
+            found, group = found[order], group[order]
+            cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(found)]
+            for number, a, b in zip(group[cuts[:-1]].tolist() if len(found) else [], cuts, cuts[1:]):
+                places[number].append(found[a:b])
+
+        add_places(np.arange(len(symbols), dtype=np.int32))
+        while places:
+            group = min(places)
+            at = np.sort(np.concatenate(places.pop(group)))
+            at = at[np.diff(at, prepend=-1) > 0]
+            # An earlier merge may have taken either side.
+            while len(at := at[groups[ranks[at]] == group]):
+                own, left, right = ranks[at], ranks[before[at]], ranks[after[at]]
+                # Of places that overlap, the lowest rank goes first; in a row of one symbol, every second place from the left.
+                order = np.arange(len(at))
+                start = np.maximum.accumulate(np.where(left == own, 0, order))
+                now = at[(own <= right) & (own <= left)[start] & ((order - start) % 2 == 0)]
+                gone = after[now]
+                symbols[now], symbols[gone] = self.made[ranks[now]], -1
+                ranks[gone] = none
+                after[now] = beyond = after[gone]
+                before[beyond] = now
+                changed = np.concatenate([before[now], now])
+                ranks[changed] = self.ranks_of(symbols[changed], symbols[after[changed]])
+                add_places(changed)
+        kept = (4 * np.cumsum(symbols >= 0)[np.append(0, ends)]).tolist()
+        ids = symbols[symbols >= 0].tobytes()
+        return [ids[a:b] for a, b in zip(kept, kept[1:])]
 
 
 class Encoder:
@@ -101,6 +127,14 @@ class Encoder:
         # The library normalises and splits; its own model isn't needed.
         tokenizer = Tokenizer.from_str(json.dumps(model | {"model": model["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.ascii_words = None
+        match model["pre_tokenizer"]:
+            case {"pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]}:
+                # Printable ASCII characters stand for their own bytes, so that the pattern alone gives the words.
+                self.ascii_words = regex.compile(f"(?:{pattern})| ")
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in model["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_texts = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -120,36 +154,48 @@ class Encoder:
         """The words of every chunk; all chunks are split in one call unless one of them needs care."""
         joined = " ".join(chunks)
         normal = self.normalize(joined)
-        ends = np.cumsum([len(part) + 1 for part in normal.split(" ")])
-        if len(ends) != len(chunks) or self.special_texts.search(joined):
+        if normal.count(" ") != len(chunks) - 1 or self.special_texts.search(joined):
             # Some characters become white space when normalised. Halving leaves such chunks by themselves.
             if len(chunks) < 2:
                 return {chunk: self.split_chunk(chunk) for chunk in chunks}
             half = len(chunks) // 2
             return self.split_chunks(chunks[:half]) | self.split_chunks(chunks[half:])
+        if self.ascii_words and normal.isascii() and normal.isprintable():
+            words = self.ascii_words.findall(normal)
+            blanks = [at for at, word in enumerate(words) if word == " "]
+            return {chunk: words[a + 1 : b] for chunk, a, b in zip(chunks, [-1, *blanks], [*blanks, len(words)])}
         found = self.split(normal)
         words = [word for word, _ in found]
+        ends = np.cumsum([len(part) + 1 for part in normal.split(" ")])
         cuts = np.searchsorted([start for _, (start, _) in found], [0, *ends]).tolist()
         return {chunk: words[a:b] for chunk, a, b in zip(chunks, cuts, cuts[1:])}
 
-    def learn(self, chunks: set[str]) -> None:
-        split = self.split_chunks(list(chunks))
+    def learn(self, chunks: list[str]) -> None:
+        plain, other = [c for c in chunks if c.isascii()], [c for c in chunks if not c.isascii()]
+        split = self.split_chunks(plain) | self.split_chunks(other)
         words = list(set(chain.from_iterable(split.values())).difference(self.words))
         self.words.update(zip(words, self.merger.merge(words)))
         ids = self.words.__getitem__
-        self.chunks.update((chunk, b"".join(map(ids, own))) for chunk, own in split.items())
+        self.chunks.update((chunk, ids(own[0]) if len(own) == 1 else b"".join(map(ids, own))) for chunk, own in split.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [WHITE_SPACE.split(text) if RARE_CONTROLS.search(text) else text.split() for text in texts]
-        used = set().union(*split)
+        used: defaultdict[str, int] = defaultdict(count().__next__)  # numbers chunks as they come
+        numbers = np.fromiter(map(used.__getitem__, chain.from_iterable(split)), np.int64)
         if len(self.chunks) + len(used) > REMEMBERED:
             # What occurs in these texts will mostly occur again.
-            self.chunks = {chunk: ids for chunk, ids in self.chunks.items() if chunk in used}
+            self.chunks = {chunk: self.chunks[chunk] for chunk in used if chunk in self.chunks}
         if len(self.words) > REMEMBERED:
             self.words = dict(self.special)
-        self.learn(used.difference(self.chunks))
-        ids = self.chunks.__getitem__
-        return [np.frombuffer(b"".join(map(ids, chunks)), np.int32) for chunks in split]
+        self.learn([chunk for chunk in used if chunk not in self.chunks])
+        found = [self.chunks[chunk] for chunk in used]
+        # The ids of all texts in a row, taken from those of the different chunks.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = np.frombuffer(b"".join(found), np.int32)[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        cuts = ends[np.cumsum([0, *map(len, split)])].tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 _encoders: dict[str, Encoder] = {}
